@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Standard-alphabet base64 with the padding required; \z anchors at the very
-# end so a trailing newline is not accepted.
-BASE64_PATTERN = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
+# Standard-alphabet base64 characters with at most two padding characters at
+# the end; together with a length that is a multiple of four this is exactly
+# padded base64.  A single character-class loop keeps the regex linear on
+# long texts, and \z anchors at the very end so a trailing newline fails.
+BASE64_PATTERN = r"^[A-Za-z0-9+/]*={0,2}\z"
 
 # A decimal number of seconds: optional sign, digits with an optional
 # fraction, optional exponent.  NaN, Infinity and hex forms are rejected.
@@ -40,7 +42,9 @@ def decode_base64_text(c: str | Column) -> Column:
     The decoded text is kept byte for byte.
     """
     payload = unquote(c)
-    raw = F.when(payload.rlike(BASE64_PATTERN) & (F.length(payload) > 0), F.unbase64(payload))
+    n = F.length(payload)
+    well_formed = (n > 0) & (n % 4 == 0) & payload.rlike(BASE64_PATTERN)
+    raw = F.when(well_formed, F.unbase64(payload))
     text = raw.cast("string")
     return F.when(F.is_valid_utf8(text), text)
 

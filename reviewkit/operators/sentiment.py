@@ -74,29 +74,11 @@ def token_polarity(reviews: DataFrame, stopwords: DataFrame, lexicon: DataFrame)
                     F.coalesce("score", F.lit(0)).cast("int").alias("score")))
 
 
-def _scored_rows(reviews: DataFrame, stopwords: DataFrame, lexicon: DataFrame,
-                 *carry: str) -> DataFrame:
-    """Carried columns plus ``score`` for each matching token, and one 0 per row.
-
-    Every review row yields its first piece (scored 0 unless it matches) so
-    reviews without any match keep a row; the other pieces survive only if
-    they match the scoring lexicon.  Stop words need no separate pass: the
-    scoring lexicon holds none.
-    """
-    lex = lookup_side(scoring_lexicon(lexicon, stopwords))
-    pieces = token_pieces(F.coalesce(F.col("review_text"), F.lit("")))
-    toks = (reviews.select(*carry, F.posexplode(pieces).alias("pos", "piece"))
-            .select(*carry, "pos", normalize_piece(F.col("piece")).alias("word")))
-    joined = toks.join(lex, "word", "left")
-    return (joined.where(F.col("score").isNotNull() | (F.col("pos") == 0))
-            .select(*carry, F.coalesce("score", F.lit(0)).cast("bigint").alias("score")))
-
-
 def review_polarity(reviews: DataFrame, stopwords: DataFrame, lexicon: DataFrame) -> DataFrame:
     """(review_id, business_id, ingested_at, polarity) per review row, repeats kept."""
     rid = "_row"
     rows = reviews.withColumn(rid, F.monotonically_increasing_id())
-    scored = _scored_rows(rows, stopwords, lexicon, rid, "review_id", "business_id", "ingested_at")
+    scored = scored_review_rows(rows, stopwords, lexicon, rid, "review_id", "business_id", "ingested_at")
     return (scored.groupBy(rid)
             .agg(F.first("review_id").alias("review_id"),
                  F.first("business_id").alias("business_id"),
@@ -111,7 +93,7 @@ def business_sentiment(reviews: DataFrame, stopwords: DataFrame, lexicon: DataFr
     Every business named by a review row appears, known to the directory or
     not.  Each review row counts once; there is no self-join.
     """
-    scored = _scored_rows(reviews, stopwords, lexicon, "business_id")
+    scored = scored_review_rows(reviews, stopwords, lexicon, "business_id")
     return scored.groupBy("business_id").agg(F.sum("score").cast("bigint").alias("score"))
 
 
@@ -164,7 +146,7 @@ def yearly_sentiment(reviews: DataFrame, stopwords: DataFrame, lexicon: DataFram
     """
     dated = reviews.where(F.col("review_date").isNotNull()).withColumn(
         "year", F.year("review_date"))
-    scored = _scored_rows_with_marker(dated, stopwords, lexicon, "year")
+    scored = scored_review_rows(dated, stopwords, lexicon, "year")
     return (scored.groupBy("year")
             .agg(F.sum("one").alias("n_reviews"), F.sum("score").alias("total"))
             .select("year", F.col("n_reviews").cast("bigint").alias("n_reviews"),
@@ -172,9 +154,16 @@ def yearly_sentiment(reviews: DataFrame, stopwords: DataFrame, lexicon: DataFram
             .orderBy("year"))
 
 
-def _scored_rows_with_marker(reviews: DataFrame, stopwords: DataFrame, lexicon: DataFrame,
-                             *carry: str) -> DataFrame:
-    """Like ``_scored_rows`` plus ``one``: 1 on exactly one entry per review row."""
+def scored_review_rows(reviews: DataFrame, stopwords: DataFrame, lexicon: DataFrame,
+                       *carry: str) -> DataFrame:
+    """Carried columns, ``score`` and ``one`` for scoring a review table in one pass.
+
+    Every review row yields its first piece (``one`` = 1, scored 0 unless it
+    matches) so rows without any match still count; the other pieces
+    survive only if they match the scoring lexicon.  Stop words need no
+    separate pass, as the scoring lexicon holds none.  Summing ``score`` per
+    key gives polarity and summing ``one`` gives the number of review rows.
+    """
     lex = lookup_side(scoring_lexicon(lexicon, stopwords))
     pieces = token_pieces(F.coalesce(F.col("review_text"), F.lit("")))
     toks = (reviews.select(*carry, F.posexplode(pieces).alias("pos", "piece"))
@@ -189,7 +178,7 @@ def _scored_rows_with_marker(reviews: DataFrame, stopwords: DataFrame, lexicon:
 def business_review_summary(reviews: DataFrame, stopwords: DataFrame,
                             lexicon: DataFrame) -> DataFrame:
     """(business_id, n_reviews, total_polarity) per business named by reviews."""
-    scored = _scored_rows_with_marker(reviews, stopwords, lexicon, "business_id")
+    scored = scored_review_rows(reviews, stopwords, lexicon, "business_id")
     return (scored.groupBy("business_id")
             .agg(F.sum("one").cast("bigint").alias("n_reviews"),
                  F.sum("score").cast("bigint").alias("total_polarity")))

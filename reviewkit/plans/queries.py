@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewkit.operators import businesses as B
 from reviewkit.operators import graph as G
+from reviewkit.operators import profiles as P
 from reviewkit.operators import reviews as R
 from reviewkit.operators import sentiment as S
 from reviewkit.sources.tables import InputTables, review_quarantine
@@ -264,3 +265,52 @@ def lexicon_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return S.yearly_sentiment(t.reviews(), t.stopwords(), t.lexicon())
+
+
+# Reports --------------------------------------------------------------------
+
+def review_statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reviewkit.plans.reports import review_statistics_report as report
+    return report(_t(spark, data_dir).reviews())
+
+
+def business_statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reviewkit.plans.reports import business_statistics_report as report
+    return report(_t(spark, data_dir).businesses())
+
+
+def friendship_degree_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reviewkit.plans.reports import friendship_degree_report as report
+    return report(_t(spark, data_dir).friendships())
+
+
+# Reviews with the directory and the graph -----------------------------------
+
+def business_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return P.business_profile(t.businesses(), t.reviews(), t.stopwords(), t.lexicon())
+
+
+def city_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return P.city_sentiment(t.businesses(), t.reviews(), t.stopwords(), t.lexicon())
+
+
+def category_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return P.category_sentiment(t.businesses(), t.reviews(), t.stopwords(), t.lexicon())
+
+
+def stars_sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return P.stars_sentiment_correlation(t.businesses(), t.reviews(), t.stopwords(), t.lexicon())
+
+
+def reviewer_social_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return P.reviewer_social_activity(t.reviews(), t.friendships())
+
+
+def friends_shared_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return P.friends_shared_businesses(t.friendships(), t.reviews())

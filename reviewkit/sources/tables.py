@@ -96,6 +96,16 @@ class InputTables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def stream_path(self, name: str) -> str:
+        """Path pattern of a table for a file-stream source.
+
+        A stream source lists a folder or a glob pattern; the one-character
+        class in the final letter makes the table's own path a pattern that
+        matches exactly that file or folder.
+        """
+        path = self.path(name)
+        return f"{path[:-1]}[{path[-1]}]"
+
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name), TABLE_SCHEMAS[name])
 
