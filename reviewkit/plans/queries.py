@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewkit.operators import businesses as B
 from reviewkit.operators import graph as G
+from reviewkit.operators import graph_algorithms as GA
 from reviewkit.operators import profiles as P
 from reviewkit.operators import reviews as R
 from reviewkit.operators import sentiment as S
@@ -314,3 +315,37 @@ def reviewer_social_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def friends_shared_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return P.friends_shared_businesses(t.friendships(), t.reviews())
+
+
+# Graph algorithms ---------------------------------------------------------
+
+def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return GA.triangle_count(_t(spark, data_dir).friendships())
+
+
+def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return GA.friend_components(_t(spark, data_dir).friendships())
+
+
+def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return GA.strong_components(_t(spark, data_dir).friendships())
+
+
+def friend_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return GA.friend_hops(_t(spark, data_dir).friendships())
+
+
+def friend_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return GA.friend_pagerank(_t(spark, data_dir).friendships())
+
+
+def kcore_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return GA.kcore_numbers(_t(spark, data_dir).friendships())
+
+
+def friend_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return GA.friend_recommendations(_t(spark, data_dir).friendships(), 5)
+
+
+def label_propagation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return GA.label_propagation_communities(_t(spark, data_dir).friendships())
