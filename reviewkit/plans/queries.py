@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from reviewkit.operators import businesses as B
 from reviewkit.operators import graph as G
 from reviewkit.operators import graph_algorithms as GA
+from reviewkit.operators import learning as L
 from reviewkit.operators import profiles as P
 from reviewkit.operators import reviews as R
+from reviewkit.operators import estimates as X
 from reviewkit.operators import sentiment as S
+from reviewkit.operators import text as TX
 from reviewkit.sources.tables import InputTables, review_quarantine
 
 
@@ -349,3 +352,64 @@ def friend_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_propagation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return GA.label_propagation_communities(_t(spark, data_dir).friendships())
+
+
+# Estimates, samples and text ------------------------------------------------
+
+def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.approx_distinct_reviewers(_t(spark, data_dir).reviews())
+
+
+def approx_business_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.approx_business_reviewers(_t(spark, data_dir).reviews())
+
+
+def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.approx_review_length_quantiles(_t(spark, data_dir).reviews())
+
+
+def approx_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.approx_degree_quantiles(_t(spark, data_dir).friendships())
+
+
+def approx_top_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.approx_top_businesses(_t(spark, data_dir).reviews())
+
+
+def sample_reviews_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.sample_reviews_by_year(_t(spark, data_dir).reviews())
+
+
+def tfidf_business_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return TX.tfidf_business_keywords(t.reviews(), t.stopwords(), 5)
+
+
+def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return TX.near_duplicate_reviews(t.reviews(), t.stopwords())
+
+
+# Learned models -------------------------------------------------------------
+
+def stars_from_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return L.stars_from_reviews(t.businesses(), t.reviews(), t.stopwords(), t.lexicon())
+
+
+def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return L.review_topics(t.reviews(), t.stopwords())
+
+
+def word_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return L.word_embeddings(t.reviews(), t.stopwords())
+
+
+def business_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.business_recommendations(_t(spark, data_dir).reviews())
+
+
+def business_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.business_location_clusters(_t(spark, data_dir).businesses())
