@@ -148,16 +148,21 @@ def read_current_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_drop_exact_copies(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                          watermark: str = "1 hour",
+                          watermark: str | None = None,
                           available_now: bool = True) -> StreamingQuery:
     """Append each distinct raw delivery once, decoded, to a Parquet table.
 
-    Exact copies share their ``ingested_at``, and deliveries land in
-    ingestion order, so the deduplication state is bounded by a watermark
-    on ``ingested_at``.  The file sink's own commit log makes the output
-    exactly-once across restarts.
+    By default every distinct row seen is remembered in the state store,
+    which is exact whatever order files arrive in (use the RocksDB state
+    store provider for large state).  When deliveries are known to land in
+    ``ingested_at`` order, a ``watermark`` delay on ``ingested_at`` bounds
+    the state; exact copies share their ``ingested_at``, but a row older
+    than the watermark is then dropped.  The file sink's own commit log
+    makes the output exactly-once across restarts.
     """
-    raw = review_stream(spark, source).withWatermark("ingested_at", watermark)
+    raw = review_stream(spark, source)
+    if watermark:
+        raw = raw.withWatermark("ingested_at", watermark)
     distinct = raw.dropDuplicates(list(REVIEW_LANDING_SCHEMA.fieldNames()))
     writer = (decode_reviews(distinct).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out_dir)
