@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reviewkit.operators.common import top_k
+from reviewkit.sources.tables import LOAD_BUSINESSES_SQL
 
 CATEGORY_SEPARATOR = ", "
 
@@ -84,3 +85,50 @@ def top_businesses_per_city(businesses: DataFrame, reviews: DataFrame, k: int =
     return (joined.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k)
             .select("city", "rank", "business_id", "n_reviews"))
+
+
+# DuckDB SQL stating the same results over the raw tables.
+_B = LOAD_BUSINESSES_SQL
+
+AVG_STARS_BY_CITY_SQL = f"WITH b AS ({_B}) SELECT city, avg(stars) AS avg_stars FROM b GROUP BY city"
+
+POSTAL_CODE_CENTROIDS_SQL = f"""
+WITH b AS ({_B})
+SELECT postal_code, avg(latitude) AS latitude, avg(longitude) AS longitude FROM b GROUP BY postal_code
+"""
+
+BUSINESS_CATEGORIES_SQL = f"""
+WITH b AS ({_B})
+SELECT business_id, category FROM (
+  SELECT business_id, unnest(string_split(categories, ', ')) AS category FROM b
+  WHERE categories IS NOT NULL)
+WHERE category <> ''
+"""
+
+TOP_CATEGORIES_SQL = f"""
+WITH c AS ({BUSINESS_CATEGORIES_SQL})
+SELECT category, count(*) AS n FROM c GROUP BY category ORDER BY n DESC, category LIMIT 10
+"""
+
+BUSINESS_PREVIEW_SQL = f"WITH b AS ({_B}) SELECT * FROM b ORDER BY business_id LIMIT 20"
+
+STAR_HISTOGRAM_SQL = f"""
+WITH b AS (SELECT DISTINCT * FROM ({_B}))
+SELECT stars, count(*) AS n_businesses FROM b GROUP BY stars
+"""
+
+CITY_NAME_VARIANTS_SQL = f"""
+WITH b AS (SELECT DISTINCT business_id, city FROM ({_B}) WHERE city IS NOT NULL)
+SELECT lower(trim(city, ' ' || chr(9) || chr(13) || chr(10))) AS city_key,
+       count(DISTINCT city) AS n_variants, count(*) AS n_businesses
+FROM b GROUP BY 1 HAVING count(DISTINCT city) >= 2
+"""
+
+TOP_BUSINESSES_PER_CITY_SQL = f"""
+WITH b AS (SELECT DISTINCT business_id, city FROM ({_B})),
+n AS (SELECT business_id, count(*) AS n FROM reviews GROUP BY business_id),
+j AS (SELECT b.city, b.business_id, coalesce(n.n, 0) AS n_reviews,
+             row_number() OVER (PARTITION BY b.city ORDER BY coalesce(n.n, 0) DESC, b.business_id) AS rank
+      FROM b LEFT JOIN n USING (business_id))
+SELECT city, CAST(rank AS INTEGER) AS rank, business_id, n_reviews FROM j WHERE rank <= 3
+"""

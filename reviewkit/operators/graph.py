@@ -130,3 +130,46 @@ def undirected_edges(edges: DataFrame) -> DataFrame:
     """(a, b) with a < b: the simple undirected graph of the friendships."""
     e = edges.where(F.col("src") != F.col("dst"))
     return e.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+
+
+# DuckDB SQL stating the same results over the raw tables.
+OUT_DEGREES_SQL = "SELECT src AS node, count(*) AS degree FROM friendships GROUP BY src"
+
+IN_DEGREES_SQL = "SELECT dst AS node, count(*) AS degree FROM friendships GROUP BY dst"
+
+TOP_OUT_DEGREE_SQL = f"SELECT * FROM ({OUT_DEGREES_SQL}) ORDER BY degree DESC, node LIMIT 10"
+
+TOP_IN_DEGREE_SQL = f"SELECT * FROM ({IN_DEGREES_SQL}) ORDER BY degree DESC, node LIMIT 10"
+
+_BOTH_SQL = f"""
+SELECT 'out' AS direction, node, degree FROM ({OUT_DEGREES_SQL})
+UNION ALL SELECT 'in' AS direction, node, degree FROM ({IN_DEGREES_SQL})
+"""
+
+MEAN_DEGREES_SQL = f"""
+SELECT direction, count(*) AS n_nodes, avg(degree) AS mean_degree FROM ({_BOTH_SQL}) GROUP BY direction
+"""
+
+DEGREE_HISTOGRAM_SQL = f"""
+SELECT direction, degree, count(*) AS n_nodes FROM ({_BOTH_SQL}) GROUP BY direction, degree
+"""
+
+MEDIAN_DEGREES_SQL = f"""
+WITH d AS ({_BOTH_SQL}),
+o AS (SELECT direction, node, degree,
+             row_number() OVER (PARTITION BY direction ORDER BY degree DESC, node) AS pos,
+             count(*) OVER (PARTITION BY direction) AS n FROM d),
+h AS (SELECT direction, degree FROM o WHERE pos = n // 2)
+SELECT m.direction,
+       (SELECT min(node) FROM d WHERE d.direction = m.direction AND d.degree = h.degree) AS node,
+       h.degree AS half_rank_degree,
+       CAST(m.med AS DOUBLE) AS median_degree
+FROM (SELECT direction, median(degree) AS med FROM d GROUP BY direction) m
+LEFT JOIN h USING (direction)
+"""
+
+MUTUAL_FRIENDSHIPS_SQL = """
+SELECT DISTINCT f.src AS user_a, f.dst AS user_b FROM friendships f
+JOIN friendships g ON g.src = f.dst AND g.dst = f.src
+WHERE f.src < f.dst
+"""

@@ -317,3 +317,19 @@ def strong_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
                         .join(remaining.withColumnRenamed("node", "src"), "src", "left_semi")
                         .join(remaining.withColumnRenamed("node", "dst"), "dst", "left_semi"))
     return found
+
+
+# DuckDB SQL stating the same results over the raw tables.
+TRIANGLE_COUNT_SQL = """
+WITH u AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM friendships WHERE src <> dst)
+SELECT count(*) AS n_triangles FROM u x JOIN u y ON y.a = x.b JOIN u z ON z.a = x.a AND z.b = y.b
+"""
+
+FRIEND_RECOMMENDATIONS_SQL = """
+WITH e AS (SELECT DISTINCT src, dst FROM friendships WHERE src <> dst),
+c AS (SELECT a.src AS u, b.dst AS w, count(*) AS n_common FROM e a JOIN e b ON b.src = a.dst
+      WHERE b.dst <> a.src AND NOT EXISTS (SELECT 1 FROM e x WHERE x.src = a.src AND x.dst = b.dst)
+      GROUP BY 1, 2),
+r AS (SELECT u, w, n_common, row_number() OVER (PARTITION BY u ORDER BY n_common DESC, w) AS rank FROM c)
+SELECT u AS user_id, CAST(rank AS INTEGER) AS rank, w AS candidate, n_common FROM r WHERE rank <= 5
+"""

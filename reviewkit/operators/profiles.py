@@ -15,7 +15,8 @@ from reviewkit.functions.decode import utf8_length
 from reviewkit.operators.businesses import business_categories, unique_businesses
 from reviewkit.operators.common import safe_pearson
 from reviewkit.operators.graph import in_degrees, out_degrees
-from reviewkit.operators.sentiment import business_review_summary, scored_review_rows
+from reviewkit.operators.sentiment import _TOKENS_SQL, business_review_summary, scored_review_rows
+from reviewkit.sources.tables import LOAD_BUSINESSES_SQL
 
 
 def business_profile(businesses: DataFrame, reviews: DataFrame, stopwords: DataFrame,
@@ -116,3 +117,66 @@ def friends_shared_businesses(edges: DataFrame, reviews: DataFrame) -> DataFrame
     src_side = e.join(ub.withColumnRenamed("user_id", "src"), "src")
     both = src_side.join(ub.withColumnRenamed("user_id", "dst"), ["dst", "business_id"])
     return both.groupBy("src", "dst").agg(F.count("*").alias("n_shared"))
+
+
+# DuckDB SQL stating the same results over the raw tables.
+_UB = f"SELECT DISTINCT * FROM ({LOAD_BUSINESSES_SQL})"
+
+BUSINESS_PROFILE_SQL = f"""
+WITH {_TOKENS_SQL},
+s AS (SELECT business_id, count(*) AS n_reviews, count(DISTINCT user_id) AS n_reviewers,
+             avg(strlen(review_text)) AS avg_length, sum(polarity) AS sentiment,
+             min(review_date) AS first_review, max(review_date) AS last_review
+      FROM pol GROUP BY business_id)
+SELECT b.business_id, b.name, b.city, b.stars,
+       coalesce(s.n_reviews, 0) AS n_reviews, coalesce(s.n_reviewers, 0) AS n_reviewers,
+       s.avg_length, CAST(coalesce(s.sentiment, 0) AS BIGINT) AS sentiment,
+       s.first_review, s.last_review
+FROM ({_UB}) b LEFT JOIN s USING (business_id)
+"""
+
+_GROUP_SQL = """
+SELECT {key}, count(*) AS n_businesses, CAST(coalesce(sum(s.n), 0) AS BIGINT) AS n_reviews,
+       CAST(coalesce(sum(s.t), 0) AS BIGINT) AS total_polarity,
+       CASE WHEN coalesce(sum(s.n), 0) > 0 THEN coalesce(sum(s.t), 0) / sum(s.n) END AS mean_polarity
+FROM m LEFT JOIN (SELECT business_id, count(*) AS n, sum(polarity) AS t FROM pol GROUP BY business_id) s
+USING (business_id) GROUP BY {key}
+"""
+
+CITY_SENTIMENT_SQL = f"""
+WITH {_TOKENS_SQL}, m AS (SELECT business_id, city FROM ({_UB}))
+{_GROUP_SQL.format(key="city")}
+"""
+
+CATEGORY_SENTIMENT_SQL = f"""
+WITH {_TOKENS_SQL},
+m AS (SELECT DISTINCT business_id, category FROM (
+        SELECT business_id, unnest(string_split(categories, ', ')) AS category FROM ({_UB})
+        WHERE categories IS NOT NULL) WHERE category <> '')
+{_GROUP_SQL.format(key="category")}
+"""
+
+STARS_SENTIMENT_CORRELATION_SQL = f"""
+WITH {_TOKENS_SQL},
+s AS (SELECT business_id, avg(polarity) AS y FROM pol GROUP BY business_id),
+j AS (SELECT b.stars AS x, s.y FROM ({_UB}) b JOIN s USING (business_id) WHERE b.stars IS NOT NULL)
+SELECT count(*) AS n_businesses,
+       CASE WHEN count(*) >= 2 AND stddev_pop(x) > 0 AND stddev_pop(y) > 0
+            THEN covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)) END AS pearson_r
+FROM j
+"""
+
+REVIEWER_SOCIAL_ACTIVITY_SQL = """
+SELECT u.user_id, u.n AS n_reviews, coalesce(o.d, 0) AS out_degree, coalesce(i.d, 0) AS in_degree
+FROM (SELECT user_id, count(*) AS n FROM reviews WHERE user_id IS NOT NULL GROUP BY user_id) u
+LEFT JOIN (SELECT src, count(*) AS d FROM friendships GROUP BY src) o ON o.src = u.user_id
+LEFT JOIN (SELECT dst, count(*) AS d FROM friendships GROUP BY dst) i ON i.dst = u.user_id
+"""
+
+FRIENDS_SHARED_BUSINESSES_SQL = """
+WITH e AS (SELECT DISTINCT src, dst FROM friendships WHERE src <> dst),
+ub AS (SELECT DISTINCT user_id, business_id FROM reviews WHERE user_id IS NOT NULL)
+SELECT e.src, e.dst, count(*) AS n_shared
+FROM e JOIN ub a ON a.user_id = e.src JOIN ub b ON b.user_id = e.dst AND b.business_id = a.business_id
+GROUP BY e.src, e.dst
+"""

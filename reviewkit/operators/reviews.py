@@ -13,6 +13,8 @@ from pyspark.sql.window import Window
 
 from reviewkit.functions.decode import utf8_length
 from reviewkit.operators.common import safe_pearson, top_k
+from reviewkit.sources.tables import DECODED_REVIEWS_SQL as _R
+from reviewkit.sources.tables import decode_reviews, review_quarantine
 
 
 def distinct_reviewers(reviews: DataFrame) -> DataFrame:
@@ -126,7 +128,6 @@ def monthly_review_counts(reviews: DataFrame) -> DataFrame:
 
 def invalid_review_rows(raw_reviews: DataFrame) -> DataFrame:
     """Raw rows whose text or date is present but undecodable, per failing column."""
-    from reviewkit.sources.tables import review_quarantine
     return review_quarantine(raw_reviews)
 
 
@@ -158,7 +159,6 @@ def current_reviews(raw_reviews: DataFrame) -> DataFrame:
     choice depends only on the set of rows, so merging batches in any order,
     or one batch twice, gives the same table.
     """
-    from reviewkit.sources.tables import decode_reviews
     return decode_reviews(latest_deliveries(raw_reviews))
 
 
@@ -175,3 +175,107 @@ def latest_deliveries(raw_reviews: DataFrame) -> DataFrame:
     return (raw_reviews.groupBy("review_id").agg(winner.alias("w"))
             .select("w.review_id", "w.user_id", "w.business_id", "w.review_text",
                     "w.review_date", "w.ingested_at"))
+
+
+# DuckDB SQL stating the same results over the raw tables.
+
+DISTINCT_REVIEWERS_SQL = "SELECT count(DISTINCT user_id) AS n_users FROM reviews"
+
+MEAN_REVIEW_LENGTH_SQL = f"""
+WITH r AS ({_R})
+SELECT avg(strlen(review_text)) AS avg_bytes, avg(length(review_text)) AS avg_chars FROM r
+"""
+
+REVIEWS_PER_YEAR_SQL = f"""
+WITH r AS ({_R})
+SELECT CAST(year(review_date) AS INTEGER) AS year, count(*) AS n_reviews
+FROM r WHERE review_date IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+FIRST_REVIEW_SQL = f"""
+WITH r AS ({_R})
+SELECT review_id, review_date FROM r WHERE review_date IS NOT NULL
+ORDER BY review_date, review_id LIMIT 1
+"""
+
+LAST_REVIEW_SQL = f"""
+WITH r AS ({_R})
+SELECT review_id, review_date FROM r WHERE review_date IS NOT NULL
+ORDER BY review_date DESC, review_id LIMIT 1
+"""
+
+USER_REVIEW_STATS_SQL = f"""
+WITH r AS ({_R})
+SELECT user_id, count(*) AS n_reviews, avg(strlen(review_text)) AS avg_length
+FROM r WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+ACTIVITY_LENGTH_CORRELATION_SQL = f"""
+WITH r AS ({_R}),
+u AS (SELECT user_id, count(*) AS n, avg(strlen(review_text)) AS l FROM r
+      WHERE user_id IS NOT NULL GROUP BY user_id HAVING avg(strlen(review_text)) IS NOT NULL)
+SELECT CASE WHEN count(*) >= 2 AND stddev_pop(n) > 0 AND stddev_pop(l) > 0
+            THEN covar_pop(n, l) / (stddev_pop(n) * stddev_pop(l)) END AS pearson_r
+FROM u
+"""
+
+TOP_BUSINESSES_BY_REVIEWS_SQL = """
+SELECT business_id, count(*) AS n_reviews FROM reviews GROUP BY business_id
+ORDER BY n_reviews DESC, business_id LIMIT 10
+"""
+
+TOP_REVIEWERS_SQL = """
+SELECT count(review_id) AS number_of_reviews, user_id FROM reviews WHERE user_id IS NOT NULL
+GROUP BY user_id ORDER BY number_of_reviews DESC, user_id LIMIT 20
+"""
+
+LENGTH_BY_YEAR_SQL = f"""
+WITH r AS ({_R})
+SELECT CAST(year(review_date) AS INTEGER) AS year, count(*) AS n_reviews,
+       avg(strlen(review_text)) AS avg_bytes
+FROM r WHERE review_date IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+BUSINESS_YEAR_COUNTS_SQL = f"""
+WITH r AS ({_R})
+SELECT business_id, CAST(year(review_date) AS INTEGER) AS year, count(*) AS n_reviews
+FROM r WHERE review_date IS NOT NULL GROUP BY 1, 2
+"""
+
+USER_ACTIVITY_SPAN_SQL = f"""
+WITH r AS ({_R})
+SELECT user_id, count(*) AS n_reviews, min(review_date) AS first_review,
+       max(review_date) AS last_review, count(DISTINCT CAST(review_date AS DATE)) AS active_days
+FROM r WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+MONTHLY_REVIEW_COUNTS_SQL = f"""
+WITH r AS ({_R}),
+m AS (SELECT CAST(date_trunc('month', review_date) AS DATE) AS month, count(*) AS n_reviews
+      FROM r WHERE review_date IS NOT NULL GROUP BY 1)
+SELECT month, n_reviews, CAST(sum(n_reviews) OVER (ORDER BY month) AS BIGINT) AS cumulative
+FROM m ORDER BY month
+"""
+
+DUPLICATE_REVIEWS_SQL = """
+SELECT review_id, count(*) AS n_rows, count(DISTINCT ingested_at) AS n_deliveries,
+       count(DISTINCT review_text) AS n_texts
+FROM reviews GROUP BY review_id HAVING count(*) > 1
+"""
+
+UNKNOWN_BUSINESS_REVIEWS_SQL = """
+SELECT business_id, count(*) AS n_reviews FROM reviews
+WHERE business_id NOT IN (SELECT business_id FROM businesses)
+GROUP BY business_id
+"""
+
+UPSERT_REVIEWS_SQL = f"""
+WITH r AS ({_R})
+SELECT review_id, user_id, business_id, review_text, review_date, ingested_at FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY review_id
+    ORDER BY ingested_at DESC, raw_text DESC NULLS LAST, raw_date DESC NULLS LAST,
+             user_id DESC, business_id DESC) AS k
+  FROM r)
+WHERE k = 1
+"""

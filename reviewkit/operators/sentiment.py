@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 
 from reviewkit.functions.text import normalize_piece, token_pieces
 from reviewkit.operators.common import global_rank, lookup_side, top_k
+from reviewkit.sources.tables import DECODED_REVIEWS_SQL, LOAD_LEXICON_SQL, LOAD_STOPWORDS_SQL
 
 
 def review_tokens(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
@@ -182,3 +183,79 @@ def business_review_summary(reviews: DataFrame, stopwords: DataFrame,
     return (scored.groupBy("business_id")
             .agg(F.sum("one").cast("bigint").alias("n_reviews"),
                  F.sum("score").cast("bigint").alias("total_polarity")))
+
+
+# DuckDB SQL stating the same results over the raw tables.  ``_TOKENS_SQL``
+# defines the CTEs r (decoded rows, numbered), k (kept tokens with their
+# position) and lx (the lexicon); the query constants below build on it.
+_STRIP_SQL = "' ' || chr(9) || '.!,@()#$£&'"
+
+_TOKENS_SQL = f"""
+r AS (SELECT row_number() OVER () AS rn, * FROM ({DECODED_REVIEWS_SQL})),
+sw AS ({LOAD_STOPWORDS_SQL}),
+lx AS ({LOAD_LEXICON_SQL}),
+p AS (SELECT rn, unnest(arr) AS w, generate_subscripts(arr, 1) AS i FROM (
+        SELECT rn, list_transform(string_split(replace(coalesce(review_text, ''), chr(10), ' '), ' '),
+                                  lambda x: lower(trim(x, {_STRIP_SQL}))) AS arr FROM r)),
+k AS (SELECT rn, w, row_number() OVER (PARTITION BY rn ORDER BY i) - 1 AS pos FROM p
+      WHERE length(w) > 1 AND w NOT IN (SELECT word FROM sw)),
+pol AS (SELECT r.rn, r.review_id, r.business_id, r.user_id, r.ingested_at, r.review_date, r.review_text,
+               CAST(coalesce(sum(lx.score), 0) AS BIGINT) AS polarity
+        FROM r LEFT JOIN k ON k.rn = r.rn LEFT JOIN lx ON lx.word = k.w
+        GROUP BY ALL)
+"""
+
+REVIEW_TOKENS_SQL = f"""
+WITH {_TOKENS_SQL}
+SELECT r.review_id, r.ingested_at,
+       coalesce(list(k.w ORDER BY k.pos) FILTER (WHERE k.w IS NOT NULL), []) AS tokens
+FROM r LEFT JOIN k ON k.rn = r.rn GROUP BY r.rn, r.review_id, r.ingested_at
+"""
+
+TOKEN_POLARITY_SQL = f"""
+WITH {_TOKENS_SQL}
+SELECT r.review_id, r.ingested_at, CAST(k.pos AS INTEGER) AS pos, k.w AS word,
+       CAST(coalesce(lx.score, 0) AS INTEGER) AS score
+FROM k JOIN r ON r.rn = k.rn LEFT JOIN lx ON lx.word = k.w
+"""
+
+REVIEW_POLARITY_SQL = f"WITH {_TOKENS_SQL} SELECT review_id, business_id, ingested_at, polarity FROM pol"
+
+BUSINESS_SENTIMENT_SQL = f"""
+WITH {_TOKENS_SQL}
+SELECT business_id, CAST(sum(polarity) AS BIGINT) AS score FROM pol GROUP BY business_id
+"""
+
+SENTIMENT_RANKING_SQL = f"""
+SELECT business_id, score,
+       CAST(row_number() OVER (ORDER BY score DESC, business_id) AS INTEGER) AS rank
+FROM ({BUSINESS_SENTIMENT_SQL})
+"""
+
+TOP_SENTIMENT_BUSINESSES_SQL = f"""
+SELECT business_id, score FROM ({BUSINESS_SENTIMENT_SQL}) ORDER BY score DESC, business_id LIMIT 10
+"""
+
+MOST_POSITIVE_REVIEWS_SQL = f"""
+SELECT * FROM ({REVIEW_POLARITY_SQL}) ORDER BY polarity DESC, review_id, ingested_at LIMIT 10
+"""
+
+MOST_NEGATIVE_REVIEWS_SQL = f"""
+SELECT * FROM ({REVIEW_POLARITY_SQL}) ORDER BY polarity, review_id, ingested_at LIMIT 10
+"""
+
+TOP_WORDS_SQL = f"""
+WITH {_TOKENS_SQL}
+SELECT w AS word, count(*) AS n FROM k GROUP BY w ORDER BY n DESC, word LIMIT 100
+"""
+
+LEXICON_HITS_SQL = f"""
+WITH {_TOKENS_SQL}
+SELECT lx.word, lx.score, count(*) AS n FROM k JOIN lx ON lx.word = k.w GROUP BY lx.word, lx.score
+"""
+
+YEARLY_SENTIMENT_SQL = f"""
+WITH {_TOKENS_SQL}
+SELECT CAST(year(review_date) AS INTEGER) AS year, count(*) AS n_reviews, avg(polarity) AS mean_polarity
+FROM pol WHERE review_date IS NOT NULL GROUP BY 1 ORDER BY 1
+"""

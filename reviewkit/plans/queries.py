@@ -413,3 +413,11 @@ def business_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.business_location_clusters(_t(spark, data_dir).businesses())
+
+
+# DuckDB SQL stating the same results over the raw tables.
+INPUT_ROW_COUNTS_SQL = """
+SELECT 'reviews' AS table_name, count(*) AS n_rows FROM reviews
+UNION ALL SELECT 'businesses', count(*) FROM businesses
+UNION ALL SELECT 'friendships', count(*) FROM friendships
+"""

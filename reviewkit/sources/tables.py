@@ -192,3 +192,53 @@ def load_stopwords(raw: DataFrame) -> DataFrame:
     """Distinct stop words, trimmed of surrounding white space, empties dropped."""
     trimmed = F.btrim(F.col("word"), F.lit(STOPWORD_TRIM))
     return raw.select(trimmed.alias("word")).where(F.length("word") > 0).distinct()
+
+
+# DuckDB SQL stating the same decoding over the raw ``reviews`` table, used
+# to check the Spark loaders and every query built on decoded reviews.
+DECODED_REVIEWS_SQL = r"""
+SELECT review_id, user_id, business_id,
+       CASE WHEN length(p) > 0 AND length(p) % 4 = 0 AND regexp_full_match(p, '[A-Za-z0-9+/]*={0,2}')
+            THEN try(decode(from_base64(p))) END AS review_text,
+       CASE WHEN s BETWEEN -62135596800 AND 253402300799.999999
+            THEN make_timestamp(CAST(s * 1000000 AS BIGINT)) END AS review_date,
+       timezone('UTC', ingested_at) AS ingested_at,
+       review_text AS raw_text, review_date AS raw_date
+FROM (
+  SELECT *,
+         CASE WHEN length(review_text) >= 2 AND starts_with(review_text, '"') AND ends_with(review_text, '"')
+              THEN substr(review_text, 2, length(review_text) - 2) ELSE review_text END AS p,
+         CASE WHEN regexp_full_match(review_date, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(review_date AS DECIMAL(38, 6)) END AS s
+  FROM reviews)
+"""
+
+LOAD_REVIEWS_SQL = f"""
+SELECT review_id, user_id, business_id, review_text, review_date, ingested_at
+FROM ({DECODED_REVIEWS_SQL})
+"""
+
+LOAD_BUSINESSES_SQL = """
+SELECT business_id, nullif(name, '') AS name, nullif(address, '') AS address,
+       nullif(city, '') AS city, nullif(state, '') AS state, nullif(postal_code, '') AS postal_code,
+       latitude, longitude, stars, review_count, nullif(categories, '') AS categories
+FROM businesses
+"""
+
+LOAD_FRIENDSHIPS_SQL = "SELECT src, dst FROM friendships"
+
+LOAD_LEXICON_SQL = "SELECT word, CAST(arg_max(score, line_no) AS INTEGER) AS score FROM lexicon GROUP BY word"
+
+LOAD_STOPWORDS_SQL = """
+SELECT DISTINCT trim(word, ' ' || chr(9) || chr(13) || chr(10)) AS word FROM stopwords
+WHERE length(trim(word, ' ' || chr(9) || chr(13) || chr(10))) > 0
+"""
+
+INVALID_REVIEW_ROWS_SQL = f"""
+WITH r AS ({DECODED_REVIEWS_SQL})
+SELECT review_id, ingested_at, 'review_text' AS "column", raw_text AS raw_value FROM r
+WHERE raw_text IS NOT NULL AND raw_text <> '' AND review_text IS NULL
+UNION ALL
+SELECT review_id, ingested_at, 'review_date' AS "column", raw_date AS raw_value FROM r
+WHERE raw_date IS NOT NULL AND raw_date <> '' AND review_date IS NULL
+"""
