@@ -66,3 +66,18 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     ranked = indexed.join(F.broadcast(offsets), "_pid")
     cols = [c for c in df.columns]
     return ranked.select(*cols, (F.col("_offset") + F.col("_local") + 1).cast("int").alias(name))
+
+
+def row_counts(**tables: DataFrame) -> DataFrame:
+    """(table_name, n_rows) for each keyword argument, counted as given."""
+    parts = [df.agg(F.count("*").alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
+             for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows of ``df``, in ``order_by`` order when given."""
+    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)

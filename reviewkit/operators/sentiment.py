@@ -88,6 +88,17 @@ def review_polarity(reviews: DataFrame, stopwords: DataFrame, lexicon: DataFrame
             .drop(rid))
 
 
+def attach_scores(reviews: DataFrame, scores: DataFrame) -> DataFrame:
+    """(review_id, business_id, polarity): per-review scores stored apart from
+    the reviews, joined back to the reviewed business on review_id.
+
+    Use ``business_sentiment`` when scoring and summing in one pass; this join
+    is for scores kept in their own table (one row per review id).
+    """
+    return (reviews.select("review_id", "business_id")
+            .join(scores.select("review_id", "polarity"), "review_id"))
+
+
 def business_sentiment(reviews: DataFrame, stopwords: DataFrame, lexicon: DataFrame) -> DataFrame:
     """(business_id, score): summed polarity of each reviewed business's rows.
 

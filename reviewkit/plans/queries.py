@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewkit.operators import businesses as B
+from reviewkit.operators.common import row_counts
 from reviewkit.operators import graph as G
 from reviewkit.operators import graph_algorithms as GA
 from reviewkit.operators import learning as L
@@ -57,13 +58,8 @@ def load_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 def input_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(table_name, n_rows) of the three input tables, as given."""
     t = _t(spark, data_dir)
-    parts = [t.raw(name).agg(F.count("*").alias("n_rows")).select(
-        F.lit(name).alias("table_name"), "n_rows")
-        for name in ("reviews", "businesses", "friendships")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return row_counts(reviews=t.raw("reviews"), businesses=t.raw("businesses"),
+                      friendships=t.raw("friendships"))
 
 
 # Reviews ------------------------------------------------------------------
