@@ -92,6 +92,8 @@ class InputTables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        # Years, dates and hours of review instants are UTC calendar fields.
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -142,3 +142,24 @@ def test_stream_sentiment_and_copies(spark, odd_dir):
     assert got == want
     J.run_drop_exact_copies(spark, pattern, os.path.join(base, "d"), os.path.join(base, "dc")).awaitTermination()
     assert spark.read.parquet(os.path.join(base, "d")).count() == df.distinct().count()
+
+
+def test_hourly_stream_closes_hours_behind_the_watermark(spark):
+    folder = _scratch()
+    # Made-up deliveries: three reviews in hour 0, one in hour 1, then one
+    # ten days later that moves the watermark past both hours.
+    base = 1_500_000_000 - 1_500_000_000 % 3600
+    rows = [("a", "u", "b", b64("x"), str(base + 10), dt.datetime(2020, 1, 1)),
+            ("b", "u", "b", b64("x"), str(base + 20), dt.datetime(2020, 1, 1)),
+            ("c", "u", "b", b64("x"), str(base + 3599), dt.datetime(2020, 1, 1)),
+            ("d", "u", "b", b64("x"), str(base + 3600), dt.datetime(2020, 1, 1))]
+    later = [("e", "u", "b", b64("x"), str(base + 10 * 86400), dt.datetime(2020, 1, 2))]
+    spark.createDataFrame(rows, T.REVIEW_LANDING_SCHEMA).coalesce(1).write.parquet(f"{folder}/in/f1")
+    out, ckpt = f"{folder}/out", f"{folder}/ckpt"
+    J.run_hourly_counts(spark, f"{folder}/in/f*", out, ckpt).awaitTermination()
+    spark.createDataFrame(later, T.REVIEW_LANDING_SCHEMA).coalesce(1).write.parquet(f"{folder}/in/f2")
+    J.run_hourly_counts(spark, f"{folder}/in/f*", out, ckpt).awaitTermination()
+    J.run_hourly_counts(spark, f"{folder}/in/f*", out, ckpt).awaitTermination()
+    got = sorted((r.hour_start, r.n_reviews) for r in spark.read.parquet(out).collect())
+    start = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=base)
+    assert got == [(start, 3), (start + dt.timedelta(hours=1), 1)]
