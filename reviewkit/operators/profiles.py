@@ -108,14 +108,23 @@ def friends_shared_businesses(edges: DataFrame, reviews: DataFrame) -> DataFrame
     """(src, dst, n_shared): businesses reviewed by both ends of each distinct edge.
 
     The reviewed-business sets are distinct (user, business) pairs.  Each
-    edge meets the businesses of its source, then keeps those also reviewed
-    by its destination: two equi-joins, no pairs generated beyond the
-    edges themselves.
+    edge is expanded through the business set of whichever end reviewed
+    fewer businesses, then kept where the other end reviewed the same
+    business: the work per edge is the smaller of the two sets, so a user
+    with many reviews and many friends is never crossed with all of them.
     """
     e = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     ub = reviews.select("user_id", "business_id").where(F.col("user_id").isNotNull()).distinct()
-    src_side = e.join(ub.withColumnRenamed("user_id", "src"), "src")
-    both = src_side.join(ub.withColumnRenamed("user_id", "dst"), ["dst", "business_id"])
+    sizes = ub.groupBy("user_id").agg(F.count("*").alias("nb"))
+    e = (e.join(sizes.select(F.col("user_id").alias("src"), F.col("nb").alias("nb_src")), "src")
+         .join(sizes.select(F.col("user_id").alias("dst"), F.col("nb").alias("nb_dst")), "dst"))
+    via_src = F.col("nb_src") <= F.col("nb_dst")
+    oriented = e.select("src", "dst",
+                        F.when(via_src, F.col("src")).otherwise(F.col("dst")).alias("small"),
+                        F.when(via_src, F.col("dst")).otherwise(F.col("src")).alias("large"))
+    expanded = oriented.join(ub.select(F.col("user_id").alias("small"), "business_id"), "small")
+    both = expanded.join(ub.select(F.col("user_id").alias("large"), "business_id"),
+                         ["large", "business_id"], "left_semi")
     return both.groupBy("src", "dst").agg(F.count("*").alias("n_shared"))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reviewkit.functions.text import normalize_piece, token_pieces
+from reviewkit.functions.text import normalize_piece, token_pieces, tokenize_text
 from reviewkit.operators.common import global_rank, lookup_side, top_k
 from reviewkit.sources.tables import DECODED_REVIEWS_SQL, LOAD_LEXICON_SQL, LOAD_STOPWORDS_SQL
 
@@ -40,6 +40,20 @@ def review_tokens(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
             .select("review_id", "ingested_at", kept.alias("tokens")))
 
 
+def tokenize(reviews: DataFrame) -> DataFrame:
+    """(review_id, tokens): normalised pieces of each review, before any filtering."""
+    return reviews.select("review_id", tokenize_text("review_text").alias("tokens"))
+
+
+def remove_stopwords(tokens: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Keep tokens longer than one character that are not stop words, in order."""
+    stops = stopwords.agg(F.collect_set("word")).scalar()
+    kept = F.filter(F.col("tokens"),
+                    lambda t: (F.char_length(t) > 1) & ~F.array_contains(F.col("_stops"), t))
+    cols = [c for c in tokens.columns if c != "tokens"]
+    return tokens.withColumn("_stops", stops).select(*cols, kept.alias("tokens"))
+
+
 def exploded_tokens(reviews: DataFrame, stopwords: DataFrame, *carry: str) -> DataFrame:
     """One row per kept token: the carried columns, pos (0-based) and word.
 

@@ -49,20 +49,24 @@ def near_duplicate_reviews(reviews: DataFrame, stopwords: DataFrame, threshold:
     """(review_id_a, review_id_b, similarity) for different reviews with nearly
     the same word set.
 
-    Each distinct (review_id, word set) gets a MinHash signature; pairs
-    sharing any band of the signature are candidates, and each candidate's
-    exact Jaccard similarity is computed from the two word sets.  A pair's
-    similarity is its best over the reviews' versions; pairs at or above
-    ``threshold`` are returned.
+    Identical word sets are collapsed first, so copies of one text are
+    hashed and banded once.  Each distinct set gets a MinHash signature;
+    sets sharing any band are candidates, and each candidate's exact
+    Jaccard similarity is computed from the two sets.  Reviews holding the
+    same set pair at similarity 1.  A pair's similarity is its best over
+    the reviews' versions; pairs at or above ``threshold`` are returned.
     """
     sets = (review_tokens(reviews, stopwords)
             .select("review_id", F.array_sort(F.array_distinct("tokens")).alias("ws"))
-            .where(F.size("ws") > 0).distinct()
-            .withColumn("doc", F.xxhash64("review_id", "ws")))
-    words = sets.select("doc", F.explode("ws").alias("w")).select(
+            .where(F.size("ws") > 0)
+            .withColumn("doc", F.xxhash64("ws")))
+    members = sets.select("doc", "review_id").distinct()
+    distinct_sets = sets.groupBy("doc").agg(F.first("ws").alias("ws"))
+    words = distinct_sets.select("doc", F.explode("ws").alias("w")).select(
         "doc", F.xxhash64("w").bitwiseAND(F.lit(0x7FFFFFFF).cast("bigint")).alias("h"))
     coeffs = _coefficients(BANDS * ROWS_PER_BAND, seed)
-    mins = [F.min(F.pmod(F.lit(a).cast("bigint") * F.col("h") + F.lit(b).cast("bigint"), F.lit(PRIME).cast("bigint"))).alias(f"m{i}")
+    mins = [F.min(F.pmod(F.lit(a).cast("bigint") * F.col("h") + F.lit(b).cast("bigint"),
+                         F.lit(PRIME).cast("bigint"))).alias(f"m{i}")
             for i, (a, b) in enumerate(coeffs)]
     sig = words.groupBy("doc").agg(*mins)
     bands = F.array(*[
@@ -70,16 +74,22 @@ def near_duplicate_reviews(reviews: DataFrame, stopwords: DataFrame, threshold:
                  F.xxhash64(*[F.col(f"m{j * ROWS_PER_BAND + t}") for t in range(ROWS_PER_BAND)]).alias("key"))
         for j in range(BANDS)])
     keyed = sig.select("doc", F.explode(bands).alias("b")).select("doc", "b.band", "b.key")
-    ids = sets.select("doc", "review_id")
-    keyed = keyed.join(ids, "doc")
-    left = keyed.select(F.col("doc").alias("doc_a"), F.col("review_id").alias("review_id_a"), "band", "key")
-    right = keyed.select(F.col("doc").alias("doc_b"), F.col("review_id").alias("review_id_b"), "band", "key")
-    cand = (left.join(right, ["band", "key"])
-            .where(F.col("review_id_a") < F.col("review_id_b"))
-            .select("doc_a", "review_id_a", "doc_b", "review_id_b").distinct())
-    wa = sets.select(F.col("doc").alias("doc_a"), F.col("ws").alias("wa"))
-    wb = sets.select(F.col("doc").alias("doc_b"), F.col("ws").alias("wb"))
+    left = keyed.select(F.col("doc").alias("doc_a"), "band", "key")
+    right = keyed.select(F.col("doc").alias("doc_b"), "band", "key")
+    cand = (left.join(right, ["band", "key"]).where(F.col("doc_a") < F.col("doc_b"))
+            .select("doc_a", "doc_b").distinct())
+    wa = distinct_sets.select(F.col("doc").alias("doc_a"), F.col("ws").alias("wa"))
+    wb = distinct_sets.select(F.col("doc").alias("doc_b"), F.col("ws").alias("wb"))
     sim = (F.size(F.array_intersect("wa", "wb")) / F.size(F.array_union("wa", "wb"))).cast("double")
-    scored = cand.join(wa, "doc_a").join(wb, "doc_b").select("review_id_a", "review_id_b", sim.alias("s"))
-    return (scored.groupBy("review_id_a", "review_id_b").agg(F.max("s").alias("similarity"))
-            .where(F.col("similarity") >= threshold))
+    close = (cand.join(wa, "doc_a").join(wb, "doc_b").select("doc_a", "doc_b", sim.alias("s"))
+             .where(F.col("s") >= threshold))
+    ma = members.select(F.col("doc").alias("doc_a"), F.col("review_id").alias("ra"))
+    mb = members.select(F.col("doc").alias("doc_b"), F.col("review_id").alias("rb"))
+    across = close.join(ma, "doc_a").join(mb, "doc_b").select("ra", "rb", "s")
+    same = (members.select("doc", F.col("review_id").alias("ra"))
+            .join(members.select("doc", F.col("review_id").alias("rb")), "doc")
+            .where(F.col("ra") != F.col("rb")).select("ra", "rb", F.lit(1.0).alias("s")))
+    pairs = across.union(same).select(
+        F.least("ra", "rb").alias("review_id_a"), F.greatest("ra", "rb").alias("review_id_b"), "s")
+    return (pairs.where(F.col("review_id_a") != F.col("review_id_b"))
+            .groupBy("review_id_a", "review_id_b").agg(F.max("s").alias("similarity")))

@@ -100,3 +100,21 @@ def test_top_words_and_hits_match_plain_python(spark, odd_dir):
     assert got == want
     hits = {r.word: (r.score, r.n) for r in S.lexicon_hits(t.reviews(), t.stopwords(), t.lexicon()).collect()}
     assert hits == {w: (lex[w], n) for w, n in counts.items() if w in lex}
+
+
+def test_tokenize_then_remove_stopwords_equals_review_tokens(spark, odd_dir):
+    t = T.InputTables(spark, odd_dir)
+    two_step = S.remove_stopwords(S.tokenize(t.reviews()), t.stopwords())
+    one_step = S.review_tokens(t.reviews(), t.stopwords()).select("review_id", "tokens")
+    assert sorted(two_step.collect()) == sorted(one_step.collect())
+
+
+def test_attach_scores_equals_business_sentiment(spark, odd_dir):
+    t = T.InputTables(spark, odd_dir)
+    pol = S.review_polarity(t.reviews(), t.stopwords(), t.lexicon())
+    once = pol.groupBy("review_id").agg({"polarity": "max"}).withColumnRenamed("max(polarity)", "polarity")
+    unique = t.reviews().groupBy("review_id").count().where("count = 1").select("review_id")
+    reviews = t.reviews().join(unique, "review_id", "left_semi")
+    joined = S.attach_scores(reviews, once).groupBy("business_id").sum("polarity").collect()
+    direct = S.business_sentiment(reviews, t.stopwords(), t.lexicon()).collect()
+    assert {r[0]: r[1] for r in joined} == {r.business_id: r.score for r in direct}
