@@ -65,66 +65,82 @@ def input_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reviews ------------------------------------------------------------------
 
 def distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(n_users): number of distinct non-null user ids, compared exactly."""
     return R.distinct_reviewers(_t(spark, data_dir).reviews())
 
 
 def mean_review_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(avg_bytes, avg_chars) over non-null decoded texts, repeats included."""
     return R.mean_review_length(_t(spark, data_dir).reviews())
 
 
 def reviews_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(year, n_reviews) per UTC year of the review instant, ordered by year."""
     return R.reviews_per_year(_t(spark, data_dir).reviews())
 
 
 def first_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(review_id, review_date) of the earliest instant; ties to the smallest id."""
     return R.first_review(_t(spark, data_dir).reviews())
 
 
 def last_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(review_id, review_date) of the latest instant; ties to the smallest id."""
     return R.last_review(_t(spark, data_dir).reviews())
 
 
 def user_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(user_id, n_reviews, avg_length): rows per user and mean byte length."""
     return R.user_review_stats(_t(spark, data_dir).reviews())
 
 
 def activity_length_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(pearson_r) of n_reviews and avg_length over users, each weighted equally."""
     return R.activity_length_correlation(_t(spark, data_dir).reviews())
 
 
 def top_businesses_by_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(business_id, n_reviews) of the k businesses with most review rows."""
     return R.top_businesses_by_reviews(_t(spark, data_dir).reviews(), 10)
 
 
 def top_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(number_of_reviews, user_id) of the k users with most reviews."""
     return R.top_reviewers(_t(spark, data_dir).reviews(), 20)
 
 
 def length_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(year, n_reviews, avg_bytes) per UTC year of the review instant."""
     return R.length_by_year(_t(spark, data_dir).reviews())
 
 
 def business_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(business_id, year, n_reviews) for every business and UTC year with rows."""
     return R.business_year_counts(_t(spark, data_dir).reviews())
 
 
 def user_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(user_id, n_reviews, first_review, last_review, active_days) per user."""
     return R.user_activity_span(_t(spark, data_dir).reviews())
 
 
 def monthly_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(month, n_reviews, cumulative) per UTC month, with a running total."""
     return R.monthly_review_counts(_t(spark, data_dir).reviews())
 
 
 def invalid_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose text or date is present but undecodable, one per failing column."""
     return review_quarantine(_t(spark, data_dir).raw("reviews"))
 
 
 def duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(review_id, n_rows, n_deliveries, n_texts) for ids delivered more than once."""
     return R.duplicate_reviews(_t(spark, data_dir).raw("reviews"))
 
 
 def unknown_business_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(business_id, n_reviews) for business ids missing from the directory."""
     t = _t(spark, data_dir)
     return R.unknown_business_reviews(t.reviews(), t.businesses())
 
@@ -146,34 +162,42 @@ def review_business_join(spark: SparkSession, data_dir: str) -> DataFrame:
 # Businesses ---------------------------------------------------------------
 
 def avg_stars_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(city, avg_stars): unweighted mean stars per exact city string."""
     return B.avg_stars_by_city(_t(spark, data_dir).businesses())
 
 
 def postal_code_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(postal_code, latitude, longitude): arithmetic mean coordinates per code."""
     return B.postal_code_centroids(_t(spark, data_dir).businesses())
 
 
 def business_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(business_id, category): one row per listed category, repeats kept."""
     return B.business_categories(_t(spark, data_dir).businesses())
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(category, n) of the k most frequent categories."""
     return B.top_categories(_t(spark, data_dir).businesses(), 10)
 
 
 def business_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ``n`` businesses in business_id order, all columns."""
     return B.business_preview(_t(spark, data_dir).businesses(), 20)
 
 
 def star_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(stars, n_businesses) per star rating, businesses taken once."""
     return B.star_histogram(_t(spark, data_dir).businesses())
 
 
 def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(city_key, n_variants, n_businesses) for cities spelt in several ways."""
     return B.city_name_variants(_t(spark, data_dir).businesses())
 
 
 def top_businesses_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(city, rank, business_id, n_reviews): the k most-reviewed businesses per city."""
     t = _t(spark, data_dir)
     return B.top_businesses_per_city(t.businesses(), t.reviews(), 3)
 
@@ -181,55 +205,67 @@ def top_businesses_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 # Friendship graph ---------------------------------------------------------
 
 def out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(node, degree): outgoing edge rows per source user."""
     return G.out_degrees(_t(spark, data_dir).friendships())
 
 
 def in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(node, degree): incoming edge rows per destination user."""
     return G.in_degrees(_t(spark, data_dir).friendships())
 
 
 def mean_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(direction, n_nodes, mean_degree): edge rows over users with an edge that way."""
     return G.mean_degrees(_t(spark, data_dir).friendships())
 
 
 def median_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(direction, node, half_rank_degree, median_degree)."""
     return G.median_degrees(_t(spark, data_dir).friendships())
 
 
 def top_out_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k users with most outgoing edges, ties to the smallest id."""
     return G.top_out_degree(_t(spark, data_dir).friendships(), 10)
 
 
 def top_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k users with most incoming edges, ties to the smallest id."""
     return G.top_in_degree(_t(spark, data_dir).friendships(), 10)
 
 
 def degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(direction, degree, n_nodes): how many users have each degree."""
     return G.degree_histogram(_t(spark, data_dir).friendships())
 
 
 def mutual_friendships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(user_a, user_b), user_a < user_b, for pairs listing each other."""
     return G.mutual_friendships(_t(spark, data_dir).friendships())
 
 
 # Sentiment ----------------------------------------------------------------
 
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(review_id, ingested_at, tokens) for every review row, repeats kept."""
     t = _t(spark, data_dir)
     return S.review_tokens(t.reviews(), t.stopwords())
 
 
 def token_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(review_id, ingested_at, pos, word, score) for every kept token."""
     t = _t(spark, data_dir)
     return S.token_polarity(t.reviews(), t.stopwords(), t.lexicon())
 
 
 def review_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(review_id, business_id, ingested_at, polarity) per review row, repeats kept."""
     t = _t(spark, data_dir)
     return S.review_polarity(t.reviews(), t.stopwords(), t.lexicon())
 
 
 def business_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(business_id, score): summed polarity of each reviewed business's rows."""
     t = _t(spark, data_dir)
     return S.business_sentiment(t.reviews(), t.stopwords(), t.lexicon())
 
@@ -245,24 +281,29 @@ def sentiment_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_positive_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k review rows with the highest polarity."""
     return S.most_positive_reviews(review_polarity(spark, data_dir), 10)
 
 
 def most_negative_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k review rows with the lowest polarity."""
     return S.most_negative_reviews(review_polarity(spark, data_dir), 10)
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(word, n) of the k most frequent kept tokens."""
     t = _t(spark, data_dir)
     return S.top_words(t.reviews(), t.stopwords(), 100)
 
 
 def lexicon_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(word, score, n) for lexicon words that occur among kept tokens."""
     t = _t(spark, data_dir)
     return S.lexicon_hits(t.reviews(), t.stopwords(), t.lexicon())
 
 
 def yearly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(year, n_reviews, mean_polarity) per UTC year of the review instant."""
     t = _t(spark, data_dir)
     return S.yearly_sentiment(t.reviews(), t.stopwords(), t.lexicon())
 
@@ -270,16 +311,20 @@ def yearly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports --------------------------------------------------------------------
 
 def review_statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review report rows: reviewers, mean length, top businesses, yearly counts,
+    first and last review, activity-length correlation."""
     from reviewkit.plans.reports import review_statistics_report as report
     return report(_t(spark, data_dir).reviews())
 
 
 def business_statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business report rows: mean stars per city, top categories, postal-code centroids."""
     from reviewkit.plans.reports import business_statistics_report as report
     return report(_t(spark, data_dir).businesses())
 
 
 def friendship_degree_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graph report rows: top degrees, mean degrees, half-rank and true medians."""
     from reviewkit.plans.reports import friendship_degree_report as report
     return report(_t(spark, data_dir).friendships())
 
@@ -287,31 +332,37 @@ def friendship_degree_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reviews with the directory and the graph -----------------------------------
 
 def business_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per directory business with review volume, reviewers, length,"""
     t = _t(spark, data_dir)
     return P.business_profile(t.businesses(), t.reviews(), t.stopwords(), t.lexicon())
 
 
 def city_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(city, n_businesses, n_reviews, total_polarity, mean_polarity) per exact city."""
     t = _t(spark, data_dir)
     return P.city_sentiment(t.businesses(), t.reviews(), t.stopwords(), t.lexicon())
 
 
 def category_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(category, n_businesses, n_reviews, total_polarity, mean_polarity) per category."""
     t = _t(spark, data_dir)
     return P.category_sentiment(t.businesses(), t.reviews(), t.stopwords(), t.lexicon())
 
 
 def stars_sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(n_businesses, pearson_r) of stars against mean review polarity per business."""
     t = _t(spark, data_dir)
     return P.stars_sentiment_correlation(t.businesses(), t.reviews(), t.stopwords(), t.lexicon())
 
 
 def reviewer_social_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(user_id, n_reviews, out_degree, in_degree) for every reviewer."""
     t = _t(spark, data_dir)
     return P.reviewer_social_activity(t.reviews(), t.friendships())
 
 
 def friends_shared_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(src, dst, n_shared): businesses reviewed by both ends of each distinct edge."""
     t = _t(spark, data_dir)
     return P.friends_shared_businesses(t.friendships(), t.reviews())
 
@@ -319,69 +370,85 @@ def friends_shared_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 # Graph algorithms ---------------------------------------------------------
 
 def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(n_triangles) of the simple undirected graph."""
     return GA.triangle_count(_t(spark, data_dir).friendships())
 
 
 def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(node, component): connected components ignoring direction."""
     return GA.friend_components(_t(spark, data_dir).friendships())
 
 
 def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(node, component): strongly connected components, labelled by smallest id."""
     return GA.strong_components(_t(spark, data_dir).friendships())
 
 
 def friend_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(node, hops): directed breadth-first distance from the top out-degree user."""
     return GA.friend_hops(_t(spark, data_dir).friendships())
 
 
 def friend_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(node, rank): PageRank with dangling users spreading their rank evenly."""
     return GA.friend_pagerank(_t(spark, data_dir).friendships())
 
 
 def kcore_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(node, core): core numbers of the simple undirected graph."""
     return GA.kcore_numbers(_t(spark, data_dir).friendships())
 
 
 def friend_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(user_id, rank, candidate, n_common): friends-of-friends not yet listed."""
     return GA.friend_recommendations(_t(spark, data_dir).friendships(), 5)
 
 
 def label_propagation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(node, community): synchronous label propagation on the undirected graph."""
     return GA.label_propagation_communities(_t(spark, data_dir).friendships())
 
 
 # Estimates, samples and text ------------------------------------------------
 
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(n_users): estimated distinct non-null user ids."""
     return X.approx_distinct_reviewers(_t(spark, data_dir).reviews())
 
 
 def approx_business_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(business_id, n_reviewers): estimated distinct reviewers per business."""
     return X.approx_business_reviewers(_t(spark, data_dir).reviews())
 
 
 def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(q, length_bytes) for the median, 90th and 99th percentile of text length."""
     return X.approx_review_length_quantiles(_t(spark, data_dir).reviews())
 
 
 def approx_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(direction, q, degree) for the median, 90th and 99th percentile degree."""
     return X.approx_degree_quantiles(_t(spark, data_dir).friendships())
 
 
 def approx_top_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(business_id, n_reviews) for businesses named by at least ``share`` of rows."""
     return X.approx_top_businesses(_t(spark, data_dir).reviews())
 
 
 def sample_reviews_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Bernoulli sample of dated reviews: each row kept with probability ``fraction``."""
     return X.sample_reviews_by_year(_t(spark, data_dir).reviews())
 
 
 def tfidf_business_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(business_id, rank, word, tfidf): each business's k most distinctive words."""
     t = _t(spark, data_dir)
     return TX.tfidf_business_keywords(t.reviews(), t.stopwords(), 5)
 
 
 def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(review_id_a, review_id_b, similarity) for different reviews with nearly"""
     t = _t(spark, data_dir)
     return TX.near_duplicate_reviews(t.reviews(), t.stopwords())
 
@@ -389,25 +456,30 @@ def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 # Learned models -------------------------------------------------------------
 
 def stars_from_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(business_id, split, stars, predicted): star ratings learned from review words."""
     t = _t(spark, data_dir)
     return L.stars_from_reviews(t.businesses(), t.reviews(), t.stopwords(), t.lexicon())
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(review_id, ingested_at, topic, topic_weights): LDA topic mixture per review."""
     t = _t(spark, data_dir)
     return L.review_topics(t.reviews(), t.stopwords())
 
 
 def word_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(word, vector): Word2Vec skip-gram vectors of tokens seen at least ``min_count`` times."""
     t = _t(spark, data_dir)
     return L.word_embeddings(t.reviews(), t.stopwords())
 
 
 def business_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(user_id, rank, business_id, score): businesses a reviewer has not reviewed yet."""
     return L.business_recommendations(_t(spark, data_dir).reviews())
 
 
 def business_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(business_id, cluster, center_latitude, center_longitude): k-means on coordinates."""
     return L.business_location_clusters(_t(spark, data_dir).businesses())
 
 
