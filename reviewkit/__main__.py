@@ -1,4 +1,5 @@
-"""Command line: ``python -m reviewkit QUERY DATA_DIR [--out PATH] [--show N]``.
+"""Command line: ``python -m reviewkit QUERY DATA_DIR [--out PATH] [--show N]``,
+or ``python -m reviewkit --list`` for the names and purposes of all queries.
 
 Runs a named query (see ``reviewkit.plans.queries`` and
 ``reviewkit.plans.streams``) over a folder of input tables and either
@@ -13,7 +14,26 @@ from reviewkit.plans import queries, streams
 from reviewkit.session import build_session
 
 
+def available() -> dict:
+    """Every named query: name to function of (spark, data_dir)."""
+    found = {}
+    for module in (queries, streams):
+        for name in dir(module):
+            fn = getattr(module, name)
+            if (callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__
+                    and name[0].islower() and name.isidentifier() and name != "available"):
+                found[name] = fn
+    return dict(sorted(found.items()))
+
+
 def main(argv: list[str] | None = None) -> None:
+    if argv is None:
+        import sys
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        for name, fn in available().items():
+            print(f"{name:34s} {(fn.__doc__ or '').strip().splitlines()[0]}")
+        return
     parser = argparse.ArgumentParser(prog="reviewkit")
     parser.add_argument("query")
     parser.add_argument("data_dir")

@@ -42,3 +42,15 @@ def read_keyed(spark: SparkSession, out_dir: str, keys: Sequence[str],
 def read_log(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every logged row, batch id included (for merges that read the whole log)."""
     return spark.read.parquet(log_path(out_dir))
+
+
+def compact_keyed(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str],
+                  new_out_dir: str) -> None:
+    """Write the current keyed table into a new result folder as one batch.
+
+    The new folder holds one row per key; streams restarted against it
+    continue to append later batches, whose higher ids win on read.
+    """
+    current = read_keyed(spark, out_dir, keys, values)
+    last = spark.read.parquet(log_path(out_dir)).agg(F.max(BATCH_COLUMN)).first()[0]
+    append_batch(current, int(last or 0), new_out_dir)
