@@ -68,8 +68,17 @@ def scan_reviews(spark: SparkSession, path: str) -> DataFrame:
     return _csv(spark, path, REVIEW_TEXT_SCHEMA, "\t")
 
 
-def scan_friendships(spark: SparkSession, path: str) -> DataFrame:
-    """(src, dst) from a comma-separated edge list with a header, bound by position."""
+def scan_friendships(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+    """(src, dst) from a comma-separated edge list with a header, bound by position.
+
+    With ``infer`` the reader infers column types from the data (an extra
+    pass over the file) and the two columns are then renamed; by default
+    both are read as strings.
+    """
+    if infer:
+        df = (spark.read.option("header", True).option("inferSchema", True)
+              .option("quote", '"').option("escape", '"').csv(path))
+        return df.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(df.columns[:2], ("src", "dst"))])
     schema = StructType([StructField("src", StringType()), StructField("dst", StringType())])
     return _csv(spark, path, schema, ",")
 
