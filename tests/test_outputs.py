@@ -163,3 +163,40 @@ def test_hourly_stream_closes_hours_behind_the_watermark(spark):
     got = sorted((r.hour_start, r.n_reviews) for r in spark.read.parquet(out).collect())
     start = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=base)
     assert got == [(start, 3), (start + dt.timedelta(hours=1), 1)]
+
+
+def test_other_streams_match_batch(spark, odd_dir):
+    from reviewkit.operators import graph as G
+    from reviewkit.operators import reviews as R
+    src, df = _split_reviews(spark, odd_dir)
+    pattern = os.path.join(src, "batch*")
+    base = _scratch()
+
+    def run(start, name):
+        out, ckpt = os.path.join(base, name), os.path.join(base, name + "-ckpt")
+        start(spark, pattern, out, ckpt).awaitTermination()
+        return out
+
+    typed = T.decode_reviews(df)
+    out = run(J.run_current_reviews, "current")
+    assert sorted(J.read_current_reviews(spark, out).collect()) == sorted(R.current_reviews(df).collect())
+    out = run(J.run_user_review_stats, "users")
+    got = {r.user_id: (r.n_reviews, r.avg_length) for r in J.read_user_review_stats(spark, out).collect()}
+    want = {r.user_id: (r.n_reviews, r.avg_length) for r in R.user_review_stats(typed).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k][0] == want[k][0] and abs((got[k][1] or 0) - (want[k][1] or 0)) < 1e-9 for k in want)
+    out = run(J.run_ingest_lateness, "late")
+    pdf = typed.toPandas()
+    pdf["day"] = pdf.ingested_at.dt.date
+    lag = (pdf.ingested_at - pdf.review_date).dt.total_seconds()
+    pdf["late"] = pdf.review_date.notna() & (lag > 7 * 86400)
+    pdf["undated"] = pdf.review_date.isna()
+    want = {d: (len(g), int(g.late.sum()), int(g.undated.sum())) for d, g in pdf.groupby("day")}
+    got = {r.ingest_date: (r.n_rows, r.n_late, r.n_undated) for r in J.read_ingest_lateness(spark, out).collect()}
+    assert got == want
+    edges_src = os.path.join(_scratch(), "edges")
+    spark.read.parquet(f"{odd_dir}/friendships.parquet").repartition(3).write.parquet(edges_src)
+    out, ckpt = os.path.join(base, "deg"), os.path.join(base, "deg-ckpt")
+    J.run_out_degrees(spark, edges_src, out, ckpt).awaitTermination()
+    got = sorted(J.read_out_degrees(spark, out).collect())
+    assert got == sorted(G.out_degrees(spark.read.parquet(f"{odd_dir}/friendships.parquet")).collect())
