@@ -150,7 +150,8 @@ def friend_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     e = cut_lineage(e.join(outdeg, "src"))
     n = nodes.count()
     rank = cut_lineage(nodes.select("node", F.lit(1.0 / n).alias("rank")))
-    for _ in range(max_rounds):
+    cached = None
+    for round_no in range(1, max_rounds + 1):
         flows = (e.join(rank.withColumnRenamed("node", "src"), "src")
                  .select(F.col("dst").alias("node"), (F.col("rank") / F.col("outdeg")).alias("c"))
                  .groupBy("node").agg(F.sum("c").alias("inflow")))
@@ -161,8 +162,16 @@ def friend_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
                        (F.lit((1 - damping) / n)
                         + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
                        F.col("rank").alias("old")))
-        new = cut_lineage(new)
+        # Materialise every fifth round in the checkpoint folder; keep the
+        # rounds in between in executor storage.
+        if round_no % 5 == 0:
+            new = cut_lineage(new)
+        else:
+            new = new.persist()
         delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
+        if cached is not None:
+            cached.unpersist()
+        cached = new if round_no % 5 else None
         rank = new.select("node", "rank")
         if delta is None or delta < tol:
             break
