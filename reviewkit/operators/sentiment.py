@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from reviewkit.functions.text import normalize_piece, token_pieces, tokenize_text
 from reviewkit.operators.common import global_rank, lookup_side, top_k

@@ -9,7 +9,6 @@ stay reusable on any DataFrame of the same shape.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewkit.operators import businesses as B
 from reviewkit.operators.common import row_counts

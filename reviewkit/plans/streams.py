@@ -9,7 +9,6 @@ under the session's shared checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewkit.session import scratch_path
 from reviewkit.sources.tables import InputTables
