@@ -41,6 +41,11 @@ def top_in_degree(edges: DataFrame, k: int = 10) -> DataFrame:
     return top_k(in_degrees(edges), k, F.desc("degree"), F.asc("node"))
 
 
+def degrees_both_directions(edges: DataFrame) -> DataFrame:
+    """(direction, node, degree) for 'out' and 'in' in one pass over the edges."""
+    return _both_directions(edges)
+
+
 def _both_directions(edges: DataFrame) -> DataFrame:
     """(direction, node, degree) for both directions in one pass over the edges."""
     sides = F.explode(F.array(
@@ -74,7 +79,11 @@ def median_degrees(edges: DataFrame) -> DataFrame:
     about sqrt(2E) distinct degrees, so the windows below run over a small
     table rather than over all users.
     """
-    deg = _both_directions(edges)
+    return medians_from_degrees(_both_directions(edges))
+
+
+def medians_from_degrees(deg: DataFrame) -> DataFrame:
+    """``median_degrees`` from a (direction, node, degree) table."""
     hist = (deg.groupBy("direction", "degree")
             .agg(F.count("*").alias("cnt"), F.min("node").alias("min_node")))
     by_dir = Window.partitionBy("direction")

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from reviewkit.operators import businesses as B
 from reviewkit.operators import graph as G
 from reviewkit.operators import reviews as R
+from reviewkit.operators.common import top_k
+from reviewkit.session import cut_lineage
 
 
 def _rows(df: DataFrame, section: str, label: str, item, value) -> DataFrame:
@@ -58,12 +60,21 @@ def business_statistics_report(businesses: DataFrame) -> DataFrame:
 
 
 def friendship_degree_report(edges: DataFrame) -> DataFrame:
-    """Top out- and in-degree users, mean degrees and middle degrees."""
-    means = G.mean_degrees(edges)
-    medians = G.median_degrees(edges)
+    """Top out- and in-degree users, mean degrees and middle degrees.
+
+    The degree table (one row per user and direction) is computed in one
+    pass over the edges and written to the shared checkpoint folder; every
+    section of the report reads that much smaller table.
+    """
+    deg = cut_lineage(G.degrees_both_directions(edges))
+    out_deg = deg.where(F.col("direction") == "out").select("node", "degree")
+    in_deg = deg.where(F.col("direction") == "in").select("node", "degree")
+    means = deg.groupBy("direction").agg(F.avg("degree").alias("mean_degree"))
+    medians = G.medians_from_degrees(deg)
+    top = [F.desc("degree"), F.asc("node")]
     return _union([
-        _rows(G.top_out_degree(edges, 10), "4a", "top_out_degree", "node", "degree"),
-        _rows(G.top_in_degree(edges, 10), "4a", "top_in_degree", "node", "degree"),
+        _rows(top_k(out_deg, 10, *top), "4a", "top_out_degree", "node", "degree"),
+        _rows(top_k(in_deg, 10, *top), "4a", "top_in_degree", "node", "degree"),
         _rows(means.where(F.col("direction") == "out"), "4b", "mean_out_degree", None, "mean_degree"),
         _rows(means.where(F.col("direction") == "in"), "4b", "mean_in_degree", None, "mean_degree"),
         _rows(medians.where(F.col("direction") == "out"), "4b", "median_out_degree", "node", "half_rank_degree"),

@@ -200,3 +200,23 @@ def test_other_streams_match_batch(spark, odd_dir):
     J.run_out_degrees(spark, edges_src, out, ckpt).awaitTermination()
     got = sorted(J.read_out_degrees(spark, out).collect())
     assert got == sorted(G.out_degrees(spark.read.parquet(f"{odd_dir}/friendships.parquet")).collect())
+
+
+def test_reports_equal_their_queries(spark, odd_dir):
+    from reviewkit.plans import queries as Q
+    t = T.InputTables(spark, odd_dir)
+    got = {(r.section, r.label, r.item): r.value for r in reports.friendship_degree_report(t.friendships()).collect()}
+    for r in Q.top_out_degree(spark, odd_dir).collect():
+        assert got[("4a", "top_out_degree", r.node)] == r.degree
+    for r in Q.top_in_degree(spark, odd_dir).collect():
+        assert got[("4a", "top_in_degree", r.node)] == r.degree
+    for r in Q.mean_degrees(spark, odd_dir).collect():
+        assert abs(got[("4b", f"mean_{r.direction}_degree", None)] - r.mean_degree) < 1e-12
+    for r in Q.median_degrees(spark, odd_dir).collect():
+        assert got[("4b", f"median_{r.direction}_degree", r.node)] == r.half_rank_degree
+        assert got[("4b", f"true_median_{r.direction}_degree", None)] == r.median_degree
+    assert len(got) == 26
+    biz = reports.business_statistics_report(t.businesses()).collect()
+    cities = {r.city: r.avg_stars for r in Q.avg_stars_by_city(spark, odd_dir).collect()}
+    assert {r.item: r.value for r in biz if r.label == "avg_stars"} == cities
+    assert sum(1 for r in biz if r.section == "3c") == 2 * Q.postal_code_centroids(spark, odd_dir).count()
