@@ -220,3 +220,23 @@ def test_reports_equal_their_queries(spark, odd_dir):
     cities = {r.city: r.avg_stars for r in Q.avg_stars_by_city(spark, odd_dir).collect()}
     assert {r.item: r.value for r in biz if r.label == "avg_stars"} == cities
     assert sum(1 for r in biz if r.section == "3c") == 2 * Q.postal_code_centroids(spark, odd_dir).count()
+
+
+def test_stream_stopped_midway_resumes_without_loss(spark, odd_dir):
+    import time
+    from reviewkit.operators.sentiment import business_sentiment
+    src, df = _split_reviews(spark, odd_dir, n_parts=4)
+    pattern = os.path.join(src, "batch*")
+    t = T.InputTables(spark, odd_dir)
+    base = _scratch()
+    out, ckpt = os.path.join(base, "s"), os.path.join(base, "c")
+    q = J.run_business_sentiment(spark, pattern, t.stopwords(), t.lexicon(), out, ckpt, available_now=False)
+    deadline = time.time() + 120
+    while q.lastProgress is None and time.time() < deadline:
+        time.sleep(0.5)
+    q.stop()
+    J.run_business_sentiment(spark, pattern, t.stopwords(), t.lexicon(), out, ckpt).awaitTermination()
+    J.run_business_sentiment(spark, pattern, t.stopwords(), t.lexicon(), out, ckpt).awaitTermination()
+    got = {r.business_id: r.score for r in J.read_business_sentiment(spark, out).collect()}
+    want = {r.business_id: r.score for r in business_sentiment(t.reviews(), t.stopwords(), t.lexicon()).collect()}
+    assert got == want

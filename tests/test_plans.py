@@ -34,3 +34,8 @@ def test_no_python_anywhere_in_batch_queries(spark, odd_dir):
                  "friends_shared_businesses", "median_degrees", "sentiment_ranking_job"]:
         plan = _plan(getattr(Q, name)(spark, odd_dir))
         assert "EvalPython" not in plan, name
+
+
+def test_per_city_ranking_limits_before_the_shuffle(spark, odd_dir):
+    plan = _plan(Q.top_businesses_per_city(spark, odd_dir))
+    assert "WindowGroupLimit" in plan
