@@ -32,13 +32,24 @@ def business_profile(businesses: DataFrame, reviews: DataFrame, stopwords: DataF
     scored = scored_review_rows(rows, stopwords, lexicon,
                                 "business_id", "user_id", "review_date", "n_bytes")
     first = F.col("one") == 1
-    summary = scored.groupBy("business_id").agg(
-        F.sum("one").alias("n_reviews"),
-        F.count_distinct(F.when(first, F.col("user_id"))).alias("n_reviewers"),
-        F.avg(F.when(first, F.col("n_bytes"))).alias("avg_length"),
-        F.sum("score").alias("sentiment"),
-        F.min(F.when(first, F.col("review_date"))).alias("first_review"),
-        F.max(F.when(first, F.col("review_date"))).alias("last_review"),
+    # Two levels of aggregation: per (business, user) first, so a business
+    # with a large share of the rows is spread over its reviewers, then per
+    # business, where the reviewers are counted without a distinct aggregate.
+    per_user = scored.groupBy("business_id", "user_id").agg(
+        F.sum("one").alias("n"),
+        F.sum(F.when(first, F.col("n_bytes"))).alias("bytes"),
+        F.count(F.when(first, F.col("n_bytes"))).alias("texts"),
+        F.sum("score").alias("s"),
+        F.min(F.when(first, F.col("review_date"))).alias("lo"),
+        F.max(F.when(first, F.col("review_date"))).alias("hi"),
+    )
+    summary = per_user.groupBy("business_id").agg(
+        F.sum("n").alias("n_reviews"),
+        F.count("user_id").alias("n_reviewers"),
+        F.try_divide(F.sum("bytes").cast("double"), F.sum("texts").cast("double")).alias("avg_length"),
+        F.sum("s").alias("sentiment"),
+        F.min("lo").alias("first_review"),
+        F.max("hi").alias("last_review"),
     )
     b = unique_businesses(businesses).select("business_id", "name", "city", "stars")
     return (b.join(summary, "business_id", "left")
