@@ -23,14 +23,28 @@ from reviewkit.operators.common import global_rank, lookup_side, top_k
 from reviewkit.sources.tables import DECODED_REVIEWS_SQL, LOAD_LEXICON_SQL, LOAD_STOPWORDS_SQL
 
 
+# Stop words enter token filters as one array value; lists beyond this many
+# words are refused rather than copied into every task.
+MAX_STOPWORDS = 100_000
+
+
+def stopword_array(stopwords: DataFrame):
+    """The stop-word set as a scalar-subquery array column, with its size checked."""
+    words = F.collect_set("word")
+    checked = F.when(F.size(words) <= MAX_STOPWORDS, words).otherwise(
+        F.raise_error(F.lit(f"stop-word list longer than {MAX_STOPWORDS} words")))
+    return stopwords.agg(checked).scalar()
+
+
 def review_tokens(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     """(review_id, ingested_at, tokens) for every review row, repeats kept.
 
     Tokens are the normalised pieces longer than one character that are not
     stop words, in order, repeats kept.  The stop-word set is a bounded
-    lookup list; it enters the plan once as a scalar subquery.
+    lookup list (at most ``MAX_STOPWORDS`` words); it enters the plan once as
+    a scalar subquery.
     """
-    stops = stopwords.agg(F.collect_set("word")).scalar()
+    stops = stopword_array(stopwords)
     pieces = F.transform(token_pieces(F.coalesce(F.col("review_text"), F.lit(""))),
                          normalize_piece)
     kept = F.filter(pieces, lambda t: (F.char_length(t) > 1) & ~F.array_contains(F.col("_stops"), t))
@@ -46,7 +60,7 @@ def tokenize(reviews: DataFrame) -> DataFrame:
 
 def remove_stopwords(tokens: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Keep tokens longer than one character that are not stop words, in order."""
-    stops = stopwords.agg(F.collect_set("word")).scalar()
+    stops = stopword_array(stopwords)
     kept = F.filter(F.col("tokens"),
                     lambda t: (F.char_length(t) > 1) & ~F.array_contains(F.col("_stops"), t))
     cols = [c for c in tokens.columns if c != "tokens"]
