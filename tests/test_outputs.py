@@ -240,3 +240,18 @@ def test_stream_stopped_midway_resumes_without_loss(spark, odd_dir):
     got = {r.business_id: r.score for r in J.read_business_sentiment(spark, out).collect()}
     want = {r.business_id: r.score for r in business_sentiment(t.reviews(), t.stopwords(), t.lexicon()).collect()}
     assert got == want
+
+
+def test_ranking_and_report_jobs(spark, odd_dir):
+    from reviewkit.plans import queries as Q
+    base = _scratch()
+    top = jobs.sentiment_ranking(spark, odd_dir, os.path.join(base, "ranking"))
+    ranking = Q.sentiment_ranking_job(spark, odd_dir).orderBy("rank").collect()
+    assert [(r.business_id, r.score) for r in top.collect()] == [(r.business_id, r.score) for r in ranking[:10]]
+    lines = spark.read.text(os.path.join(base, "ranking")).collect()
+    assert [r.value for r in lines] == [f"('{r.business_id}', {r.score})" for r in ranking]
+    rows = jobs.append_reports(spark, odd_dir, os.path.join(base, "report"))
+    counts = {r.item: r.value for r in rows.collect() if r.section == "1"}
+    raw = pd.read_parquet(f"{odd_dir}/reviews.parquet")
+    assert counts["reviews"] == len(raw)
+    assert sinks.read_report(spark, os.path.join(base, "report")).count() == rows.count()
