@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from reviewkit.functions.decode import utf8_length
 from reviewkit.operators.businesses import business_categories, unique_businesses
 from reviewkit.operators.common import safe_pearson
-from reviewkit.operators.graph import in_degrees, out_degrees
 from reviewkit.operators.sentiment import _TOKENS_SQL, business_review_summary, scored_review_rows
 from reviewkit.sources.tables import LOAD_BUSINESSES_SQL
 
@@ -104,15 +103,24 @@ def stars_sentiment_correlation(businesses: DataFrame, reviews: DataFrame,
 
 
 def reviewer_social_activity(reviews: DataFrame, edges: DataFrame) -> DataFrame:
-    """(user_id, n_reviews, out_degree, in_degree) for every reviewer."""
+    """(user_id, n_reviews, out_degree, in_degree) for every reviewer.
+
+    Both degrees come from one pass over the edges: each edge adds one to
+    its source's out-degree and one to its destination's in-degree, summed
+    per user with partial aggregation before the shuffle.
+    """
     counts = (reviews.where(F.col("user_id").isNotNull())
               .groupBy("user_id").agg(F.count("*").alias("n_reviews")))
-    outs = out_degrees(edges).withColumnRenamed("node", "user_id").withColumnRenamed("degree", "out_degree")
-    ins = in_degrees(edges).withColumnRenamed("node", "user_id").withColumnRenamed("degree", "in_degree")
-    return (counts.join(outs, "user_id", "left").join(ins, "user_id", "left")
+    sides = F.explode(F.array(
+        F.struct(F.col("src").alias("user_id"), F.lit(1).alias("o"), F.lit(0).alias("i")),
+        F.struct(F.col("dst").alias("user_id"), F.lit(0).alias("o"), F.lit(1).alias("i")),
+    ))
+    degrees = (edges.select(sides.alias("s")).groupBy("s.user_id")
+               .agg(F.sum("s.o").alias("out_degree"), F.sum("s.i").alias("in_degree")))
+    return (counts.join(degrees, "user_id", "left")
             .select("user_id", "n_reviews",
-                    F.coalesce("out_degree", F.lit(0)).alias("out_degree"),
-                    F.coalesce("in_degree", F.lit(0)).alias("in_degree")))
+                    F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"),
+                    F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("in_degree")))
 
 
 def friends_shared_businesses(edges: DataFrame, reviews: DataFrame) -> DataFrame:
