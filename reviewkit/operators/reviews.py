@@ -17,6 +17,22 @@ from reviewkit.sources.tables import DECODED_REVIEWS_SQL as _R
 from reviewkit.sources.tables import decode_reviews, review_quarantine
 
 
+def _text_bytes(reviews: DataFrame):
+    """UTF-8 length of the decoded text, or a precomputed ``n_bytes`` column."""
+    return F.col("n_bytes") if "n_bytes" in reviews.columns else utf8_length("review_text")
+
+
+def compact_reviews(reviews: DataFrame) -> DataFrame:
+    """Typed reviews without their text, keeping its byte length as ``n_bytes``.
+
+    Several statistics read only ids, instants and lengths; a compact table
+    is a small fraction of the text's size and can be materialised once
+    for all of them.
+    """
+    return reviews.select("review_id", "user_id", "business_id", "review_date",
+                          utf8_length("review_text").alias("n_bytes"))
+
+
 def distinct_reviewers(reviews: DataFrame) -> DataFrame:
     """(n_users): number of distinct non-null user ids, compared exactly."""
     return reviews.agg(F.count_distinct("user_id").alias("n_users"))
@@ -62,7 +78,7 @@ def user_review_stats(reviews: DataFrame) -> DataFrame:
     return (reviews.where(F.col("user_id").isNotNull())
             .groupBy("user_id")
             .agg(F.count("*").alias("n_reviews"),
-                 F.avg(utf8_length("review_text")).alias("avg_length")))
+                 F.avg(_text_bytes(reviews)).alias("avg_length")))
 
 
 def activity_length_correlation(reviews: DataFrame) -> DataFrame:

@@ -31,14 +31,21 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def review_statistics_report(reviews: DataFrame) -> DataFrame:
     """Reviewers, mean length, top businesses, yearly counts, first and last
-    review (as Unix seconds) and the activity-length correlation."""
+    review (as Unix seconds) and the activity-length correlation.
+
+    The texts are decoded once into a compact table of ids, instants and
+    byte lengths, written to the shared checkpoint folder; every section
+    reads that table instead of the texts.
+    """
+    reviews = cut_lineage(R.compact_reviews(reviews))
+    mean_length = reviews.agg(F.avg("n_bytes").alias("avg_bytes"))
     first = R.first_review(reviews).select(
         "review_id", F.unix_micros("review_date").alias("us"))
     last = R.last_review(reviews).select(
         "review_id", F.unix_micros("review_date").alias("us"))
     return _union([
         _rows(R.distinct_reviewers(reviews), "2a", "distinct_users", None, "n_users"),
-        _rows(R.mean_review_length(reviews).where(F.col("avg_bytes").isNotNull()),
+        _rows(mean_length.where(F.col("avg_bytes").isNotNull()),
               "2b", "avg_review_length", None, "avg_bytes"),
         _rows(R.top_businesses_by_reviews(reviews, 10), "2c", "top_business", "business_id", "n_reviews"),
         _rows(R.reviews_per_year(reviews), "2d", "reviews_per_year", "year", "n_reviews"),

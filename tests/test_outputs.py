@@ -255,3 +255,20 @@ def test_ranking_and_report_jobs(spark, odd_dir):
     raw = pd.read_parquet(f"{odd_dir}/reviews.parquet")
     assert counts["reviews"] == len(raw)
     assert sinks.read_report(spark, os.path.join(base, "report")).count() == rows.count()
+
+
+def test_review_report_equals_its_queries(spark, odd_dir):
+    from reviewkit.plans import queries as Q
+    t = T.InputTables(spark, odd_dir)
+    got = {(r.section, r.label, r.item): r.value for r in reports.review_statistics_report(t.reviews()).collect()}
+    assert got[("2a", "distinct_users", None)] == Q.distinct_reviewers(spark, odd_dir).first().n_users
+    assert abs(got[("2b", "avg_review_length", None)] - Q.mean_review_length(spark, odd_dir).first().avg_bytes) < 1e-9
+    for r in Q.reviews_per_year(spark, odd_dir).collect():
+        assert got[("2d", "reviews_per_year", str(r.year))] == r.n_reviews
+    for r in Q.top_businesses_by_reviews(spark, odd_dir).collect():
+        assert got[("2c", "top_business", r.business_id)] == r.n_reviews
+    first = Q.first_review(spark, odd_dir).first()
+    assert ("2e", "first_review", first.review_id) in got
+    want_r = Q.activity_length_correlation(spark, odd_dir).first().pearson_r
+    have_r = got[("2f", "pearson_r", None)]
+    assert (want_r is None and have_r is None) or abs(want_r - have_r) < 1e-9
