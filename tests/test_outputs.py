@@ -272,3 +272,16 @@ def test_review_report_equals_its_queries(spark, odd_dir):
     want_r = Q.activity_length_correlation(spark, odd_dir).first().pearson_r
     have_r = got[("2f", "pearson_r", None)]
     assert (want_r is None and have_r is None) or abs(want_r - have_r) < 1e-9
+
+
+def test_compacted_stream_results_keep_the_current_table(spark, odd_dir):
+    from reviewkit.streaming.results import compact_keyed
+    src, _ = _split_reviews(spark, odd_dir)
+    base = _scratch()
+    out, ckpt = os.path.join(base, "y"), os.path.join(base, "c")
+    J.run_reviews_per_year(spark, os.path.join(src, "batch*"), out, ckpt).awaitTermination()
+    compact = os.path.join(base, "compact")
+    compact_keyed(spark, out, ["year"], ["n_reviews"], compact)
+    assert (sorted(J.read_reviews_per_year(spark, compact).collect())
+            == sorted(J.read_reviews_per_year(spark, out).collect()))
+    assert spark.read.parquet(os.path.join(compact, "log")).count() == J.read_reviews_per_year(spark, out).count()
