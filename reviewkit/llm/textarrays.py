@@ -24,6 +24,7 @@ _LETTER[48:58] = _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
 
 # Classes of bytes: runs of equal non-zero class are tokens.
 WORDS = np.where(_SPACE, 0, 1).astype(np.uint8)
+LETTERS = _LETTER.astype(np.uint8)
 WORDS_AND_MARKS = np.where(_SPACE, 0, np.where(_LETTER, 1, 2)).astype(np.uint8)
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -139,3 +140,35 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     if len(full):
         out[full] = np.add.reduceat(values, bounds[full], axis=0, dtype=np.float64)
     return out
+
+
+class Lookup:
+    """Positions of known 64-bit hashes by their leading bits, checked against the whole hash."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        """``keys``: distinct hashes, those that matter most first; under 1% of the last may be left out."""
+        self.keys = np.append(keys, np.uint64(0))
+        bits = max(8, int(8 * len(keys)).bit_length())
+        self.shifts = np.uint64(64 - bits), np.uint64(max(0, 64 - 2 * bits))
+        self.mask = np.uint64((1 << bits) - 1)
+        self.tables = []
+        left = np.arange(len(keys))
+        for shift in self.shifts:
+            table = np.full(1 << bits, len(keys), np.int32)
+            slots = self._slots(keys[left], shift)
+            table[slots[::-1]] = left[::-1]
+            self.tables.append(table)
+            left = left[table[slots] != left]
+
+    def _slots(self, hashes: np.ndarray, shift: np.uint64) -> np.ndarray:
+        return ((hashes >> shift) & self.mask).astype(np.int64)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Position of each hash among the keys, or their number where it is unknown."""
+        none = len(self.keys) - 1
+        at = self.tables[0][self._slots(hashes, self.shifts[0])]
+        at = np.where(self.keys[at] == hashes, at, none)
+        miss = np.flatnonzero(at == none)
+        second = self.tables[1][self._slots(hashes[miss], self.shifts[1])]
+        at[miss] = np.where(self.keys[second] == hashes[miss], second, none)
+        return at
