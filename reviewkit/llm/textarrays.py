@@ -113,12 +113,17 @@ def tokens(piece: Piece, classes: np.ndarray = WORDS) -> Tokens:
     edges = np.flatnonzero(change)
     real = kind[edges[:-1]] != 0
     starts, ends = edges[:-1][real], edges[1:][real]
-    up, down = _power_tables(n)
+    return Tokens(starts, ends, range_hashes(piece.data, starts, ends), np.searchsorted(starts, piece.bounds))
+
+
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of the bytes in each range, wherever the range lies."""
+    n = len(data)
+    up, down = _power_tables(n + 1)
     total = np.empty(n + 1, np.uint64)
     total[0] = 0
-    np.cumsum(_BYTE_VALUES[piece.data] * up[:n], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * down[starts])
-    return Tokens(starts, ends, hashes, np.searchsorted(starts, piece.bounds))
+    np.cumsum(_BYTE_VALUES[data] * up[:n], out=total[1:])
+    return mix((total[ends] - total[starts]) * down[starts])
 
 
 def gram_hashes(data: np.ndarray, n: int) -> np.ndarray:
