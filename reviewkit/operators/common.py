@@ -1,4 +1,4 @@
-"""Small helpers shared by the operators: ordered top-k and checked broadcasts."""
+"""Small helpers shared by the operators: ordered top-k, global ranks, correlations and counts."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from reviewkit.session import written
+
+
 def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     """The first ``k`` rows under ``order`` (a TakeOrderedAndProject plan).
 
@@ -15,18 +18,6 @@ def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def lookup_side(df: DataFrame) -> DataFrame:
-    """A lookup table (lexicon, stop words) on the build side of a join.
-
-    The table is left unmarked on purpose: Spark broadcasts it only when the
-    planner's size estimate, and again adaptive execution's measured size,
-    is under ``spark.sql.autoBroadcastJoinThreshold``; beyond that bound the
-    join falls back to a shuffle join.  Both word lists are small, fixed
-    lists, so in practice they are broadcast and the large side never moves.
-    """
-    return df
-
-
 def safe_pearson(x: str | Column, y: str | Column) -> Column:
     """Pearson's r with population moments; null for n < 2 or zero spread.
 
@@ -46,26 +37,21 @@ def safe_pearson(x: str | Column, y: str | Column) -> Column:
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """``df`` plus a 1-based consecutive ``name`` column under a total ``order``.
 
-    The rows are range-partitioned and sorted by Spark.  Inside each sorted
-    partition the position comes from ``monotonically_increasing_id`` (its
-    low bits count rows within the partition), and each partition's offset
-    is the number of rows in the partitions before it, computed from a
-    table of one row per partition.  No task ever holds more than its own
-    range of the sort, unlike an un-partitioned ranking window.
+    The rows are range-partitioned and sorted by Spark, and written once with
+    their partition and their place in it.  Each partition's offset is the
+    number of rows in the partitions before it, from a table of one row per
+    partition.  Sizes and rows come from the same files, so they agree, and no
+    task ever holds more than its own range of the sort, unlike an
+    un-partitioned ranking window.
     """
-    local_bits = 33
-    sorted_df = df.orderBy(*order)
-    indexed = sorted_df.select(
-        "*",
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mid"),
-    ).withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), local_bits))
-    sizes = indexed.groupBy("_pid").agg((F.max("_local") + 1).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    ranked = indexed.join(F.broadcast(offsets), "_pid")
-    cols = [c for c in df.columns]
-    return ranked.select(*cols, (F.col("_offset") + F.col("_local") + 1).cast("int").alias(name))
+    place_bits = 33  # monotonically_increasing_id counts the rows of a partition in its low bits
+    placed = written(df.orderBy(*order).select(
+        F.struct("*").alias("row"), F.spark_partition_id().alias("part"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << place_bits) - 1)).alias("place")), "ranked")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy("part").agg(F.count("*").alias("rows"))
+               .select("part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset")))
+    return placed.join(offsets, "part").select("row.*", (F.col("offset") + F.col("place") + 1).alias(name))
 
 
 def row_counts(**tables: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewkit.functions.text import normalize_piece, token_pieces, tokenize_text
-from reviewkit.operators.common import global_rank, lookup_side, top_k
+from reviewkit.operators.common import global_rank, top_k
 from reviewkit.sources.tables import DECODED_REVIEWS_SQL, LOAD_LEXICON_SQL, LOAD_STOPWORDS_SQL
 
 
@@ -77,7 +77,7 @@ def exploded_tokens(reviews: DataFrame, stopwords: DataFrame, *carry: str) -> Da
     exploded = (reviews.select(*carry, F.posexplode(pieces).alias("raw_pos", "piece"))
                 .select(*carry, "raw_pos", normalize_piece(F.col("piece")).alias("word"))
                 .where(F.char_length("word") > 1))
-    stops = lookup_side(stopwords.select("word"))
+    stops = stopwords.select("word")
     return exploded.join(stops, "word", "left_anti")
 
 
@@ -94,7 +94,7 @@ def token_polarity(reviews: DataFrame, stopwords: DataFrame, lexicon: DataFrame)
     words score 0.  The token lists are exploded in place, so this needs no
     shuffle beyond broadcasting the lexicon.
     """
-    lex = lookup_side(scoring_lexicon(lexicon, stopwords))
+    lex = scoring_lexicon(lexicon, stopwords)
     toks = review_tokens(reviews, stopwords).select(
         "review_id", "ingested_at", F.posexplode("tokens").alias("pos", "word"))
     return (toks.join(lex, "word", "left")
@@ -142,7 +142,8 @@ def sentiment_ranking(scores: DataFrame) -> DataFrame:
     Ranks are distinct and consecutive, numbered over a range-partitioned
     sort (see ``global_rank``), so no single task holds the whole ranking.
     """
-    return global_rank(scores, [F.desc("score"), F.asc("business_id")], "rank")
+    ranked = global_rank(scores, [F.desc("score"), F.asc("business_id")], "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def top_sentiment_businesses(scores: DataFrame, k: int = 10) -> DataFrame:
@@ -169,7 +170,7 @@ def top_words(reviews: DataFrame, stopwords: DataFrame, k: int = 100) -> DataFra
 
 def lexicon_hits(reviews: DataFrame, stopwords: DataFrame, lexicon: DataFrame) -> DataFrame:
     """(word, score, n) for lexicon words that occur among kept tokens."""
-    lex = lookup_side(scoring_lexicon(lexicon, stopwords))
+    lex = scoring_lexicon(lexicon, stopwords)
     pieces = token_pieces(F.coalesce(F.col("review_text"), F.lit("")))
     toks = (reviews.select(F.explode(pieces).alias("piece"))
             .select(normalize_piece(F.col("piece")).alias("word")))
@@ -203,7 +204,7 @@ def scored_review_rows(reviews: DataFrame, stopwords: DataFrame, lexicon: DataFr
     separate pass, as the scoring lexicon holds none.  Summing ``score`` per
     key gives polarity and summing ``one`` gives the number of review rows.
     """
-    lex = lookup_side(scoring_lexicon(lexicon, stopwords))
+    lex = scoring_lexicon(lexicon, stopwords)
     pieces = token_pieces(F.coalesce(F.col("review_text"), F.lit("")))
     toks = (reviews.select(*carry, F.posexplode(pieces).alias("pos", "piece"))
             .select(*carry, "pos", normalize_piece(F.col("piece")).alias("word")))
