@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reviewkit.llm import textarrays
-from reviewkit.llm.tables import components, written
+from reviewkit.llm.links import components
 from reviewkit.llm.textarrays import mix
+from reviewkit.session import written
 
 TILE_SHINGLES = 1 << 20   # about 8 MB of hashes
 BITMAP_WORDS = 32         # 2,048 bits for each set

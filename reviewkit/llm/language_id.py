@@ -25,6 +25,7 @@ GRAMS = (3, 4)
 BUCKET_BITS = 15
 DIMS = 8
 EPOCHS = 6
+SAMPLE_ROWS = 4_000
 REJECTED_SHARE = 0.001   # of rightly identified texts that calibration may reject
 UNKNOWN = "und"
 
@@ -130,17 +131,15 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterato
                 [*batch.schema.names[:-2], "lang_pred", "score", "accepted"])
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
-                       text_col: str = "text") -> DataFrame:
-    """(id, lang_pred, score, accepted) for every row of ``docs``.
+def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str], text_col: str = "text") -> DataFrame:
+    """The columns ``keep`` of every row of ``docs``, and lang_pred, score and accepted.
 
     ``score`` is the calibrated probability of ``lang_pred``.  A text that is
     null or has no letter is ``und`` with score 0 and is rejected, as is one
     whose score is below the model's limit.  Rows with null or repeated ids are
-    scored like any other; other columns are ignored.
+    scored like any other.
     """
     text = F.col(text_col).cast("string")
-    rows = docs.select(F.col(id_col), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("has_letter"), text.alias("text"))
-    kind = docs.select(id_col).schema[0].dataType.simpleString()
-    return rows.mapInArrow(partial(_predict, model=model),
-                           f"`{id_col}` {kind}, lang_pred string, score double, accepted boolean")
+    rows = docs.select(*keep, F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("has_letter"), text.alias("text"))
+    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema[:-2])
+    return rows.mapInArrow(partial(_predict, model=model), f"{schema}lang_pred string, score double, accepted boolean")

@@ -1,22 +1,11 @@
-"""Written tables and graph components shared by the corpus operators."""
+"""Connected components of links between documents."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewkit.session import scratch_path
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to a new folder under ``spark.checkpoint.dir`` and read back.
-
-    Later stages then start from these files: they don't repeat the work, can
-    be planned from real sizes, and survive the loss of executors.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from reviewkit.session import written
 
 
 def components(edges: DataFrame) -> DataFrame:
