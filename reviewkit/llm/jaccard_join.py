@@ -7,13 +7,14 @@ at similarity ``t`` or more to a set no smaller differs from it in at most
 hash range, at least one part of both sets is equal, so its digest, with the
 size band, is a key that both have.  No link can be missed.
 
-Classes that meet, directly or through others, share a *tile*.  There every
-set has a hashed bitmap.  Bits that one set has alone bound the overlap from
-above; only pairs that pass are intersected exactly on their sorted arrays.
-A tile is searched outwards from one set at a time, and sets already known to
-be connected aren't compared again.  Tiles hold a bounded number of shingles:
-small ones are packed together, and a large one is cut into blocks, each pair
-of which is a tile of its own.
+Every set has a hashed bitmap.  Bits that one set has alone bound the overlap
+from above.  Where sets meet at a key, those that the bound can't tell apart
+are joined to candidate groups.  The sets of a group share a *tile*, where the
+bound is checked again and pairs that pass are intersected exactly on their
+sorted arrays.  Both searches go outwards from one set at a time, and sets
+already known to be connected aren't compared again.  The work of a task is
+bounded: small groups are packed together, and a large one is cut into blocks,
+each pair of which is a tile of its own.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from math import floor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -34,6 +35,7 @@ from reviewkit.llm.textarrays import mix
 from reviewkit.session import written
 
 TILE_SHINGLES = 1 << 20   # about 8 MB of hashes
+TILE_KEYS = 1 << 15       # sets that meet at the keys of a tile
 BITMAP_WORDS = 32         # 2,048 bits for each set
 BAND_GROWTH = 1.5
 SPARE_PARTS = 1           # a set with no more empty parts than this leaves them out
@@ -124,17 +126,85 @@ def banded_keys(one: np.ndarray, threshold: float) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def _describe(batches: Iterator[pa.RecordBatch], words: int, threshold: float) -> Iterator[pa.RecordBatch]:
+def small_bitmap(one: np.ndarray) -> bytes:
+    """Bitmap of a set with one to two bits for each shingle; its halves, joined, are the next smaller one."""
+    bits = max(64, 1 << int(len(one)).bit_length())
+    marks = np.zeros(bits, bool)
+    marks[(one & _U(bits - 1)).astype(np.int64)] = True
+    return np.packbits(marks).tobytes()
+
+
+def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """(id, n_shingles, set_id, place, bitmap) of rows (id, text); ``place`` is a short form of ``set_id``."""
     for batch in batches:
         for first, sets, bounds in shingle_sets(batch.column(1), words):
             rows = len(bounds) - 1
-            keys = [banded_keys(sets[bounds[i]:bounds[i + 1]], threshold) for i in range(rows)]
+            ids = set_ids(sets, bounds)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0).slice(first, rows), pa.array(np.diff(bounds)), set_ids(sets, bounds),
-                pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], np.cumsum([len(k) for k in keys])]), pa.int32()),
-                    pa.array(np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64))),
-            ], ["id", "n_shingles", "set_id", "keys"])
+                batch.column(0).slice(first, rows), pa.array(np.diff(bounds)), ids, _places(ids),
+                pa.array([small_bitmap(sets[bounds[i]:bounds[i + 1]]) for i in range(rows)], pa.binary()),
+            ], ["id", "n_shingles", "set_id", "place", "bitmap"])
+
+
+def _places(ids: pa.Array) -> pa.Array:
+    return pa.array([None if x is None else int.from_bytes(x[:8], "little", signed=True) for x in ids.to_pylist()], pa.int64())
+
+
+def _keys_of(batches: Iterator[pa.RecordBatch], words: int, threshold: float) -> Iterator[pa.RecordBatch]:
+    """(key, place) for every key of every text."""
+    for batch in batches:
+        for _, sets, bounds in shingle_sets(batch.column(0), words):
+            keys = [banded_keys(sets[a:b], threshold) if b > a else sets[:0] for a, b in zip(bounds[:-1], bounds[1:])]
+            places = _places(set_ids(sets, bounds)).fill_null(0).to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(places, [len(k) for k in keys]))],
+                ["key", "place"])
+
+
+def most_shared(n: int, bitmap: np.ndarray, sizes: np.ndarray, bitmaps: np.ndarray) -> np.ndarray:
+    """Upper bound of the shingles that a set shares with others: none of the bits of one alone is shared."""
+    return np.minimum(n - np.bitwise_count(bitmap & ~bitmaps).sum(axis=1, dtype=np.int64),
+                      sizes - np.bitwise_count(bitmaps & ~bitmap).sum(axis=1, dtype=np.int64))
+
+
+def _folded(bitmaps: list[bytes]) -> np.ndarray:
+    """Bitmaps as rows of one width, that of the smallest."""
+    width = min(map(len, bitmaps)) // 8
+    return np.stack([np.bitwise_or.reduce(np.frombuffer(b, _U).reshape(-1, width), axis=0) for b in bitmaps])
+
+
+def _near_places(table: pa.Table, threshold: float) -> pa.Table:
+    """Links (a, b) that connect all sets which meet at a key of the tile and may be similar."""
+    keys = table.column("key").to_numpy()
+    places, row, member = np.unique(table.column("place").to_numpy(), return_index=True, return_inverse=True)
+    sizes = table.column("n_shingles").to_numpy()[row]
+    bitmaps = table.column("bitmap").combine_chunks().take(pa.array(row)).to_pylist()
+    label = np.arange(len(places))   # of the links found so far
+    links = []
+    order = np.argsort(keys, kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(keys[order])) + 1):
+        group = member[rows]
+        if (label[group] == label[group[0]]).all():
+            continue
+        group = np.unique(group)
+        maps, size = _folded([bitmaps[i] for i in group]), sizes[group]
+        rest = np.arange(len(group))
+        while len(rest):
+            same = label[group[rest]] == label[group[rest[0]]]
+            waiting, rest = rest[same].tolist(), rest[~same]
+            while waiting and len(rest):
+                one = waiting.pop()
+                shared = most_shared(size[one], maps[one], size[rest], maps[rest])
+                near = rest[shared >= threshold * (size[one] + size[rest] - shared) - 1e-9]
+                if len(near):
+                    found, first = np.unique(label[group[near]], return_index=True)
+                    links += [(places[group[one]], places[group[i]]) for i in near[first]]
+                    moved = np.isin(label[group[rest]], found)
+                    label[np.isin(label, found)] = label[group[one]]
+                    waiting += rest[moved].tolist()
+                    rest = rest[~moved]
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def _sets_of(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -174,10 +244,7 @@ def linked_sets(sets: np.ndarray, bounds: np.ndarray, threshold: float) -> np.nd
             near = rest[(sizes[rest] >= threshold * n - 1e-9) & (sizes[rest] * threshold <= n + 1e-9)]
             if not len(near):
                 continue
-            # |a & b| <= |a| - bits of a alone, and the same for b.
-            mine, theirs = bitmaps[one], bitmaps[near]
-            most = np.minimum(n - np.bitwise_count(mine & ~theirs).sum(axis=1, dtype=np.int64),
-                              sizes[near] - np.bitwise_count(theirs & ~mine).sum(axis=1, dtype=np.int64))
+            most = most_shared(n, bitmaps[one], sizes[near], bitmaps[near])
             near = near[most >= threshold * (n + sizes[near] - most) - 1e-9]
             own = sets[bounds[one]:bounds[one + 1]]
             linked = []
@@ -219,6 +286,32 @@ def _tile_links(table: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
 
 
+def _tiles(group: str, blocks: str, member: str, packs: int) -> Column:
+    """Names of the tiles of a member: one that small groups share, or one for each other block of a large group."""
+    block = F.pmod(F.xxhash64(member, F.lit("block")), F.col(blocks)).cast("int")
+    return F.when(F.col(blocks) <= 1, F.array(F.pmod(F.xxhash64(group), F.lit(packs)).cast("string"))).otherwise(F.transform(
+        F.filter(F.sequence(F.lit(0), F.col(blocks) - 1), lambda other: other != block),
+        lambda other: F.concat_ws(" ", group, F.least(other, block), F.greatest(other, block))))
+
+
+def candidate_groups(source: DataFrame, classes: DataFrame, words: int, threshold: float) -> DataFrame:
+    """(place, group) of the sets in ``classes`` that may be similar to another; all that may be share a group."""
+    at_key = Window.partitionBy("key")
+    met = (source.select("text").mapInArrow(partial(_keys_of, words=words, threshold=threshold), "key long, place long")
+           .select("key", "place", F.min("place").over(at_key).alias("low"), F.max("place").over(at_key).alias("high"))
+           .where("low < high").select("key", "place").distinct())
+    met = written(met, "met-at-keys")
+    counts = met.groupBy("key").agg(F.ceil(F.count("*") / TILE_KEYS).cast("int").alias("blocks")).where("blocks > 1")
+    packs = max(1, met.count() // TILE_KEYS)
+    placed = (met.join(written(counts, "large-keys"), "key", "left").fillna(1, ["blocks"])
+              .select("key", "place", F.explode(_tiles("key", "blocks", "place", packs)).alias("tile")))
+    links = (placed.join(classes.select("place", "n_shingles", "bitmap"), "place")
+             .groupBy("tile").applyInArrow(lambda table: _near_places(table, threshold), "a long, b long"))
+    groups = components(links)
+    return groups.select(F.col("node").alias("place"), F.col("component").alias("group")).unionByName(
+        groups.select(F.col("component").alias("place"), F.col("component").alias("group")).distinct())
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     words: int = 5, threshold: float = 0.8) -> DataFrame:
     """(id, n_shingles, component_id) for every row of ``docs``.
@@ -233,33 +326,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     described = written(source.mapInArrow(
-        partial(_describe, words=words, threshold=threshold),
-        "id long, n_shingles long, set_id binary, keys array<long>"), "shingle-sets")
+        partial(_describe, words=words), "id long, n_shingles long, set_id binary, place long, bitmap binary"), "shingle-sets")
 
     # One document stands for all that have the same set.
-    classes = written(described.where("set_id is not null and id is not null").groupBy("set_id").agg(
-        F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles")), "set-classes")
-    keyed = (described.where("size(keys) > 0").select("id", "set_id", "keys")
-             .join(classes.select("id", "set_id"), ["id", "set_id"], "left_semi")
-             .select("id", F.explode("keys").alias("key")))
-    met = (keyed.withColumn("first", F.min("id").over(Window.partitionBy("key").orderBy("id")))
-           .where("first < id").select(F.col("id").alias("a"), F.col("first").alias("b")))
-    groups = components(met)
-    groups = groups.select(F.col("node").alias("id"), F.col("component").alias("group"))
-    groups = groups.unionByName(groups.select(F.col("group").alias("id"), "group").distinct())
-    members = written(classes.join(groups, "id"), "candidate-groups")
-
-    sizes = members.groupBy("group").agg(F.sum("n_shingles").alias("total"))
-    blocks = sizes.select("group", F.ceil(F.col("total") / TILE_SHINGLES).cast("int").alias("blocks"))
-    total = members.agg(F.sum("n_shingles")).first()[0] or 0
-    packs = max(1, total // TILE_SHINGLES)
-    placed = members.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
-    # Every pair of blocks of a large group is a tile; small groups share one.
-    tiles = F.when(F.col("blocks") == 1, F.array(F.concat_ws(" ", F.lit("pack"), F.pmod(F.xxhash64("group"), F.lit(packs))))) \
-        .otherwise(F.transform(
-            F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != F.col("block")),
-            lambda other: F.concat_ws(" ", "group", F.least(other, F.col("block")), F.greatest(other, F.col("block")))))
-    placed = placed.select("id", "group", "set_id", tiles.alias("tiles"))
+    classes = written(described.where("set_id is not null and id is not null")
+                      .groupBy("set_id", "place", "n_shingles", "bitmap").agg(F.min("id").alias("id")), "set-classes")
+    members = written(classes.drop("bitmap").join(candidate_groups(source, classes, words, threshold), "place"),
+                      "candidate-groups")
+
+    blocks = members.groupBy("group").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).cast("int").alias("blocks"))
+    packs = max(1, (members.agg(F.sum("n_shingles")).first()[0] or 0) // TILE_SHINGLES)
+    placed = members.join(written(blocks, "group-blocks"), "group").select(
+        "id", "group", "set_id", _tiles("group", "blocks", "set_id", packs).alias("tiles"))
     links = (source.join(placed, "id").select("tiles", "group", "set_id", "text")
              .mapInArrow(partial(_sets_of, words=words),
                          "tiles array<string>, group long, set_id binary, shingles array<long>")
