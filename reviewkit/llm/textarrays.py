@@ -2,7 +2,7 @@
 
 Texts arrive as Arrow string arrays.  Their UTF-8 bytes lie in one buffer, so
 word bounds and hashes of all texts come from a few array operations instead
-of a Python loop over words.  Texts are handled in pieces of a few MB, always
+of a Python loop over words.  Texts are handled in pieces of half a MB, always
 whole; only a single text longer than that makes a larger piece.
 """
 
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 19
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LOWER = np.arange(256, dtype=np.uint8)

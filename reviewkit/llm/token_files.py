@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reviewkit.llm import textarrays
+from reviewkit.llm.textarrays import range_hashes
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 300_000
 TOKEN_SCHEMA = "doc_id long, n_tokens long, ids array<int>"
 
 
@@ -40,12 +41,33 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        vocabulary = self.tokenizer.get_vocab()
+        self.bytes_of = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():  # a byte-level token has one character for each byte
+            self.bytes_of[number] = len(token)
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[int, int] = {}
         self.flat, self.ends = array("i"), array("q", [0])
 
+    def _learn(self, keys: list[int], raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, as_one: bool) -> None:
+        """Encode new chunks, as one text or each for itself."""
+        if not keys:
+            return
+        sizes = ends - starts
+        stops = np.cumsum(sizes)
+        data = raw[np.arange(stops[-1]) + np.repeat(starts - (stops - sizes), sizes)].tobytes()
+        texts = [data] if as_one else [data[b - n:b] for b, n in zip(stops.tolist(), sizes.tolist())]
+        found = self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.int32) for e in found])
+        after = np.cumsum([len(e.ids) for e in found])
+        if as_one:
+            after = np.searchsorted(np.cumsum(self.bytes_of[ids]), stops) + 1
+        self.known.update(zip(keys, range(len(self.ends) - 1, len(self.ends) - 1 + len(keys))))
+        self.ends.frombytes((after + len(self.flat)).astype(np.int64).tobytes())
+        self.flat.frombytes(ids.tobytes())
+
     def encode(self, piece: textarrays.Piece) -> tuple[np.ndarray, np.ndarray]:
         """(token ids of all texts of a piece, first token of each text)."""
         raw, bounds = piece.raw, piece.bounds
@@ -60,17 +82,18 @@ class ChunkEncoder:
         cut[bounds[:-1][bounds[:-1] < len(raw)]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(raw))
-        distinct, first, which = np.unique(textarrays.range_hashes(raw, starts, ends), return_index=True, return_inverse=True)
+        distinct, first, which = np.unique(range_hashes(raw, starts, ends), return_index=True, return_inverse=True)
         if len(self.known) > CACHED_CHUNKS:
             self.forget()
         keys = distinct.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        data = raw.tobytes()
-        chunks = [data[starts[j]:ends[j]].decode("utf-8", "replace") for j in first[new]]
-        for i, encoded in zip(new, self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)):
-            self.known[keys[i]] = len(self.ends) - 1
-            self.flat.extend(encoded.ids)
-            self.ends.append(len(self.flat))
+        new = np.array([i for i, key in enumerate(keys) if key not in self.known], np.int64)
+        if len(new):
+            chosen = first[new]
+            last = ends[chosen] - 1
+            # Chunks that begin with white space and end without can follow each other in one text.
+            joined = space[starts[chosen]] & ~space[last] & (raw[last] < 128)
+            self._learn([keys[i] for i in new[joined]], raw, starts[chosen[joined]], ends[chosen[joined]], True)
+            self._learn([keys[i] for i in new[~joined]], raw, starts[chosen[~joined]], ends[chosen[~joined]], False)
         at = np.array([self.known[key] for key in keys])[which]
         stops = np.array(self.ends)
         sizes = stops[at + 1] - stops[at]
