@@ -9,6 +9,7 @@ dictionary-encoded, at about two bytes a token.
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -38,6 +39,8 @@ class ChunkEncoder:
     """
 
     def __init__(self, tokenizer_json: str) -> None:
+        # Spark runs a task on every core already; the library's own threads would only wait.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
