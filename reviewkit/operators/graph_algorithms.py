@@ -13,13 +13,16 @@ by adaptive execution's skew-join splitting in the joins.
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reviewkit.operators.common import top_k
 from reviewkit.operators.graph import out_degrees, undirected_edges
-from reviewkit.session import cut_lineage
+from reviewkit.session import cut_lineage, written
 
 
 def all_nodes(edges: DataFrame) -> DataFrame:
@@ -84,13 +87,21 @@ def _small_star(e: DataFrame) -> DataFrame:
     return moved.union(centre)
 
 
+def _rounds(limit: int | None) -> Iterator[int]:
+    """1, 2, 3, ... for loops that end when nothing changes; an error beyond a caller's limit."""
+    for number in itertools.count(1):
+        if limit is not None and number > limit:
+            raise RuntimeError(f"not finished after {limit} rounds; the limit is max_rounds")
+        yield number
+
+
 def _symmetrise(pairs: DataFrame) -> DataFrame:
     return (pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
             .union(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst")))
             .where(F.col("src") != F.col("dst")).distinct())
 
 
-def friend_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def friend_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(node, component): connected components ignoring direction.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
@@ -98,7 +109,7 @@ def friend_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     O(log^2 n) rounds; ``component`` is that smallest id.
     """
     e = cut_lineage(symmetric_edges(edges))
-    for _ in range(max_rounds):
+    for _ in _rounds(max_rounds):
         nxt = cut_lineage(_symmetrise(_small_star(_symmetrise(_large_star(e)))))
         changed = nxt.join(e, ["src", "dst"], "left_anti").limit(1).count()
         same_size = nxt.count() == e.count()
@@ -113,7 +124,7 @@ def friend_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
 # Hops from the best-connected user --------------------------------------------
 
-def friend_hops(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def friend_hops(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(node, hops): directed breadth-first distance from the top out-degree user.
 
     One join per level from the current frontier; the visited set is
@@ -124,7 +135,7 @@ def friend_hops(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     e = cut_lineage(e)
     visited = cut_lineage(source.select("node", F.lit(0).alias("hops")))
     frontier = source
-    for level in range(1, max_rounds + 1):
+    for level in _rounds(max_rounds):
         nxt = (frontier.join(e, frontier["node"] == e["src"]).select(F.col("dst").alias("node"))
                .distinct().join(visited, "node", "left_anti"))
         nxt = cut_lineage(nxt)
@@ -138,20 +149,21 @@ def friend_hops(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
 # PageRank ------------------------------------------------------------------------
 
 def friend_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-                    max_rounds: int = 200) -> DataFrame:
+                    max_rounds: int | None = None) -> DataFrame:
     """(node, rank): PageRank with dangling users spreading their rank evenly.
 
     Power iteration on distinct non-loop edges; stops when the largest
     relative change of a rank drops below ``tol``.  Ranks sum to 1.
     """
     nodes = cut_lineage(all_nodes(edges))
-    e = simple_directed_edges(edges)
-    outdeg = e.groupBy("src").agg(F.count("*").alias("outdeg"))
+    e = cut_lineage(simple_directed_edges(edges))
+    # Written once: every round reads it, and its joins can be split where a user has many edges.
+    outdeg = written(e.groupBy("src").agg(F.count("*").alias("outdeg")), "out-degrees")
     e = cut_lineage(e.join(outdeg, "src"))
-    n = nodes.count()
+    n = max(1, nodes.count())
     rank = cut_lineage(nodes.select("node", F.lit(1.0 / n).alias("rank")))
     cached = None
-    for round_no in range(1, max_rounds + 1):
+    for round_no in _rounds(max_rounds):
         flows = (e.join(rank.withColumnRenamed("node", "src"), "src")
                  .select(F.col("dst").alias("node"), (F.col("rank") / F.col("outdeg")).alias("c"))
                  .groupBy("node").agg(F.sum("c").alias("inflow")))
@@ -180,7 +192,7 @@ def friend_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
 
 # Core numbers ---------------------------------------------------------------
 
-def kcore_numbers(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def kcore_numbers(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(node, core): core numbers of the simple undirected graph.
 
     Starts from degrees and repeatedly replaces each node's value by the
@@ -193,7 +205,7 @@ def kcore_numbers(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     deg = sym.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("core"))
     core = cut_lineage(all_nodes(edges).join(deg, "node", "left")
                        .select("node", F.coalesce("core", F.lit(0)).alias("core")))
-    for _ in range(max_rounds):
+    for _ in _rounds(max_rounds):
         own = core.select(F.col("node").alias("src"), F.col("core").alias("own"))
         nb = core.select(F.col("node").alias("dst"), F.col("core").alias("nbv"))
         vals = (sym.join(own, "src").join(nb, "dst")
@@ -258,9 +270,9 @@ def label_propagation_communities(edges: DataFrame, rounds: int = 5) -> DataFram
 
 # Strongly connected components -------------------------------------------------
 
-def _propagate_min(colour: DataFrame, e: DataFrame, max_rounds: int) -> DataFrame:
+def _propagate_min(colour: DataFrame, e: DataFrame, max_rounds: int | None) -> DataFrame:
     """Forward-propagate the minimum colour along edges until stable."""
-    for _ in range(max_rounds):
+    for _ in _rounds(max_rounds):
         incoming = (e.join(colour.select(F.col("node").alias("src"), F.col("c").alias("cs")), "src")
                     .groupBy(F.col("dst").alias("node")).agg(F.min("cs").alias("cin")))
         new = (colour.join(incoming, "node", "left")
@@ -273,7 +285,7 @@ def _propagate_min(colour: DataFrame, e: DataFrame, max_rounds: int) -> DataFram
     return colour
 
 
-def strong_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def strong_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(node, component): strongly connected components, labelled by smallest id.
 
     Forward-backward colouring: every node takes the smallest id that can
@@ -287,7 +299,7 @@ def strong_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     remaining = cut_lineage(all_nodes(edges))
     e = e_all
     found = None
-    for _ in range(max_rounds):
+    for _ in _rounds(max_rounds):
         if remaining.limit(1).count() == 0:
             break
         # Peel nodes that cannot be on a cycle.
@@ -311,7 +323,7 @@ def strong_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
                 .where(F.col("cs") == F.col("cd")).select("src", "dst", F.col("cs").alias("c")))
         same = cut_lineage(same)
         reached = cut_lineage(colour.where(F.col("node") == F.col("c")))
-        for _ in range(max_rounds):
+        for _ in _rounds(max_rounds):
             step = (same.join(reached.select(F.col("node").alias("dst"), "c"), ["dst", "c"])
                     .select(F.col("src").alias("node"), "c").distinct()
                     .join(reached, ["node", "c"], "left_anti"))
@@ -325,7 +337,7 @@ def strong_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         e = cut_lineage(same.select("src", "dst")
                         .join(remaining.withColumnRenamed("node", "src"), "src", "left_semi")
                         .join(remaining.withColumnRenamed("node", "dst"), "dst", "left_semi"))
-    return found
+    return remaining.select("node", F.col("node").alias("component")) if found is None else found
 
 
 # DuckDB SQL stating the same results over the raw tables.

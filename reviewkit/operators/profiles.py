@@ -102,6 +102,22 @@ def stars_sentiment_correlation(businesses: DataFrame, reviews: DataFrame,
     return pairs.agg(F.count("*").alias("n_businesses"), safe_pearson("x", "y").alias("pearson_r"))
 
 
+def business_rating_drift(businesses: DataFrame, reviews: DataFrame,
+                          stopwords: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(business_id, year, n_reviews, mean_polarity, stars, turned) per business and review year.
+
+    ``turned`` tells whether the reviews of the year contradict the directory
+    rating: positive for less than 3 stars, or negative for more.
+    """
+    dated = reviews.where(F.col("review_date").isNotNull()).withColumn("year", F.year("review_date"))
+    yearly = (scored_review_rows(dated, stopwords, lexicon, "business_id", "year").groupBy("business_id", "year")
+              .agg(F.sum("one").alias("n_reviews"), (F.sum("score") / F.sum("one")).alias("mean_polarity")))
+    stars = unique_businesses(businesses).select("business_id", "stars")
+    return yearly.join(stars, "business_id").select(
+        "business_id", "year", "n_reviews", "mean_polarity", "stars",
+        ((F.col("stars") - 3) * F.col("mean_polarity") < 0).alias("turned"))
+
+
 def reviewer_social_activity(reviews: DataFrame, edges: DataFrame) -> DataFrame:
     """(user_id, n_reviews, out_degree, in_degree) for every reviewer.
 

@@ -193,6 +193,37 @@ def latest_deliveries(raw_reviews: DataFrame) -> DataFrame:
                     "w.review_date", "w.ingested_at"))
 
 
+MICROS_30_DAYS = 30 * 86_400 * 1_000_000
+
+
+def review_sessions(reviews: DataFrame) -> DataFrame:
+    """(user_id, session_start, session_end, length_seconds, n_reviews) per reviewer and session.
+
+    A session ends where the next review of its user is 30 days or more later.
+    Rows without a review instant are left out; repeats count.
+    """
+    ordered = Window.partitionBy("user_id").orderBy("at")
+    rows = (reviews.where("review_date is not null")
+            .select("user_id", "review_date", F.unix_micros("review_date").alias("at")))
+    begins = F.coalesce((F.col("at") - F.lag("at").over(ordered) >= MICROS_30_DAYS).cast("int"), F.lit(1))
+    numbered = (rows.withColumn("begins", begins)
+                .withColumn("session", F.sum("begins").over(ordered.rowsBetween(Window.unboundedPreceding, 0))))
+    return (numbered.groupBy("user_id", "session")
+            .agg(F.min("review_date").alias("session_start"), F.max("review_date").alias("session_end"),
+                 ((F.max("at") - F.min("at")) / 1e6).alias("length_seconds"), F.count("*").alias("n_reviews"))
+            .drop("session"))
+
+
+def late_delivery_report(reviews: DataFrame) -> DataFrame:
+    """(year, n_deliveries, n_late) per UTC year of the review instant.
+
+    A delivery is late if it landed more than 30 days after its review instant.
+    """
+    delay = F.unix_micros("ingested_at") - F.unix_micros("review_date")
+    return (reviews.where("review_date is not null").groupBy(F.year("review_date").alias("year"))
+            .agg(F.count("*").alias("n_deliveries"), F.count_if(delay > MICROS_30_DAYS).alias("n_late")))
+
+
 # DuckDB SQL stating the same results over the raw tables.
 
 DISTINCT_REVIEWERS_SQL = "SELECT count(DISTINCT user_id) AS n_users FROM reviews"
@@ -295,3 +326,18 @@ SELECT review_id, user_id, business_id, review_text, review_date, ingested_at FR
   FROM r)
 WHERE k = 1
 """
+
+REVIEW_SESSIONS_SQL = f"""
+WITH r AS (SELECT user_id, review_date AS made FROM ({_R}) WHERE review_date IS NOT NULL),
+b AS (SELECT *, CASE WHEN made - lag(made) OVER w < INTERVAL 30 DAY THEN 0 ELSE 1 END AS begins FROM r WINDOW w AS (PARTITION BY user_id ORDER BY made)),
+s AS (SELECT *, sum(begins) OVER (PARTITION BY user_id ORDER BY made ROWS UNBOUNDED PRECEDING) AS session FROM b)
+SELECT user_id, min(made) AS session_start, max(made) AS session_end,
+       (epoch_us(max(made)) - epoch_us(min(made))) / 1e6 AS length_seconds, count(*) AS n_reviews
+FROM s GROUP BY user_id, session
+"""
+
+LATE_DELIVERY_REPORT_SQL = f"""
+SELECT CAST(year(review_date) AS INTEGER) AS year, count(*) AS n_deliveries,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(review_date) > {MICROS_30_DAYS}) AS n_late
+FROM ({_R}) WHERE review_date IS NOT NULL GROUP BY 1
+"""

@@ -307,6 +307,22 @@ def yearly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.yearly_sentiment(t.reviews(), t.stopwords(), t.lexicon())
 
 
+def business_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean review polarity per business and year against its star rating."""
+    t = _t(spark, data_dir)
+    return P.business_rating_drift(t.businesses(), t.reviews(), t.stopwords(), t.lexicon())
+
+
+def review_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of each reviewer, parted by 30 days without a review."""
+    return R.review_sessions(_t(spark, data_dir).reviews())
+
+
+def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries per review year, and how many came more than 30 days late."""
+    return R.late_delivery_report(_t(spark, data_dir).reviews())
+
+
 # Reports --------------------------------------------------------------------
 
 def review_statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """The five input tables: declared schemas, readers and typed loaders.
 
-Landing tables are read with their declared schema (columns bound by
-position), so a renamed or reordered export fails loudly instead of
-silently shifting columns.  The loaders turn raw deliveries into the typed
+Landing tables are bound to their declared schema by position, so renamed
+columns load as well, and a missing column or a wrong type fails loudly.  The loaders turn raw deliveries into the typed
 tables every other operator uses.
 """
 
@@ -11,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+    DoubleType, IntegerType, LongType, NumericType, StringType, StructField, StructType, TimestampNTZType,
+    TimestampType,
 )
 
 from reviewkit.functions.decode import decode_base64_text, parse_epoch_seconds
@@ -74,12 +74,24 @@ STOPWORD_TRIM = " \t\r\n"
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet table with its declared schema.
+    """Read a Parquet table, binding its columns to ``schema`` by position.
 
-    Supplying the schema skips footer inference on the driver; Parquet
-    columns are matched by name, and a missing column fails when read.
+    Columns may have other names than declared.  A table with fewer columns,
+    or with a column that is text where a number or an instant is declared or
+    the other way round, raises a ``ValueError`` that names the column.
+    Columns beyond the declared ones are ignored.
     """
-    return spark.read.schema(schema).parquet(path)
+    found = spark.read.parquet(path)
+    if len(found.columns) < len(schema):
+        raise ValueError(f"{path} has {len(found.columns)} columns; {len(schema)} are declared: {', '.join(schema.names)}")
+    bound = []
+    for declared, actual in zip(schema, found.schema):
+        kinds = [NumericType, StringType, (TimestampType, TimestampNTZType)]
+        if not any(isinstance(declared.dataType, kind) and isinstance(actual.dataType, kind) for kind in kinds):
+            raise ValueError(f"{path}: column {actual.name} is {actual.dataType.simpleString()}, "
+                             f"but {declared.name} is declared as {declared.dataType.simpleString()}")
+        bound.append(found[f"`{actual.name}`"].cast(declared.dataType).alias(declared.name))
+    return found.select(*bound)
 
 
 class InputTables:
