@@ -47,7 +47,8 @@ def test_odd_texts_and_small_samples_are_scored(spark, labels):
 def test_nearest_neighbours_recall_and_ties(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(3000, 16)) * rng.uniform(0.5, 2, (3000, 1))
-    x[100:160] = x[100]                                  # equal vectors: ties go to the smaller id
+    # Equal vectors, longer than all others and so nearest to each other: ties go to the smaller id.
+    x[100:160] = x[100] / np.linalg.norm(x[100]) * np.linalg.norm(x, axis=1).max() * 1.05
     odd = [(9001, None), (9002, [0.0] * 16), (9003, [float("nan")] * 16), (9004, [1.0] * 3), (None, x[0].tolist())]
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] + odd, "vec_id long, embedding array<double>")
     found = vector_graph.nearest_neighbours(rows, rows.where("vec_id % 50 = 0"), k=10).collect()
