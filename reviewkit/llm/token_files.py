@@ -10,10 +10,12 @@ dictionary-encoded, at about two bytes a token.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +28,19 @@ from reviewkit.llm.textarrays import range_hashes
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 1_000_000
+JOINED_BYTES = 2_000   # of new chunks encoded as one text; the library slows down on longer ones
 TOKEN_SCHEMA = "doc_id long, n_tokens long, ids array<int>"
 
+_ALPHANUMERIC = np.array([i < 128 and chr(i).isalnum() for i in range(256)])
+
 
 class ChunkEncoder:
-    """Encodes texts by their distinct chunks, each a run of white space and the word after it.
+    """Encodes texts by their distinct chunks, and keeps the tokens of chunks seen before.
 
-    A byte-level tokenizer never joins a word to white space after it, so the
-    tokens of a text are those of its chunks, and a chunk that occurs again
-    needs no encoding again.
+    A byte-level tokenizer never joins a word to white space after it, nor a
+    letter or digit to a punctuation mark after it.  So the tokens of a text
+    are those of the chunks between such places, each encoded for itself.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -48,6 +53,9 @@ class ChunkEncoder:
         self.bytes_of = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():  # a byte-level token has one character for each byte
             self.bytes_of[number] = len(token)
+        # Added tokens, such as an end mark spelled in a text, are found before words are: never cut them.
+        whole = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.marks = np.array([chr(i) in string.punctuation and chr(i) not in whole for i in range(256)])
         self.forget()
 
     def forget(self) -> None:
@@ -55,18 +63,22 @@ class ChunkEncoder:
         self.flat, self.ends = array("i"), array("q", [0])
 
     def _learn(self, keys: list[int], raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, as_one: bool) -> None:
-        """Encode new chunks, as one text or each for itself."""
+        """Encode new chunks, many in one text or each for itself."""
         if not keys:
             return
         sizes = ends - starts
         stops = np.cumsum(sizes)
         data = raw[np.arange(stops[-1]) + np.repeat(starts - (stops - sizes), sizes)].tobytes()
-        texts = [data] if as_one else [data[b - n:b] for b, n in zip(stops.tolist(), sizes.tolist())]
-        found = self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
-        ids = np.concatenate([np.array(e.ids, np.int32) for e in found])
-        after = np.cumsum([len(e.ids) for e in found])
+        cuts = stops
+        if as_one:
+            cuts = np.append(stops[:-1][np.diff(stops // JOINED_BYTES) > 0], stops[-1])
+        texts = [data[a:b].decode("utf-8", "replace") for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist())]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), np.int32)
         if as_one:
             after = np.searchsorted(np.cumsum(self.bytes_of[ids]), stops) + 1
+        else:
+            after = np.cumsum([len(x) for x in found])
         self.known.update(zip(keys, range(len(self.ends) - 1, len(self.ends) - 1 + len(keys))))
         self.ends.frombytes((after + len(self.flat)).astype(np.int64).tobytes())
         self.flat.frombytes(ids.tobytes())
@@ -82,6 +94,7 @@ class ChunkEncoder:
         # After other than ASCII characters of two or three bytes, which may be white space, there is no cut.
         cut[2:] &= raw[:-2] != 0xC2
         cut[3:] &= (raw[:-3] < 0xE1) | (raw[:-3] > 0xE3)
+        cut[1:] |= self.marks[raw[1:]] & _ALPHANUMERIC[raw[:-1]]
         cut[bounds[:-1][bounds[:-1] < len(raw)]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(raw))
@@ -89,24 +102,32 @@ class ChunkEncoder:
         if len(self.known) > CACHED_CHUNKS:
             self.forget()
         keys = distinct.tolist()
-        new = np.array([i for i, key in enumerate(keys) if key not in self.known], np.int64)
+        at = np.fromiter(map(self.known.get, keys, repeat(-1)), np.int64, len(keys))
+        new = np.flatnonzero(at < 0)
         if len(new):
             chosen = first[new]
             last = ends[chosen] - 1
             # Chunks that begin with white space and end without can follow each other in one text.
             joined = space[starts[chosen]] & ~space[last] & (raw[last] < 128)
-            self._learn([keys[i] for i in new[joined]], raw, starts[chosen[joined]], ends[chosen[joined]], True)
-            self._learn([keys[i] for i in new[~joined]], raw, starts[chosen[~joined]], ends[chosen[~joined]], False)
-        at = np.array([self.known[key] for key in keys])[which]
-        stops = np.array(self.ends)
+            for part, as_one in ((joined, True), (~joined, False)):
+                at[new[part]] = len(self.known) + np.arange(np.count_nonzero(part))
+                self._learn(distinct[new[part]].tolist(), raw, starts[chosen[part]], ends[chosen[part]], as_one)
+        at = at[which]
+        stops = np.frombuffer(self.ends, np.int64)
         sizes = stops[at + 1] - stops[at]
         before = np.concatenate([[0], np.cumsum(sizes)])
         places = np.arange(before[-1]) - np.repeat(before[:-1] - stops[at], sizes)
-        return np.array(self.flat, np.int32)[places], before[np.searchsorted(starts, bounds)]
+        return np.frombuffer(self.flat, np.int32)[places], before[np.searchsorted(starts, bounds)]
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> ChunkEncoder:
+    """The encoder of a Python worker, which serves one task after another."""
+    return ChunkEncoder(tokenizer_json)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int | None) -> Iterator[pa.RecordBatch]:
-    encoder = ChunkEncoder(tokenizer_json)
+    encoder = _encoder(tokenizer_json)
     for batch in batches:
         for piece in textarrays.pieces(batch.column(1)):
             ids, bounds = encoder.encode(piece)
