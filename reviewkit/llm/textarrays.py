@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 1 << 19
+PIECE_TEXTS = 1 << 11
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -80,23 +81,22 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pieces(texts: pa.Array | pa.ChunkedArray, size: int = PIECE_BYTES) -> Iterator[Piece]:
-    """Consecutive runs of whole texts of about ``size`` bytes; null texts are empty."""
+    """Consecutive runs of whole texts of at most about ``size`` bytes; null texts are empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = texts.cast(pa.large_string()).fill_null("")
-    n = len(texts)
-    if n == 0:
-        return
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64, n + 1, texts.offset * 8)
-    data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
-    first = 0
-    while first < n:
-        last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
-        last = min(max(last, first + 1), n)
-        raw = data[offsets[first]:offsets[last]]
-        yield Piece(first, last, raw, _LOWER[raw], offsets[first:last + 1] - offsets[first])
-        first = last
+    for begin in range(0, len(texts), PIECE_TEXTS):  # filling nulls copies texts, so only a few at a time
+        part = texts.slice(begin, PIECE_TEXTS).cast(pa.large_string()).fill_null("")
+        n = len(part)
+        _, offsets, data = part.buffers()
+        offsets = np.frombuffer(offsets, np.int64, n + 1, part.offset * 8)
+        data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+        first = 0
+        while first < n:
+            last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
+            last = min(max(last, first + 1), n)
+            raw = data[offsets[first]:offsets[last]]
+            yield Piece(begin + first, begin + last, raw, _LOWER[raw], offsets[first:last + 1] - offsets[first])
+            first = last
 
 
 def tokens(piece: Piece, classes: np.ndarray = WORDS) -> Tokens:

@@ -122,7 +122,7 @@ class ChunkEncoder:
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> ChunkEncoder:
-    """The encoder of a Python worker, which serves one task after another."""
+    """The encoder of a Python worker, loaded once for one task after another."""
     return ChunkEncoder(tokenizer_json)
 
 
@@ -138,6 +138,7 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int
                 [batch.column(0).slice(piece.first, len(bounds) - 1), pa.array(np.diff(bounds)),
                  pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))],
                 ["doc_id", "n_tokens", "ids"])
+    encoder.forget()  # idle workers hold no chunks while other work needs the memory
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int | None = None,

@@ -8,9 +8,10 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from reviewkit.llm import curriculum, jaccard_join, line_templates, token_files, winnowing
+from reviewkit.llm import curriculum, jaccard_join, line_templates, textarrays, token_files, winnowing
 from reviewkit.llm.links import components
 from reviewkit.session import scratch_path
 
@@ -123,6 +124,20 @@ def test_mixture_meets_its_targets(spark, docs):
     assert sum(len(_words(r["text"])) for r in mixed.collect()) == sum(r["taken"] for r in rows)
 
 
+def test_chunks_have_the_tokens_of_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_files.ChunkEncoder(file.read())
+    # Made up for the test: end marks spelled in a text, contractions, and white space of several kinds.
+    texts = ["a<|endoftext|>b, <|endoftext|>", " don't,it's 12,5.3 x--'s  \t\n .foo", None, "", "é. .a", "'s's' a1.b2!?",
+             "\u3000 x\u00a0.  , ", "end   ", "a,b " * 3000]
+    whole = encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    for _ in range(2):  # the second time from chunks already known
+        for piece in textarrays.pieces(pa.array(texts)):
+            ids, bounds = encoder.encode(piece)
+            found = [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])]
+            assert found == [e.ids for e in whole[piece.first:piece.last]]
+
+
 def test_token_files_round_trip(spark, docs):
     from tokenizers import Tokenizer
 
