@@ -25,17 +25,20 @@ from reviewkit.streaming.results import append_batch, read_keyed, read_log
 # Seconds after which a delivery counts as late relative to its review instant.
 LATE_AFTER_SECONDS = 7 * 24 * 3600
 
+# Input files of one micro-batch, so that a folder of many small files takes few batches.
+BATCH_BYTES = 64 << 30
 
-def review_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+
+def review_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Raw review deliveries as a stream of Parquet files under ``path``."""
     return (spark.readStream.schema(REVIEW_LANDING_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(path))
+            .option("maxBytesPerTrigger", batch_bytes).parquet(path))
 
 
-def edge_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def edge_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Friendship edges as a stream of Parquet files under ``path``."""
     return (spark.readStream.schema(FRIENDSHIP_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(path))
+            .option("maxBytesPerTrigger", batch_bytes).parquet(path))
 
 
 def _start_keyed(agg: DataFrame, out_dir: str, checkpoint: str, name: str,
