@@ -109,9 +109,11 @@ def plan_mixture(docs: DataFrame, weights: DataFrame, passes: int = MOST_PASSES,
                        (whole * F.col("size") + rest).alias("taken"), copies.alias("copies"))
 
 
-def mixture(plan: DataFrame, text_col: str = "text") -> DataFrame:
+def mixture(plan: DataFrame, text_col: str = "text", position_col: str | None = None) -> DataFrame:
     """The rows of a planned mixture in training order, with the columns of the documents.
 
+    A column named ``position_col``, if given, holds the training position of each row.
+
     A document taken more than once is repeated; the text of a cut copy ends
     with its last word taken.  The rows are range-sorted by position, so the
     files written from them follow each other as training does.
@@ -122,4 +124,5 @@ def mixture(plan: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.col("doc").getField(text_col)
     words = F.slice(F.regexp_extract_all(text, F.lit(f"[{SPACE}]*[^{SPACE}]+"), F.lit(0)), 1, F.col("copy.words").cast("int"))
     cut = F.when(F.col("copy.words") < F.col("size"), F.array_join(words, "")).otherwise(text)
-    return rows.select(*[(cut if name == text_col else F.col("doc").getField(name)).alias(name) for name in names])
+    position = [F.col("copy.position").alias(position_col)] if position_col else []
+    return rows.select(*[(cut if name == text_col else F.col("doc").getField(name)).alias(name) for name in names], *position)

@@ -8,6 +8,7 @@ Parquet files or folders of them.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,14 +96,16 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     return write_and_index(table(spark, data_dir, "documents"), tokenizer_dir)
 
 
-def write_and_index(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def write_and_index(docs: DataFrame, tokenizer_dir: str | None = None, order: Sequence[str] = ()) -> DataFrame:
     """Write token files of ``docs`` under the checkpoint folder and read their index back.
 
+    Rows are written in the order of the columns ``order``, then of their ids.
     ``tokenizer_dir`` is the folder of tokenizer files, by default that which
     the environment variable ``TOKENIZER_DIR`` names.
     """
     path = scratch_path(docs.sparkSession, "tokens")
-    token_files.write_tokens(docs, path, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER), END_OF_DOCUMENT)
+    token_files.write_tokens(docs, path, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER), END_OF_DOCUMENT,
+                             order=order)
     return token_files.token_index(docs.sparkSession, path)
 
 

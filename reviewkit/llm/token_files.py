@@ -1,9 +1,10 @@
 """Token ids of documents in Parquet files that can be read selectively.
 
 Each row holds a document's id, its number of tokens and a list of token ids.
-Rows lie in the order of document ids over files, row groups and pages, so the
-column and page indexes that Parquet keeps lead a reader to the documents it
-wants, and counts can be read without the tokens.  Ids repeat, so they are
+By default, rows lie in the order of document ids over files, row groups and
+pages, so the column and page indexes that Parquet keeps lead a reader to the
+documents it wants.  A corpus for training is written in the order of training
+instead.  Counts can be read without the tokens.  Ids repeat, so they are
 dictionary-encoded, at about two bytes a token.
 """
 
@@ -13,7 +14,7 @@ import os
 import string
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
 from itertools import chain, repeat
 
@@ -142,19 +143,23 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int | None = None,
-                 id_col: str = "doc_id", text_col: str = "text") -> None:
+                 id_col: str = "doc_id", text_col: str = "text", order: Sequence[str] = ()) -> None:
     """Encode every text of ``docs`` and write token files to the new folder ``path``.
 
+    Rows are written in the order of the columns ``order``, and of their ids
+    where those are equal or none are given.
+
     ``tokenizer_file`` is a byte-level tokenizer of the tokenizers library; the
     driver reads it and tasks get its contents.  ``end_id`` follows each
-    document.  Null and empty texts have no other token.  Rows with null ids
-    come first; rows that repeat an id are all written.  Other columns are
-    ignored.
+    document.  Null and empty texts have no other token.  Nulls come first in the
+    order; rows that repeat an id are all written.  Other columns are ignored.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer_json = file.read()
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    places = [f"place_{i}" for i in range(len(order))]
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
+                       *[F.col(name).alias(place) for name, place in zip(order, places)])
+    (rows.repartitionByRange(*places, "doc_id").sortWithinPartitions(*places, "doc_id").select("doc_id", "text")
      .mapInArrow(partial(_encode, tokenizer_json=tokenizer_json, end_id=end_id), TOKEN_SCHEMA)
      .write.option("parquet.block.size", ROW_GROUP_BYTES).option("parquet.page.size", PAGE_BYTES)
      .option("parquet.enable.dictionary", "true").option("parquet.dictionary.page.size", 1 << 20)
@@ -180,14 +185,15 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) for every document of token files.
 
     ``start`` counts the tokens of all documents before it, and ``ids_crc32``
-    is the checksum of its ids as little-endian 32-bit integers.  Files are in
-    the order of their ids; a table of one row per file holds where each begins.
+    is the checksum of its ids as little-endian 32-bit integers.  The numbers in
+    the names of files give their order; a table of one row per file holds where
+    each begins.
     """
     rows = read_tokens(spark, path).select(
         "doc_id", "n_tokens", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"), "ids")
-    files = (rows.groupBy("file").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-                                      F.sum("n_tokens").alias("tokens")))
-    before = Window.orderBy(F.asc_nulls_first("first"), F.asc_nulls_first("last"), "file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("file").agg(F.sum("n_tokens").alias("tokens"))
+    # Numbers have leading zeros up to five digits; names with longer ones come later.
+    before = Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("file", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("offset"))
     earlier = Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     checked = rows.mapInArrow(_checksums, "doc_id long, n_tokens long, file string, row long, ids_crc32 long")

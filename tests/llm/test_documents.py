@@ -11,9 +11,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from reviewkit.llm import curriculum, jaccard_join, line_templates, textarrays, token_files, winnowing
 from reviewkit.llm.links import components
-from reviewkit.session import scratch_path
+from reviewkit.session import scratch_path, written
 
 SCHEMA = "doc_id long, text string, source string, size int, key string"
 WORDS = [f"w{i}é" if i % 3 else f"W{i}" for i in range(400)]
@@ -155,6 +156,15 @@ def test_token_files_round_trip(spark, docs):
     assert token_files.read_tokens(spark, path).where("doc_id = 3").first()["ids"][-1] == 2
 
 
+def test_token_files_keep_the_training_order(spark, docs):
+    weights = spark.createDataFrame([("a", 0.5, 1.5), ("b", 2.0, 2.0), (None, 4.5, 1.5)], "source string, begin double, end double")
+    mixed = written(curriculum.mixture(curriculum.plan_mixture(docs, weights), position_col=corpus_pipeline.POSITION), "test-mixture")
+    expected = [r[0] for r in sorted(mixed.select("doc_id", corpus_pipeline.POSITION).collect(),
+                                     key=lambda r: (r[1], r[0] is not None, r[0]))]
+    found = [r["doc_id"] for r in corpus_pipeline.write_tokens(spark, mixed, "").orderBy("start").collect()]
+    assert found == expected and found != sorted(found, key=lambda i: (i is not None, i))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id string, text string")
