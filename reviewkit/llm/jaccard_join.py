@@ -322,11 +322,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     included.  Texts that are null or have no word have an empty set, are
     linked with nothing and keep their own id.  Rows without an id have a null
     component unless an equal text has an id.  Rows that repeat an id are
-    compared by their own texts.  Other columns are ignored.
+    compared by their own texts.  Ids are of any type that has an order, such as
+    a struct that tells rows apart.  Other columns are ignored.
     """
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    id_type = source.schema["id"].dataType.simpleString()
     described = written(source.mapInArrow(
-        partial(_describe, words=words), "id long, n_shingles long, set_id binary, place long, bitmap binary"), "shingle-sets")
+        partial(_describe, words=words), f"id {id_type}, n_shingles long, set_id binary, place long, bitmap binary"), "shingle-sets")
 
     # One document stands for all that have the same set.
     classes = written(described.where("set_id is not null and id is not null")

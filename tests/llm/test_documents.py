@@ -165,6 +165,20 @@ def test_token_files_keep_the_training_order(spark, docs):
     assert found == expected and found != sorted(found, key=lambda i: (i is not None, i))
 
 
+def test_filters_judge_rows_and_not_ids(spark, tmp_path):
+    # Made up for the test: ids that are missing or shared by different texts.
+    leak, other, third = (" ".join(WORDS[i:i + 30]) for i in (0, 100, 200))
+    rows = [(1, other), (1, third), (1, third), (2, third), (None, other), (None, leak), (3, leak), (3, "short one"), (4, None), (4, None),
+            (None, "no id here")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, table, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, other), (1, third), (3, leak), (3, "short one"), (4, None), (None, "no id here")], key=str)
+    spark.createDataFrame([("x", leak)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, table, str(tmp_path))
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted([r for r in rows if r[1] != leak], key=str)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id string, text string")
