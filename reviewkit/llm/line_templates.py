@@ -1,10 +1,12 @@
-"""Removal of lines whose template recurs across documents.
+"""Removal of lines and sentences that recur across documents.
 
-Lines are parsed by a tree of fixed depth, as logs are: the number of words,
-then the leading words, then the rest of the line.  Words with digits are
-variable fields.  In a longer line the rest is cut into ``SPANS`` spans, any
-one of which may vary as well.  A line whose template occurs in enough
-different texts is boilerplate, and is dropped wherever it stands.
+Lines are cut at sentence ends, so that a passage inside a longer line is found
+as well.  The parts are parsed by a tree of fixed depth, as logs are: the number
+of words, then the leading words, then the rest.  Words with digits are variable
+fields.  In a longer part the rest is cut into ``SPANS`` spans, any one of which
+may vary as well.  A part whose template occurs in enough different texts, or
+that occurs word for word in two, is kept in the first of them, in the order of
+a hash, and dropped from the others.
 
 All of it is DataFrame operations.  Only hashes of templates are shuffled to
 be counted, and equal texts count once.
@@ -22,12 +24,16 @@ LEADING = 2
 SPANS = 4
 SPAN_WORDS = 2       # a line with fewer words than this in a span has no variable span
 LEAST_WORDS = 3
-LEAST_TEXTS = 3
+LEAST_TEXTS = 3      # with a template
+LEAST_COPIES = 2     # with the same words
+# After the white space that follows a full stop and closing quotes, or after a full-width stop.
+SENTENCE_END = r"(?<=\s)(?<=[.!?…][\"'”’)\]]{0,2}\s)|(?<=[。！？])"
 
 
 def template_keys(line: Column) -> Column:
-    """Hashes of the templates that a line fits; none for one of under ``LEAST_WORDS`` words."""
-    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\s0-9]*[0-9]\S*", "<*>")).otherwise(line)
+    """Hashes of a line's words, odd, and of the templates that it fits, even; none for one of under ``LEAST_WORDS`` words."""
+    fields = line.rlike("[0-9]")
+    masked = F.when(fields, F.regexp_replace(line, r"[^\s0-9]*[0-9]\S*", "<*>")).otherwise(line)
 
     def keys(words: Column) -> Column:
         size = F.size(words)
@@ -40,40 +46,69 @@ def template_keys(line: Column) -> Column:
             return F.array(*[F.xxhash64(path, F.lit(free), *[F.get(s, F.lit(i)) for i in range(SPANS) if i != free])
                              for free in range(SPANS)])
 
-        return (F.when(size < LEAST_WORDS, F.array().cast("array<bigint>"))
-                .when(size < LEADING + SPANS * SPAN_WORDS, F.array(F.xxhash64(words)))
-                .otherwise(F.flatten(F.transform(F.array(spans), leaves))))
+        none = F.array().cast("array<bigint>")
+        templates = (F.when(size >= LEADING + SPANS * SPAN_WORDS, F.flatten(F.transform(F.array(spans), leaves)))
+                     .when(fields, F.array(F.xxhash64(words))).otherwise(none))
+        return F.when(size < LEAST_WORDS, none).otherwise(F.concat(
+            F.array(F.xxhash64(F.trim(line)).bitwiseOR(F.lit(1))), F.transform(templates, lambda t: t.bitwiseAND(F.lit(-2)))))
 
     # A one-element array binds the words once for all their uses.
     return F.flatten(F.transform(F.array(F.split(F.trim(masked), r"\s+")), keys))
 
 
+def _by_place(entries: Column) -> Column:
+    """Array with the ``value`` of each (place, value) at its place, and null at all others."""
+    def spread(e: Column) -> Column:
+        return F.flatten(F.transform(e, lambda x, i: F.concat(
+            F.transform(F.array_repeat(F.lit(0), x["place"] - F.when(i > 0, F.get(e, i - 1)["place"]).otherwise(-1) - 1),
+                        lambda _: F.nullif(x["value"], x["value"])),
+            F.array(x["value"]))))
+
+    return F.transform(F.array(F.array_sort(entries)), spread)[0]
+
+
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          least_texts: int = LEAST_TEXTS) -> DataFrame:
     """(id, text, n_lines, n_dropped) for every row of ``docs``.
 
-    ``text`` lacks the lines whose template occurs in ``least_texts`` or more
-    different texts; the others keep their order.  A null text stays null and
-    has no lines.  Blank lines and those of one or two words always stay.  Rows
-    with null or repeated ids are answered by their own texts; other columns
-    are ignored.  Near copies of a document make its lines recur, so remove
-    those first.
+    ``text`` lacks the sentences, and lines without sentence ends, whose
+    template occurs in ``least_texts`` or more different texts, or whose words
+    occur in ``LEAST_COPIES``, unless this text is the first of them; the others
+    keep their order.  So what near copies share stays in one of them.
+    ``n_dropped`` counts what is dropped, and a line of which nothing stays goes
+    with its line break.  A null text stays null and has no lines.  Blank lines
+    and sentences of one or two words always stay.  Rows with null or repeated
+    ids are answered by their own texts; other columns are ignored.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     keyed = source.withColumn("key", text_key(F.col("text")))
-    lines = written(keyed.select("key", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-                    .select("key", "place", template_keys(F.col("line")).alias("templates"))
+    parts = written(keyed.select("key", F.posexplode(F.split("text", "\n")).alias("line", "whole"))
+                    .select("key", "line", F.posexplode(F.split("whole", SENTENCE_END)).alias("place", "part"))
+                    .select("key", "line", "place", template_keys(F.col("part")).alias("templates"))
                     .where("size(templates) > 0"), "line-templates")
-    single = lines.select("key", F.explode("templates").alias("template"))
-    recurring = (single.distinct().groupBy("template").agg(F.count("*").alias("texts"))
-                 .where(F.col("texts") >= least_texts).select("template"))
+    single = parts.select(F.xxhash64("key").alias("turn"), F.explode("templates").alias("template"))
+    least = F.when(F.col("template").bitwiseAND(F.lit(1)) == 1, LEAST_COPIES).otherwise(least_texts)
+    recurring = (single.distinct().groupBy("template").agg(F.count("*").alias("texts"), F.min("turn").alias("first"))
+                 .where(F.col("texts") >= least).select("template", "first"))
     recurring = written(recurring, "recurring-templates")
-    dropped = (lines.select("key", "place", F.explode("templates").alias("template"))
-               .join(recurring, "template", "left_semi").groupBy("key").agg(F.collect_set("place").alias("dropped")))
+    dropped = (parts.select("key", "line", "place", F.explode("templates").alias("template"))
+               .join(recurring, "template").where(F.col("first") < F.xxhash64("key"))
+               .select("key", "line", "place").distinct()
+               .groupBy("key", "line").agg(F.collect_list(F.struct("place", F.lit(True).alias("value"))).alias("places"))
+               .groupBy("key").agg(F.collect_list(F.struct(F.col("line").alias("place"), _by_place(F.col("places")).alias("value"))).alias("lines"),
+                                   F.sum(F.size("places")).alias("n_dropped"))
+               .select("key", _by_place(F.col("lines")).alias("dropped"), "n_dropped"))
     dropped = written(dropped, "dropped-lines")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("dropped", i))
+
+    def rest(line: Column, i: Column) -> Column:
+        gone = F.get("dropped", i)
+        stay = F.filter(F.split(line, SENTENCE_END), lambda _, j: F.get(gone, j).isNull())
+        return F.when(gone.isNull(), line).otherwise(F.when(F.size(stay) > 0, F.array_join(stay, "")))
+
+    # Joining leaves out the nulls of lines that are gone.
     return (keyed.join(dropped, "key", "left")
             .select(F.col("id").alias(id_col),
-                    F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
+                    F.when(F.col("dropped").isNull(), F.col("text"))
+                    .otherwise(F.array_join(F.transform(F.split("text", "\n"), rest), "\n")).alias("text"),
                     F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"),
-                    F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped")))
+                    F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped")))

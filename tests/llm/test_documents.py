@@ -108,6 +108,19 @@ def test_recurring_lines_go(spark):
     assert found[9] == (None, 0, 0) and found[10] == ("", 1, 0) and found[None] == ("just me and mine", 1, 0)
 
 
+def test_recurring_passages_stay_once(spark):
+    shared = "This passage stands inside a longer line of two texts. Its second sentence is there too!"
+    copies = [f"All near copies have this line\nand this one as well\nbut only one has {w}" for w in ("red", "green", "blue", "gold")]
+    texts = [f"First text, which is its own. {shared} It ends here.\nLast line of one", f"Another beginning of a line. {shared} Other end of it.", *copies]
+    found = [r["text"] for r in line_templates.drop_recurring_lines(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()]
+    joined = "\n".join(found)
+    for part in (*shared.split(". "), "All near copies have this line", "and this one as well", "First text, which is its own. ",
+                 "It ends here.\nLast line of one", "Another beginning of a line. ", "Other end of it.", *(c.split("\n")[2] for c in copies)):
+        assert joined.count(part) == 1, part
+    assert sum(t == c for t, c in zip(found[2:], copies)) == 1
+
+
 def test_mixture_meets_its_targets(spark, docs):
     weights = spark.createDataFrame([("a", 1.0, 3.0), ("b", 1.0, 1.0), (None, 40.0, 2.0)], "source string, begin double, end double")
     plan = curriculum.plan_mixture(docs, weights)
