@@ -4,8 +4,10 @@ A page is read as a sequence of text blocks, each with the path of block-level
 tags that leads to it.  For every path, the mean text length and the mean
 number of punctuation marks of its blocks are its two ratios.  Both are
 smoothed over the blocks in page order and fused; paths that stay far below
-the strongest one are dropped.  Menus, forms, notices and other parts that
-their tags or names declare not to be the article never enter the ratios.
+the strongest one are dropped.  Menus, footers and other parts that their tags
+or roles declare not to be the article never enter the ratios, unless an article
+is declared inside.  Forms, and parts whose names have a word such as "sidebar",
+weigh less than what is around them; a wrapper of the whole text loses nothing.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 LEAST_SHARE = 0.15    # of the strongest path's fused ratio
 OUTSIDE = 0.2         # weight of paths outside the article that a page declares
+DOUBTFUL = 0.05       # weight of a part that its name, or a form, sets apart from the text around it
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)",
@@ -41,8 +44,8 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
             "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table select article section div main body".split())
 # Parts of a page that are not its article, by tag, by role and by words in class names and ids.
-ASIDE_TAGS = frozenset("nav aside footer form head menu dialog select button search".split())
-ASIDE_ROLES = frozenset("navigation banner complementary contentinfo dialog alertdialog alert search form menu menubar toolbar status".split())
+ASIDE_TAGS = frozenset("nav aside footer head menu dialog select button search".split())
+ASIDE_ROLES = frozenset("navigation banner complementary contentinfo dialog alertdialog alert search menu menubar toolbar status".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted "
@@ -51,25 +54,28 @@ ASIDE_NAMES = frozenset(
 ARTICLE_ROLES = frozenset("main article".split())
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in ASIDE_TAGS or tag == "header" and not in_article:
-        return True
+# How a part stands to the article.
+CONTENT, DOUBT, ASIDE, HIDDEN = range(4)
+
+
+def _standing(tag: str, attributes: str, in_article: bool) -> int:
+    standing = ASIDE if tag in ASIDE_TAGS or tag == "header" and not in_article else DOUBT if tag == "form" else CONTENT
     for name, *values in ATTRIBUTE.findall(attributes):
         value = values[0] or values[1] or values[2]
         if values[3] or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
+            return HIDDEN
         if name == "role" and value.lower() in ASIDE_ROLES:
-            return True
-        if name in ("class", "id") and tag not in ("body", "html", "article", "main") \
+            standing = ASIDE
+        elif name in ("class", "id") and tag not in ("body", "html", "article", "main") \
                 and any(part.lower() in ASIDE_NAMES for part in NAME_PARTS.findall(value)):
-            return True
-    return False
+            standing = max(standing, DOUBT)
+    return standing
 
 
-def text_blocks(page: str) -> list[tuple[str, str, bool]]:
-    """(path, text, inside a declared article) of every block that may be content, in page order."""
-    found: list[tuple[str, str, bool]] = []
-    open_tags: list[tuple[str, bool, bool]] = []   # tag, within an aside, within an article
+def text_blocks(page: str) -> list[tuple[str, str, bool, int]]:
+    """(path, text, inside a declared article, doubtful parts around it) of every block that may be content, in page order."""
+    found: list[tuple[str, str, bool, int]] = []
+    open_tags: list[tuple[str, int, bool, int]] = []   # tag, standing, within an article, doubtful parts so far
     parts: list[str] = []
 
     def end_block() -> None:
@@ -77,12 +83,13 @@ def text_blocks(page: str) -> list[tuple[str, str, bool]]:
             text = " ".join(html.unescape("".join(parts)).split())
             parts.clear()
             if text:
-                found.append(("/".join(t for t, _, _ in open_tags), text, bool(open_tags and open_tags[-1][2])))
+                article, doubts = open_tags[-1][2:] if open_tags else (False, 0)
+                found.append(("/".join([*(t for t, *_ in open_tags), str(doubts)]), text, article, doubts))
 
     place = 0
     while True:
         match = MARKUP.search(page, place)
-        if not (open_tags and open_tags[-1][1]):
+        if not (open_tags and open_tags[-1][1] >= ASIDE):
             parts.append(page[place:match.start() if match else len(page)])
         if match is None:
             break
@@ -100,8 +107,8 @@ def text_blocks(page: str) -> list[tuple[str, str, bool]]:
             if tag == "br":
                 parts.append(" ")
             # Inline elements don't end a block, unless they are declared not to be content.
-            if tag in VOID or not (any(t == tag for t, _, _ in open_tags) if closing
-                                   else attributes and _is_aside(tag, attributes, True) or tag in ASIDE_TAGS):
+            if tag in VOID or not (any(t == tag for t, *_ in open_tags) if closing
+                                   else attributes and _standing(tag, attributes, True) or tag in ASIDE_TAGS):
                 continue
         end_block()
         if closing:
@@ -121,10 +128,14 @@ def text_blocks(page: str) -> list[tuple[str, str, bool]]:
                 break
         if tag in VOID:
             continue
-        aside, article = open_tags[-1][1:] if open_tags else (False, False)
-        article = article or tag in ("article", "main") or "role" in attributes and any(
+        around, within, doubts = open_tags[-1][1:] if open_tags else (CONTENT, False, 0)
+        declared = tag in ("article", "main") or "role" in attributes and any(
             n == "role" and (a or b or c) in ARTICLE_ROLES for n, a, b, c, _ in ATTRIBUTE.findall(attributes))
-        open_tags.append((tag, aside or _is_aside(tag, attributes, article), article))
+        standing = _standing(tag, attributes, within or declared)
+        doubts += standing == DOUBT
+        if declared and not within and around == ASIDE:
+            around, doubts = CONTENT, doubts + 1
+        open_tags.append((tag, max(around, standing), within or bool(declared), doubts))
     end_block()
     return found
 
@@ -139,18 +150,24 @@ def main_text(page: str | None) -> str:
     blocks = text_blocks(page or "")
     if not blocks:
         return ""
-    paths, which = np.unique([p for p, _, _ in blocks], return_inverse=True)
+    paths, which = np.unique([p for p, *_ in blocks], return_inverse=True)
     count = np.bincount(which)
-    length = np.bincount(which, [len(t) for _, t, _ in blocks]) / count
-    marks = np.bincount(which, [len(PUNCTUATION.findall(t)) for _, t, _ in blocks]) / count
+    sizes = np.array([len(t) for _, t, *_ in blocks])
+    length = np.bincount(which, sizes) / count
+    marks = np.bincount(which, [len(PUNCTUATION.findall(t)) for _, t, *_ in blocks]) / count
     fused = np.sqrt(_smooth(length[which]) * _smooth(1 + marks[which]))
-    inside = np.array([i for _, _, i in blocks])
+    inside = np.array([i for _, _, i, _ in blocks])
+    doubts = np.array([d for *_, d in blocks])
+    # Doubts count from the level that holds a fair share of the text: those around all of it say nothing.
+    most = inside if inside.any() else np.ones(len(blocks), bool)
+    held = np.cumsum(np.bincount(doubts[most], sizes[most]))
+    fused = fused * DOUBTFUL ** np.maximum(doubts - np.argmax(held >= LEAST_SHARE * held[-1]), 0)
     if inside.any():
         fused = np.where(inside, fused, fused * OUTSIDE)
     strength = np.zeros(len(paths))
     np.maximum.at(strength, which, fused)
     kept = strength >= LEAST_SHARE * strength.max()
-    return "\n\n".join(text for (_, text, _), path in zip(blocks, which) if kept[path])
+    return "\n\n".join(text for (_, text, *_), path in zip(blocks, which) if kept[path])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -75,3 +75,14 @@ def test_pages(spark):
         spark.createDataFrame(rows, "page_id long, html string, text string"), ["page_id"]).collect()}
     assert found == {1: "Big title\n\nOne <b>, two. three, and more text.\n\nSecond, with text & more.", 2: "", 3: "", 4: "",
                      None: "deep"}
+
+
+@pytest.mark.parametrize("wrapper", [
+    '<div class="content has-sidebar">{}</div>', "<form>{}</form>", '<div id="banner"><article>{}</article></div>',
+    "<nav><a>Home</a><main>{}</main></nav>", '<p>Site</p><div class="widget"><div class="social">{}</div></div>'])
+def test_names_of_wrappers_do_not_empty_a_page(wrapper):
+    text = ["The first paragraph, which is long enough to be read.", "The second one, too, has some words and marks."]
+    inner = "".join(f"<p>{t}</p>" for t in text) + '<div class="sidebar"><p>Other things, not of this page.</p></div>'
+    found = html_text.main_text(f"<body>{wrapper.format(inner)}<footer>End</footer></body>")
+    assert [t for t in found.split("\n\n") if t != "Site"] == text
+    assert html_text.main_text(f'<div style="display:none"><article>{inner}</article></div>') == ""
