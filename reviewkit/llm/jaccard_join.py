@@ -36,6 +36,7 @@ from reviewkit.session import written
 
 TILE_SHINGLES = 1 << 20   # about 8 MB of hashes
 TILE_KEYS = 1 << 15       # sets that meet at the keys of a tile
+TILE_BYTES = 32 << 20     # of their bitmaps, each of which a tile has once
 BITMAP_WORDS = 32         # 2,048 bits for each set
 BAND_GROWTH = 1.5
 SPARE_PARTS = 1           # a set with no more empty parts than this leaves them out
@@ -126,9 +127,13 @@ def banded_keys(one: np.ndarray, threshold: float) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def bitmap_bytes(n: int) -> int:
+    return max(64, 1 << int(n).bit_length()) // 8
+
+
 def small_bitmap(one: np.ndarray) -> bytes:
     """Bitmap of a set with one to two bits for each shingle; its halves, joined, are the next smaller one."""
-    bits = max(64, 1 << int(len(one)).bit_length())
+    bits = bitmap_bytes(len(one)) * 8
     marks = np.zeros(bits, bool)
     marks[(one & _U(bits - 1)).astype(np.int64)] = True
     return np.packbits(marks).tobytes()
@@ -151,14 +156,15 @@ def _places(ids: pa.Array) -> pa.Array:
 
 
 def _keys_of(batches: Iterator[pa.RecordBatch], words: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    """(key, place) for every key of every text."""
+    """(key, place, bytes) for every key of every text; ``bytes`` is the size of the set's bitmap."""
     for batch in batches:
         for _, sets, bounds in shingle_sets(batch.column(0), words):
             keys = [banded_keys(sets[a:b], threshold) if b > a else sets[:0] for a, b in zip(bounds[:-1], bounds[1:])]
             places = _places(set_ids(sets, bounds)).fill_null(0).to_numpy()
+            counts, sizes = [len(k) for k in keys], [bitmap_bytes(n) for n in np.diff(bounds)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(places, [len(k) for k in keys]))],
-                ["key", "place"])
+                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(places, counts)),
+                 pa.array(np.repeat(np.array(sizes, np.int64), counts))], ["key", "place", "bytes"])
 
 
 def most_shared(n: int, bitmap: np.ndarray, sizes: np.ndarray, bitmaps: np.ndarray) -> np.ndarray:
@@ -173,18 +179,23 @@ def _folded(bitmaps: list[bytes]) -> np.ndarray:
     return np.stack([np.bitwise_or.reduce(np.frombuffer(b, _U).reshape(-1, width), axis=0) for b in bitmaps])
 
 
-def _near_places(table: pa.Table, threshold: float) -> pa.Table:
-    """Links (a, b) that connect all sets which meet at a key of the tile and may be similar."""
-    keys = table.column("key").to_numpy()
-    places, row, member = np.unique(table.column("place").to_numpy(), return_index=True, return_inverse=True)
-    sizes = table.column("n_shingles").to_numpy()[row]
-    bitmaps = table.column("bitmap").combine_chunks().take(pa.array(row)).to_pylist()
+def _near_places(met: pa.Table, described: pa.Table, threshold: float) -> pa.Table:
+    """Links (a, b) that connect all sets which meet at a key of the tile and may be similar.
+
+    ``met`` has (key, place), and ``described`` (member, n_shingles, bitmap) once for each set.
+    """
+    places, row = np.unique(described.column("member").to_numpy(), return_index=True)
+    sizes = described.column("n_shingles").to_numpy()[row]
+    bitmaps = described.column("bitmap").combine_chunks().take(pa.array(row)).to_pylist()
+    keys, own = met.column("key").to_numpy(), met.column("place").to_numpy()
+    known = np.isin(own, places)   # sets of rows without an id are not described
+    keys, member = keys[known], np.searchsorted(places, own[known])
     label = np.arange(len(places))   # of the links found so far
     links = []
     order = np.argsort(keys, kind="stable")
     for rows in np.split(order, np.flatnonzero(np.diff(keys[order])) + 1):
         group = member[rows]
-        if (label[group] == label[group[0]]).all():
+        if not len(group) or (label[group] == label[group[0]]).all():
             continue
         group = np.unique(group)
         maps, size = _folded([bitmaps[i] for i in group]), sizes[group]
@@ -294,19 +305,41 @@ def _tiles(group: str, blocks: str, member: str, packs: int) -> Column:
         lambda other: F.concat_ws(" ", group, F.least(other, block), F.greatest(other, block))))
 
 
+def key_tiles(met: DataFrame) -> DataFrame:
+    """(key, place, tile) of rows (key, place, bytes, low), so that all pairs of a key share a tile.
+
+    ``low`` is the smallest place at the key.  Near copies meet at many keys with
+    the same one, and these keys are packed together, so that few tiles need a
+    set's bitmap.  A key with too many sets for a tile is cut into blocks.
+    """
+    def tiles(rows: Column, size: Column) -> Column:
+        return F.ceil(F.greatest(rows / TILE_KEYS, size / TILE_BYTES)).cast("int")
+
+    keys = met.groupBy("key").agg(tiles(F.count("*"), F.sum("bytes")).alias("blocks")).where("blocks > 1")
+    lows = written(met.groupBy("low", "place").agg(F.count("*").alias("rows"), F.max("bytes").alias("bytes"))
+                   .groupBy("low").agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes")), "shared-keys")
+    packs = lows.agg(tiles(F.sum("rows"), F.sum("bytes"))).first()[0] or 1
+    parts = lows.select("low", tiles(F.col("rows"), F.col("bytes")).alias("parts")).where("parts > 1")
+    placed = (met.join(written(keys, "large-keys"), "key", "left").join(written(parts, "large-packs"), "low", "left")
+              .fillna(1, ["blocks", "parts"]))
+    pack = F.when(F.col("parts") > 1, F.concat_ws("/", "low", F.pmod(F.xxhash64("key"), F.col("parts")))) \
+        .otherwise(F.pmod(F.xxhash64("low"), F.lit(packs)).cast("string"))
+    return placed.select("key", "place", F.explode(
+        F.when(F.col("blocks") > 1, _tiles("key", "blocks", "place", 1)).otherwise(F.array(pack))).alias("tile"))
+
+
 def candidate_groups(source: DataFrame, classes: DataFrame, words: int, threshold: float) -> DataFrame:
     """(place, group) of the sets in ``classes`` that may be similar to another; all that may be share a group."""
     at_key = Window.partitionBy("key")
-    met = (source.select("text").mapInArrow(partial(_keys_of, words=words, threshold=threshold), "key long, place long")
-           .select("key", "place", F.min("place").over(at_key).alias("low"), F.max("place").over(at_key).alias("high"))
-           .where("low < high").select("key", "place").distinct())
+    met = (source.select("text").mapInArrow(partial(_keys_of, words=words, threshold=threshold), "key long, place long, bytes long")
+           .select("key", "place", "bytes", F.min("place").over(at_key).alias("low"), F.max("place").over(at_key).alias("high"))
+           .where("low < high").select("key", "place", "bytes", "low").distinct())
     met = written(met, "met-at-keys")
-    counts = met.groupBy("key").agg(F.ceil(F.count("*") / TILE_KEYS).cast("int").alias("blocks")).where("blocks > 1")
-    packs = max(1, met.count() // TILE_KEYS)
-    placed = (met.join(written(counts, "large-keys"), "key", "left").fillna(1, ["blocks"])
-              .select("key", "place", F.explode(_tiles("key", "blocks", "place", packs)).alias("tile")))
-    links = (placed.join(classes.select("place", "n_shingles", "bitmap"), "place")
-             .groupBy("tile").applyInArrow(lambda table: _near_places(table, threshold), "a long, b long"))
+    placed = written(key_tiles(met), "key-tiles")
+    described = (placed.select(F.col("tile").alias("of"), F.col("place").alias("member")).distinct()
+                 .join(classes.select(F.col("place").alias("member"), "n_shingles", "bitmap"), "member"))
+    links = (placed.groupBy("tile").cogroup(described.groupBy("of"))
+             .applyInArrow(lambda rows, sets: _near_places(rows, sets, threshold), "a long, b long"))
     groups = components(links)
     return groups.select(F.col("node").alias("place"), F.col("component").alias("group")).unionByName(
         groups.select(F.col("component").alias("place"), F.col("component").alias("group")).distinct())

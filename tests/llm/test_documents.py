@@ -71,6 +71,20 @@ def test_large_groups_are_cut_into_tiles(docs, monkeypatch):
     assert sorted(jaccard_join.near_duplicates(docs).where("doc_id is not null").collect()) == whole
 
 
+def test_tiles_are_bounded_by_bytes(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_BYTES", 1 << 17)
+    # Pairs of long sets that meet at many keys, and one key at which many of them meet.
+    met = [(100 * pair + key, 2 * pair + i, 1 << 14, 2 * pair) for pair in range(60) for key in range(50) for i in (0, 1)]
+    met += [(-1, place, 1 << 14, 0) for place in range(120)]
+    tiles, together = {}, {}
+    for key, place, tile in jaccard_join.key_tiles(spark.createDataFrame(met, "key long, place long, bytes long, low long")).collect():
+        tiles.setdefault(tile, set()).add(place)
+        together.setdefault((key, tile), set()).add(place)
+    assert max(map(len, tiles.values())) << 14 <= 4 << 17
+    pairs = {(key, *p) for (key, _), places in together.items() for p in itertools.combinations(sorted(places), 2)}
+    assert len(pairs) == 60 * 50 + 120 * 119 // 2
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     found = {r[0]: r[1] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
