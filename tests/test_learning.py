@@ -34,8 +34,13 @@ def odd_tables(spark, odd_dir):
 
 def test_topics_are_mixtures(odd_tables):
     rows = L.review_topics(odd_tables.reviews(), odd_tables.stopwords(), k=4, max_iter=5).collect()
-    assert rows
+    tokens = L.review_tokens(odd_tables.reviews(), odd_tables.stopwords()).collect()
+    empty = [r for r in rows if r.topic is None]
+    assert len(rows) == len(tokens) > len(empty) == sum(not r.tokens for r in tokens) > 0
+    assert all(r.topic_weights is None for r in empty)
     for r in rows:
+        if r.topic is None:
+            continue
         assert len(r.topic_weights) == 4 and abs(sum(r.topic_weights) - 1) < 1e-6
         assert r.topic_weights[r.topic] == max(r.topic_weights)
 
