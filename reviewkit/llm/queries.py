@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewkit.llm import (curriculum, html_text, jaccard_join, language_id, line_templates, quality, token_files,
-                           toxicity, vector_graph, winnowing)
+from reviewkit.llm import (curriculum, html_text, jaccard_join, language_id, line_templates, quality, secret_scan,
+                           token_files, toxicity, vector_graph, winnowing)
 from reviewkit.llm.labelled import Sample, fold, labelled_sample
 from reviewkit.operators.common import global_rank
 from reviewkit.session import scratch_path
@@ -127,3 +127,14 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: how many of each known format, and where they and random strings stand."""
+    found = secret_scan.find_secrets(table(spark, data_dir, "documents"))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    known = F.filter("spans", lambda s: s["kind"] != secret_scan.RANDOM)
+    return found.select("doc_id", *[(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+                                    for kind in secret_scan.FORMATS],
+                        F.sha2(secret_scan.listed(known).cast("binary"), 256).alias("base_sha256"),
+                        secret_scan.listed(F.col("spans")).alias("spans"))
