@@ -14,4 +14,7 @@ Nothing else in the library imports this subpackage.
 * ``token_files``    - token ids in columnar files
 * ``language_id``    - language identification by subword embeddings
 * ``winnowing``      - benchmark passages found by winnowed fingerprints
+* ``phrases``        - words that belong together, counted by phrase indexes of text shards
+* ``merkle``         - digests of rows, groups and the whole, with a proof for every row
+* ``secret_scan``    - passwords, keys and random strings
 """

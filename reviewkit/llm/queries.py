@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewkit.llm import (curriculum, html_text, jaccard_join, language_id, line_templates, quality, secret_scan,
-                           token_files, toxicity, vector_graph, winnowing)
+from reviewkit.llm import (curriculum, html_text, jaccard_join, language_id, line_templates, phrases,
+                           quality, secret_scan, token_files, toxicity, vector_graph, winnowing)
 from reviewkit.llm.labelled import Sample, fold, labelled_sample
 from reviewkit.operators.common import global_rank
 from reviewkit.session import scratch_path
@@ -138,3 +138,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
                                     for kind in secret_scan.FORMATS],
                         F.sha2(secret_scan.listed(known).cast("binary"), 256).alias("base_sha256"),
                         secret_scan.listed(F.col("spans")).alias("spans"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
