@@ -5,12 +5,12 @@ ids, indexed by its Burrows-Wheeler transform in both directions (an FM-index).
 All occurrences of a phrase form one interval of the index, and one pass over the
 intervals extends every phrase by all words before it, or after it, with counts.
 
-The counts of a phrase are added up over the shards.  Most pairs of words are rare,
-so shards first send only a key for each word and pair.  The keys that are frequent
-in all shards together go back to the shards that have them, which then extend
-frequent pairs alone: a longer phrase can't be more frequent than its pairs.  A key
-may stand for several pairs, which lets some rare ones through; the counts of whole
-phrases that follow are exact.
+The counts of a phrase are added up over the shards.  Most phrases are rare, so
+shards first send only keys: those of words and pairs, then those of three words
+whose pairs are frequent.  The keys that are frequent in all shards together go back
+to the shards that have them, which then extend frequent phrases alone: a longer
+phrase can't be more frequent than its parts.  A key may stand for several phrases,
+which lets some rare ones through; the counts of whole phrases that follow are exact.
 """
 
 from __future__ import annotations
@@ -163,7 +163,7 @@ class PhraseIndex:
 
 
 def _keys(phrases: Phrases, hashes: np.ndarray, lang: str) -> np.ndarray:
-    """64-bit keys of phrases of one or two words, alike in all shards."""
+    """64-bit keys of phrases, alike in all shards."""
     name = np.frombuffer(lang.encode(), np.uint8)
     key = textarrays.range_hashes(name, np.zeros(1, np.int64), np.full(1, len(name)))
     for column in phrases.ids.T:
@@ -179,33 +179,56 @@ def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarra
             yield row, np.frombuffer(row["ids"].as_buffer(), np.int32), np.frombuffer(row["hashes"].as_buffer(), np.uint64)
 
 
+def _sent(shard: pa.Scalar, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.repeat(shard, len(keys)), pa.array(keys), pa.array(counts)], ["shard", "key", "n"])
+
+
 def _word_and_pair_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row, ids, hashes in _opened(batches):
         index = PhraseIndex(ids, both=False)
         words = index.words()
         for phrases in (words, index.extend_left(words)):
-            keys = _keys(phrases, hashes, row["lang"].as_py())
-            name = pa.repeat(row["shard"], len(keys))
-            yield pa.RecordBatch.from_arrays([name, pa.array(keys), pa.array(phrases.counts)], ["shard", "key", "n"])
+            yield _sent(row["shard"], _keys(phrases, hashes, row["lang"].as_py()), phrases.counts)
+
+
+class _Frequent:
+    """The phrases of a shard whose keys are in its ``keys``."""
+
+    def __init__(self, row: dict, hashes: np.ndarray) -> None:
+        self.known, self.hashes, self.lang = np.sort(np.asarray(row["keys"].values)), hashes, row["lang"].as_py()
+
+    def of(self, phrases: Phrases) -> Phrases:
+        keys = _keys(phrases, self.hashes, self.lang)
+        return phrases.where(self.known[np.minimum(np.searchsorted(self.known, keys), len(self.known) - 1)] == keys)
+
+
+def _linked(phrases: Phrases, first: int, parts: Phrases, base: int) -> Phrases:
+    """``phrases`` whose words from ``first`` on, as many as ``parts`` have, are one of ``parts``."""
+    size = parts.ids.shape[1]
+    rows = np.concatenate([parts.ids, phrases.ids[:, first:first + size]])
+    code = rows[:, 0] * base + rows[:, 1]
+    if size > 2:  # number the pairs, so that a third word fits beside them
+        code = np.unique(code, return_inverse=True)[1] * base + rows[:, 2]
+    return phrases.where(np.isin(code[len(parts.ids):], code[:len(parts.ids)]))
+
+
+def _three_word_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keys of three words both of whose pairs are frequent."""
+    for row, ids, hashes in _opened(batches):
+        index, frequent = PhraseIndex(ids, both=False), _Frequent(row, hashes)
+        pairs = frequent.of(index.extend_left(frequent.of(index.words())))
+        threes = _linked(index.extend_left(pairs), 0, pairs, index.ahead.base)
+        yield _sent(row["shard"], _keys(threes, hashes, frequent.lang), threes.counts)
 
 
 def _frequent_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Phrases of one to four words all of whose words and pairs are in the shard's ``keys``."""
+    """Frequent phrases of one to three words, and those of four whose parts are frequent."""
     for row, ids, hashes in _opened(batches):
-        lang, index, known = row["lang"].as_py(), PhraseIndex(ids), np.asarray(row["keys"].values)
-        all_words = index.words()
-        words = all_words.where(np.isin(_keys(all_words, hashes, lang), known))
-        pairs = index.extend_left(words)
-        pairs = pairs.where(np.isin(_keys(pairs, hashes, lang), known))
-        codes = pairs.ids[:, 0] * index.ahead.base + pairs.ids[:, 1]
-
-        def linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            return np.isin(left * index.ahead.base + right, codes)
-
-        threes = index.extend_right(pairs)
-        threes = threes.where(linked(threes.ids[:, 1], threes.ids[:, 2]))
-        fours = index.extend_left(threes)
-        fours = fours.where(linked(fours.ids[:, 0], fours.ids[:, 1]))
+        index, frequent = PhraseIndex(ids), _Frequent(row, hashes)
+        words = frequent.of(index.words())
+        pairs = frequent.of(index.extend_left(words))
+        threes = frequent.of(index.extend_right(pairs))
+        fours = _linked(index.extend_left(threes), 0, threes, index.ahead.base)
         texts = row["words"].values
         for phrases in (words, pairs, threes, fours):
             size = phrases.ids.shape[1]
@@ -216,6 +239,13 @@ def _frequent_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 ["lang", "phrase", "size", "n"])
 
 
+def _frequent_keys(keys: DataFrame, least: int) -> DataFrame:
+    """(shard, keys): the keys of each shard that occur ``least`` times in all of them."""
+    # A key stands once for each shard that has it, so these windows stay small.
+    return written(keys.withColumn("all", F.sum("n").over(Window.partitionBy("key"))).where(F.col("all") >= least)
+                   .groupBy("shard").agg(F.collect_list("key").alias("keys")), "phrase-keys")
+
+
 def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
     """Counts of phrases of one to four words of ``docs`` (lang, text), and of all words.
 
@@ -223,12 +253,12 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame,
     ``least`` times or more, the second (lang, n).
     """
     shards = written(docs.mapInArrow(_to_shards, SHARD_SCHEMA), "phrase-shards")
-    keys = shards.select("shard", "lang", "hashes", "ids").mapInArrow(_word_and_pair_keys, "shard string, key bigint, n bigint")
-    # A key stands once for each shard that has it, so these windows stay small.
-    frequent = (keys.withColumn("all", F.sum("n").over(Window.partitionBy("key"))).where(F.col("all") >= least)
-                .groupBy("shard").agg(F.collect_list("key").alias("keys")))
-    frequent = written(frequent, "phrase-keys")
-    counts = (shards.drop("n").join(frequent, "shard")
+    indexed, sent = shards.select("shard", "lang", "hashes", "ids"), "shard string, key bigint, n bigint"
+    short = _frequent_keys(indexed.mapInArrow(_word_and_pair_keys, sent), least)
+    long = _frequent_keys(indexed.join(short, "shard").mapInArrow(_three_word_keys, sent), least)
+    known = short.join(long.withColumnRenamed("keys", "more"), "shard", "left").select(
+        "shard", F.when(F.col("more").isNull(), F.col("keys")).otherwise(F.concat("keys", "more")).alias("keys"))
+    counts = (shards.drop("n").join(known, "shard")
               .mapInArrow(_frequent_phrases, "lang string, phrase string, size int, n bigint")
               .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
     return written(counts, "phrases"), shards.groupBy("lang").agg(F.sum("n").alias("n"))
