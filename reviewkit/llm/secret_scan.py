@@ -27,7 +27,7 @@ FORMATS = {
 }
 RANDOM = "entropy"
 WINDOW = 20
-CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
+CANDIDATE = rf"[A-Za-z0-9+/_-]{{{WINDOW},}}={{0,2}}"
 # Character classes: the first whose pattern a candidate matches sets the bits per character it has to reach.
 CLASSES = (
     (r"^[0-9]+$", 5.0),                                # numbers are no keys: 5 bits are out of reach
