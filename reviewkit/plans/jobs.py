@@ -8,13 +8,17 @@ and a caller can inspect the result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewkit.operators import reviews as R
 from reviewkit.operators import sentiment as S
+from reviewkit.operators.reconcile import column_figures
 from reviewkit.plans import queries as Q
 from reviewkit.plans import reports
+from reviewkit.sources.delimited import scan_businesses, scan_friendships, scan_reviews
 from reviewkit.sources.sinks import append_report, write_ranking, write_table
 from reviewkit.sources.tables import InputTables, review_quarantine
 from reviewkit.streaming.results import append_batch, read_log
@@ -41,6 +45,22 @@ def load_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, s
     return paths
 
 
+def import_exports(spark: SparkSession, reviews: str, businesses: str, friendships: str, out_dir: str) -> DataFrame:
+    """Write the typed tables of three delimited exports under ``out_dir``; return the figures of their columns.
+
+    The figures (see ``column_figures``) are those of the written tables, so
+    they show what a later job will read.
+    """
+    loaded = {"reviews": scan_reviews(spark, reviews), "businesses": scan_businesses(spark, businesses),
+              "friendships": scan_friendships(spark, friendships)}
+    figures = []
+    for name, table in loaded.items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        write_table(table, path)
+        figures.append(column_figures(spark.read.schema(table.schema).parquet(path), name))
+    return reduce(DataFrame.unionByName, figures)
+
+
 def row_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Input row counts as report rows in section '1'."""
     counts = Q.input_row_counts(spark, data_dir)

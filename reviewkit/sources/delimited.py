@@ -2,9 +2,9 @@
 tables, and the two word lists.
 
 These read the original export formats (a header line, tab or comma
-separators, double-quoted fields holding a leading digit) with Spark's own
-readers and declared schemas.  A header line repeated inside a file is
-dropped, and fields are bound by position.
+separators, double quotes around values that need them) with Spark's own
+readers.  The header is learned from the file, so its names may be any, and
+every copy of it is dropped.  Fields are bound by position.
 """
 
 from __future__ import annotations
@@ -14,15 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from reviewkit.operators.common import global_rank
-from reviewkit.sources.tables import BUSINESS_SCHEMA, STOPWORD_TRIM
+from reviewkit.sources.tables import (
+    BUSINESS_SCHEMA, FRIENDSHIP_SCHEMA, REVIEW_LANDING_SCHEMA, STOPWORD_TRIM, decode_reviews, load_businesses,
+    load_friendships,
+)
 
-REVIEW_TEXT_SCHEMA = StructType([
-    StructField("review_id", StringType()),
-    StructField("user_id", StringType()),
-    StructField("business_id", StringType()),
-    StructField("review_text", StringType()),
-    StructField("review_date", StringType()),
-])
+REVIEW_EXPORT_COLUMNS = REVIEW_LANDING_SCHEMA.names[:5]  # exports lack the time of delivery
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -46,41 +43,45 @@ def split_fields(lines: DataFrame, columns: list[str], sep: str | None = "\t") -
     return lines.select(*[F.get(parts, i).alias(name) for i, name in enumerate(columns)])
 
 
-def _csv(spark: SparkSession, path: str, schema: StructType, sep: str) -> DataFrame:
-    df = (spark.read.schema(schema)
-          .option("header", True).option("sep", sep)
-          .option("quote", '"').option("escape", '"')
-          .option("mode", "PERMISSIVE")
-          .csv(path))
-    first = schema.fields[0].name
-    # A header repeated inside a file reads as a data row holding the names.
-    return df.where(F.col(first).isNull() | (F.col(first) != F.lit(first)))
+def read_export(spark: SparkSession, path: str, columns: list[str], sep: str = "\t", multi_line: bool = True) -> DataFrame:
+    """The rows of a delimited file or folder of files, as text under ``columns``.
+
+    The first row of the first file, by name, is the header; every row equal to
+    it is dropped, wherever it stands.  A quoted value may hold separators,
+    quotes (doubled) and line breaks.  An unquoted empty value is null, a missing
+    field too, and fields beyond ``columns`` are ignored.
+
+    A file that may hold line breaks within values is read by one task, so large
+    exports should come as many files.  ``multi_line=False`` lets Spark split
+    files whose values hold none.
+    """
+    reader = (spark.read.schema(StructType([StructField(name, StringType()) for name in columns]))
+              .options(sep=sep, quote='"', escape='"', lineSep="\n", multiLine=multi_line, enforceSchema=True))
+    rows = reader.csv(path)
+    files = sorted(rows.inputFiles())
+    header = reader.csv(files[0]).first() if files else None
+    if header is None:
+        return rows
+    same = F.lit(True)
+    for name in columns:
+        same = same & F.col(name).eqNullSafe(F.lit(header[name]))
+    return rows.where(~same)
 
 
 def scan_businesses(spark: SparkSession, path: str) -> DataFrame:
-    """Typed businesses from a tab-separated export with a header."""
-    from reviewkit.sources.tables import load_businesses
-    return load_businesses(_csv(spark, path, BUSINESS_SCHEMA, "\t"))
+    """Typed businesses from a tab-separated export; numbers that can't be read are null."""
+    rows = read_export(spark, path, BUSINESS_SCHEMA.names)
+    return load_businesses(rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in BUSINESS_SCHEMA]))
 
 
 def scan_reviews(spark: SparkSession, path: str) -> DataFrame:
-    """Raw review fields from a tab-separated export with a header (text still base64)."""
-    return _csv(spark, path, REVIEW_TEXT_SCHEMA, "\t")
+    """Typed reviews, without ``ingested_at``, from a tab-separated export: decoded texts and instants."""
+    return decode_reviews(read_export(spark, path, REVIEW_EXPORT_COLUMNS))
 
 
-def scan_friendships(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """(src, dst) from a comma-separated edge list with a header, bound by position.
-
-    With ``infer`` the reader infers column types from the data (an extra
-    pass over the file) and the two columns are then renamed; by default
-    both are read as strings.
-    """
-    if infer:
-        df = (spark.read.option("header", True).option("inferSchema", True)
-              .option("quote", '"').option("escape", '"').csv(path))
-        return df.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(df.columns[:2], ("src", "dst"))])
-    schema = StructType([StructField("src", StringType()), StructField("dst", StringType())])
-    return _csv(spark, path, schema, ",")
+def scan_friendships(spark: SparkSession, path: str) -> DataFrame:
+    """Typed edges (src, dst) from a comma-separated export."""
+    return load_friendships(read_export(spark, path, FRIENDSHIP_SCHEMA.names, ","))
 
 
 def scan_stopwords(spark: SparkSession, path: str) -> DataFrame:

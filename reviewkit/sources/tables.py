@@ -145,13 +145,14 @@ def decode_reviews(raw: DataFrame) -> DataFrame:
 
     ``review_text`` is unquoted, base64-decoded and read as UTF-8;
     ``review_date`` is Unix seconds in text turned into a UTC timestamp.
-    Anything undecodable becomes null (see ``review_quarantine``).
+    Anything undecodable becomes null (see ``review_quarantine``).  Exports have
+    no ``ingested_at``; the result then lacks it too.
     """
     return raw.select(
         "review_id", "user_id", "business_id",
         decode_base64_text("review_text").alias("review_text"),
         parse_epoch_seconds("review_date").alias("review_date"),
-        "ingested_at",
+        *[c for c in raw.columns if c == "ingested_at"],
     )
 
 
