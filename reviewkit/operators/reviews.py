@@ -7,7 +7,7 @@ collapsed map-side and never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -178,19 +178,15 @@ def current_reviews(raw_reviews: DataFrame) -> DataFrame:
     return decode_reviews(latest_deliveries(raw_reviews))
 
 
+def delivery_order(prefix: str = "") -> Column:
+    """What decides between deliveries of one review: the greatest wins, and null is lowest."""
+    return F.struct(*[F.col(prefix + c).alias(c) for c in ("ingested_at", "review_text", "review_date", "user_id", "business_id")])
+
+
 def latest_deliveries(raw_reviews: DataFrame) -> DataFrame:
     """The raw row that wins for each review_id (see ``current_reviews``)."""
-    order = F.struct(
-        "ingested_at",
-        F.col("review_text").isNotNull().alias("has_text"), F.col("review_text"),
-        F.col("review_date").isNotNull().alias("has_date"), F.col("review_date"),
-        "user_id", "business_id",
-    )
-    winner = F.max_by(F.struct("review_id", "user_id", "business_id", "review_text",
-                               "review_date", "ingested_at"), order)
-    return (raw_reviews.groupBy("review_id").agg(winner.alias("w"))
-            .select("w.review_id", "w.user_id", "w.business_id", "w.review_text",
-                    "w.review_date", "w.ingested_at"))
+    return (raw_reviews.groupBy("review_id").agg(F.max(delivery_order()).alias("w"))
+            .select("review_id", "w.user_id", "w.business_id", "w.review_text", "w.review_date", "w.ingested_at"))
 
 
 MICROS_30_DAYS = 30 * 86_400 * 1_000_000

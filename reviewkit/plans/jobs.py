@@ -1,5 +1,5 @@
-"""Batch jobs with outputs: typed tables, the quarantine, reports, the
-ranking file and the current-reviews table.
+"""Batch jobs with outputs: typed tables, the quarantine, reports and the
+ranking file.
 
 Each job reads a data folder, writes under an output folder given by the
 caller and returns the DataFrame it reports, so a scheduler can run it
@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewkit.operators import reviews as R
 from reviewkit.operators import sentiment as S
 from reviewkit.operators.reconcile import column_figures
 from reviewkit.plans import queries as Q
@@ -21,7 +20,6 @@ from reviewkit.plans import reports
 from reviewkit.sources.delimited import scan_businesses, scan_friendships, scan_reviews
 from reviewkit.sources.sinks import append_report, write_ranking, write_table
 from reviewkit.sources.tables import InputTables, review_quarantine
-from reviewkit.streaming.results import append_batch, read_log
 
 
 def load_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
@@ -88,25 +86,3 @@ def sentiment_ranking(spark: SparkSession, data_dir: str, out_path: str, k: int
     scores = S.business_sentiment(t.reviews(), t.stopwords(), t.lexicon())
     write_ranking(S.sentiment_ranking(scores), out_path)
     return S.top_sentiment_businesses(scores, k)
-
-
-def merge_reviews(deliveries: DataFrame, table_path: str, batch_id: int = 0) -> None:
-    """Merge raw review deliveries into the current-reviews table at ``table_path``.
-
-    The table is a log of the latest delivery per review id of every merge;
-    reading it (``current_reviews``) picks the greatest delivery per id.
-    The choice depends only on the set of deliveries, so an older delivery
-    never replaces a newer one and merging the same input again changes
-    nothing.
-    """
-    append_batch(R.latest_deliveries(deliveries), batch_id, table_path)
-
-
-def current_reviews(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current-reviews table: one decoded row per review id."""
-    return R.current_reviews(read_log(spark, table_path).drop("_batch_id"))
-
-
-def compact_reviews(spark: SparkSession, table_path: str, new_table_path: str) -> None:
-    """Rewrite a current-reviews table into a new folder holding one row per id."""
-    merge_reviews(R.latest_deliveries(read_log(spark, table_path).drop("_batch_id")), new_table_path)

@@ -9,6 +9,7 @@ stay reusable on any DataFrame of the same shape.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewkit.operators import businesses as B
 from reviewkit.operators.common import row_counts
@@ -20,6 +21,8 @@ from reviewkit.operators import reviews as R
 from reviewkit.operators import estimates as X
 from reviewkit.operators import sentiment as S
 from reviewkit.operators import text as TX
+from reviewkit.plans import merges
+from reviewkit.session import scratch_path
 from reviewkit.sources.tables import InputTables, review_quarantine
 
 
@@ -145,8 +148,23 @@ def unknown_business_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current-reviews table built from every delivery in the folder."""
-    return R.current_reviews(_t(spark, data_dir).raw("reviews"))
+    """Current-reviews table into which every delivery in the folder was merged."""
+    table = scratch_path(spark, "current-reviews")
+    merges.merge_reviews(_t(spark, data_dir).raw("reviews"), table)
+    return merges.current_reviews(spark, table)
+
+
+def refresh_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and polarity per business and year, after the deliveries of three periods were applied in turn."""
+    t, table = _t(spark, data_dir), scratch_path(spark, "yearly-summary")
+    deliveries = t.raw("reviews")
+    first, last = deliveries.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+    period = F.floor(3 * F.try_divide(F.unix_micros("ingested_at") - F.unix_micros(F.lit(first)),
+                                      F.unix_micros(F.lit(last)) - F.unix_micros(F.lit(first))))
+    for k in range(3):
+        batch = deliveries.where(F.least(F.coalesce(period, F.lit(0)), F.lit(2)) == k)
+        merges.refresh_summary(batch, t.stopwords(), t.lexicon(), table)
+    return merges.yearly_summary(spark, table)
 
 
 def review_business_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewkit.plans.merges import current_reviews
 from reviewkit.session import scratch_path
 from reviewkit.sources.tables import InputTables
 from reviewkit.streaming import jobs as J
@@ -44,7 +45,7 @@ def stream_current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-reviews table, merged micro-batch by micro-batch."""
     src = InputTables(spark, data_dir).stream_path("reviews")
     out = _run(spark, "current_reviews", lambda o, c: J.run_current_reviews(spark, src, o, c))
-    return J.read_current_reviews(spark, out)
+    return current_reviews(spark, out)
 
 
 def stream_ingest_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

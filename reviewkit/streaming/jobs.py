@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewkit.functions.decode import utf8_length
-from reviewkit.operators.reviews import latest_deliveries
 from reviewkit.operators.sentiment import scored_review_rows
+from reviewkit.plans.merges import merge_reviews
 from reviewkit.sources.tables import (
     FRIENDSHIP_SCHEMA, REVIEW_LANDING_SCHEMA, decode_reviews,
 )
-from reviewkit.streaming.results import append_batch, read_keyed, read_log
+from reviewkit.streaming.results import append_batch, read_keyed
 
 # Seconds after which a delivery counts as late relative to its review instant.
 LATE_AFTER_SECONDS = 7 * 24 * 3600
@@ -129,27 +129,18 @@ def read_user_review_stats(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_current_reviews(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Merge each micro-batch of deliveries into the current-reviews log.
+    """Merge each micro-batch of deliveries into the current-reviews table at ``out_dir``.
 
-    A micro-batch contributes its latest raw delivery per review id; the
-    current table picks, per id, the greatest delivery over all batches.
-    That choice depends only on the set of deliveries, so an older
-    delivery never replaces a newer one and a replayed batch changes
-    nothing.
+    A delivery older than the stored one never replaces it, and a micro-batch
+    that runs again changes nothing (see ``reviewkit.plans.merges``).
     """
-    raw = review_stream(spark, source)
-    writer = (raw.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: append_batch(latest_deliveries(df), batch_id, out_dir))
+    writer = (review_stream(spark, source).writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, batch_id: merge_reviews(df, out_dir))
               .queryName("current_reviews"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_current_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = read_log(spark, out_dir).drop("_batch_id")
-    return decode_reviews(latest_deliveries(log))
-
-
 def run_drop_exact_copies(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                           watermark: str | None = None,
                           available_now: bool = True) -> StreamingQuery:

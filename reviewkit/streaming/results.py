@@ -39,11 +39,6 @@ def read_keyed(spark: SparkSession, out_dir: str, keys: Sequence[str],
             .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
 
 
-def read_log(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every logged row, batch id included (for merges that read the whole log)."""
-    return spark.read.parquet(log_path(out_dir))
-
-
 def compact_keyed(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str],
                   new_out_dir: str) -> None:
     """Write the current keyed table into a new result folder as one batch.

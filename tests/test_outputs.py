@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from reviewkit.operators import sentiment as S
-from reviewkit.plans import jobs, reports
+from reviewkit.plans import jobs, merges, reports
 from reviewkit.sources import delimited as D
 from reviewkit.sources import sinks
 from reviewkit.sources import tables as T
@@ -87,21 +87,11 @@ def test_delimited_scans_round_trip(spark):
     assert [(r.x, r.y, r.z) for r in fields] == [("a", "b", None), ("b", "c", None)]
 
 
-def test_load_tables_and_merge_jobs(spark, odd_dir):
+def test_load_tables_job(spark, odd_dir):
     out = os.path.join(_scratch(), "typed")
     paths = jobs.load_tables(spark, odd_dir, out)
     raw = pd.read_parquet(f"{odd_dir}/reviews.parquet")
     assert spark.read.parquet(paths["reviews"]).count() == len(raw)
-    table = os.path.join(_scratch(), "current")
-    deliveries = T.InputTables(spark, odd_dir).raw("reviews")
-    first, second = deliveries.randomSplit([0.5, 0.5], seed=3)
-    jobs.merge_reviews(second, table, 1)
-    jobs.merge_reviews(first, table, 2)
-    jobs.merge_reviews(second, table, 3)
-    merged = jobs.current_reviews(spark, table)
-    assert merged.count() == raw.review_id.nunique()
-    from reviewkit.operators.reviews import current_reviews
-    assert sorted(merged.collect()) == sorted(current_reviews(deliveries).collect())
 
 
 def _split_reviews(spark, odd_dir, n_parts=3):
@@ -179,7 +169,7 @@ def test_other_streams_match_batch(spark, odd_dir):
 
     typed = T.decode_reviews(df)
     out = run(J.run_current_reviews, "current")
-    assert sorted(J.read_current_reviews(spark, out).collect()) == sorted(R.current_reviews(df).collect())
+    assert sorted(merges.current_reviews(spark, out).collect()) == sorted(R.current_reviews(df).collect())
     out = run(J.run_user_review_stats, "users")
     got = {r.user_id: (r.n_reviews, r.avg_length) for r in J.read_user_review_stats(spark, out).collect()}
     want = {r.user_id: (r.n_reviews, r.avg_length) for r in R.user_review_stats(typed).collect()}
