@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewkit.operators import businesses as B
 from reviewkit.operators.common import row_counts
+from reviewkit.operators import geography as GEO
 from reviewkit.operators import graph as G
 from reviewkit.operators import graph_algorithms as GA
 from reviewkit.operators import learning as L
@@ -341,6 +342,11 @@ def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.late_delivery_report(_t(spark, data_dir).reviews())
 
 
+def nearest_competitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest other business that shares a category with each business."""
+    return GEO.nearest_competitors(_t(spark, data_dir).businesses())
+
+
 # Reports --------------------------------------------------------------------
 
 def review_statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
