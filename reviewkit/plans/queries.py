@@ -17,6 +17,7 @@ from reviewkit.operators import geography as GEO
 from reviewkit.operators import graph as G
 from reviewkit.operators import graph_algorithms as GA
 from reviewkit.operators import learning as L
+from reviewkit.operators import overlaps as O
 from reviewkit.operators import profiles as P
 from reviewkit.operators import reviews as R
 from reviewkit.operators import estimates as X
@@ -347,6 +348,17 @@ def nearest_competitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return GEO.nearest_competitors(_t(spark, data_dir).businesses())
 
 
+def reviewer_overlap_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses with two or more common reviewers, and how similar their sets of reviewers are."""
+    return O.reviewer_overlap(_t(spark, data_dir).raw("reviews"))
+
+
+def friend_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose friends review the same businesses after them."""
+    t = _t(spark, data_dir)
+    return O.friend_influence(t.friendships(), t.reviews())
+
+
 # Reports --------------------------------------------------------------------
 
 def review_statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
