@@ -40,16 +40,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS,
     Labels take turns, so a rare one is not drowned; within a label the order
     is that of a hash of the id.  At most ``rows`` ids are chosen, and texts of
     over ``chars`` characters are not learned from.  Null ids, labels and texts
-    are left out, and a repeated id counts once, with its smallest label.
+    are left out, and a repeated id counts once, with its smallest label and text.
     """
     labels = (labels.where("id is not null and label is not null")
               .groupBy("id").agg(F.min("label").alias("label")))
-    shares = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
+    counts = labels.groupBy("label").count()
+    shares = {r["label"]: r["count"] for r in counts.collect()}
+    # Hashes spread evenly, so the first ``rows`` of a label have, but for luck, less than twice their share.
+    place = F.xxhash64("id") / float(1 << 64) + 0.5
+    first = labels.join(counts, "label").where(place <= F.lit(2.0 * rows) / F.col("count"))
     turn = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = (labels.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= rows)
+    chosen = (first.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= rows)
               .orderBy("turn", "label").limit(rows).select("id", "label"))
     found = (docs.where(F.length("text") <= chars).join(F.broadcast(chosen), "id")
-             .select("id", "label", "text").toArrow().sort_by([("id", "ascending"), ("text", "ascending")]))
+             .groupBy("id", "label").agg(F.min("text").alias("text")).toArrow().sort_by("id"))
     kept = found.column("label").to_pylist()
     total = sum(shares.values())
     weights = np.array([shares[x] / total * len(kept) / kept.count(x) for x in shares if x in kept] or [1.0])

@@ -36,7 +36,7 @@ _LETTERS_ONLY[65:91] = np.arange(97, 123)
 
 @dataclass
 class LanguageModel:
-    """Embeddings of hashed subwords, softmax weights, temperature and rejection limit."""
+    """Embeddings of hashed subwords, the last of which is zero, softmax weights, temperature and rejection limit."""
 
     languages: list[str]
     embeddings: np.ndarray
@@ -46,17 +46,22 @@ class LanguageModel:
     limit: float = 0.0
 
 
-def _buckets(data: np.ndarray) -> list[np.ndarray]:
-    """For each subword length, the bucket of the subword at every byte."""
+def _buckets(data: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """For each subword length, the bucket of the subword at every byte; the last one where it would pass the end of its text."""
     data = _LETTERS_ONLY[data]
-    return [(textarrays.gram_hashes(data, n) >> np.uint32(32 - BUCKET_BITS)) + np.uint32(i << BUCKET_BITS)
-            for i, n in enumerate(GRAMS)]
+    found = []
+    for i, n in enumerate(GRAMS):
+        at = (textarrays.gram_hashes(data, n) >> np.uint32(32 - BUCKET_BITS)) + np.uint32(i << BUCKET_BITS)
+        for k in range(1, n):
+            at[ends[ends >= k] - k] = len(GRAMS) << BUCKET_BITS
+        found.append(at)
+    return found
 
 
 def mean_embeddings(texts: pa.Array, embeddings: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """(first text, mean subword embedding of each text) for runs of texts."""
     for piece in textarrays.pieces(texts):
-        total = sum(textarrays.sums(embeddings[at], piece.bounds) for at in _buckets(piece.raw))
+        total = sum(textarrays.sums(embeddings[at], piece.bounds) for at in _buckets(piece.raw, piece.bounds[1:]))
         yield piece.first, total / np.maximum(np.diff(piece.bounds), 1)[:, None] / len(GRAMS)
 
 
@@ -69,7 +74,8 @@ def fit(sample: Sample, seed: int = 11, epochs: int = EPOCHS) -> LanguageModel:
     """Fit a model; one text in five calibrates it.  Without any text, every text is unknown."""
     languages = sorted(set(sample.labels))
     rng = np.random.default_rng(seed)
-    model = LanguageModel(languages, rng.normal(0, 0.1, (len(GRAMS) << BUCKET_BITS, DIMS)).astype(np.float32),
+    embeddings = np.append(rng.normal(0, 0.1, (len(GRAMS) << BUCKET_BITS, DIMS)), np.zeros((1, DIMS)), axis=0)
+    model = LanguageModel(languages, embeddings.astype(np.float32),
                           np.zeros((len(languages), DIMS)), np.zeros(len(languages)))
     if not languages:
         return model
@@ -91,7 +97,7 @@ def fit(sample: Sample, seed: int = 11, epochs: int = EPOCHS) -> LanguageModel:
                 data = data[start:start + size]
             if not len(data):
                 continue
-            at = np.concatenate(_buckets(data))
+            at = np.concatenate(_buckets(data, np.array([len(data)])))
             pooled = model.embeddings[at].mean(axis=0)
             gradient = _softmax(model.weights @ pooled + model.bias)
             gradient[labels[i]] -= 1
@@ -100,6 +106,7 @@ def fit(sample: Sample, seed: int = 11, epochs: int = EPOCHS) -> LanguageModel:
             model.weights -= rate * np.outer(gradient, pooled)
             model.bias -= 0.02 * rate * gradient
             np.subtract.at(model.embeddings, at, (rate * back * 20 / len(at)).astype(np.float32))
+            model.embeddings[-1] = 0
     check = np.flatnonzero(held) if held.any() else learn
     pooled = np.concatenate([v for _, v in mean_embeddings(sample.texts, model.embeddings)])[check]
     logits = pooled @ model.weights.T + model.bias

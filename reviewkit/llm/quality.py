@@ -46,17 +46,18 @@ class QualityModel:
 def document_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first text, word hashes, bounds per text) for runs of texts.
 
-    A word that ends a pair seen up to ``REPEAT_SPAN`` words earlier counts as
-    one and the same word, whatever it is, so that repetition has a vector.
+    A word that ends a pair seen up to ``REPEAT_SPAN`` words earlier in its text
+    counts as one and the same word, whatever it is, so that repetition has a vector.
     """
     for piece in textarrays.pieces(texts):
         found = textarrays.tokens(piece, textarrays.WORDS_AND_MARKS)
         h = found.hashes
+        text = np.repeat(np.arange(len(found.bounds) - 1), np.diff(found.bounds))
         pairs = h.copy()
-        pairs[1:] += textarrays.mix(h[:-1])
+        pairs[1:] += np.where(text[1:] == text[:-1], textarrays.mix(h[:-1]), np.uint64(0))
         repeated = np.zeros(len(h), bool)
         for gap in range(1, REPEAT_SPAN + 1):
-            repeated[gap:] |= pairs[gap:] == pairs[:-gap]
+            repeated[gap:] |= (pairs[gap:] == pairs[:-gap]) & (text[gap:] == text[:-gap])
         yield piece.first, np.where(repeated, np.uint64(REPEATED), h), found.bounds
 
 

@@ -37,7 +37,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     sample = _sample(docs, table(spark, data_dir, "labels"), "toxic", fold("doc_id", 5) != 0, toxicity.SAMPLE_ROWS)
     scores = toxicity.score_toxicity(docs, toxicity.fit(sample))
-    return scores.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
+    return scores.select("doc_id", fold("doc_id", 5).eqNullSafe(0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
@@ -63,7 +63,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     sample = _sample(docs, table(spark, data_dir, "labels"), "quality", fold("doc_id", 5) != 0, quality.SAMPLE_ROWS)
     scores = quality.score_quality(docs, quality.fit(sample))
-    return scores.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
+    return scores.select("doc_id", fold("doc_id", 5).eqNullSafe(0).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
@@ -118,7 +118,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of each document, learned from two thirds of them."""
     docs = table(spark, data_dir, "documents")
     found = language_id.identify_languages(docs, language_model(docs, fold("doc_id", 3) != 1), ["doc_id"])
-    return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score", "accepted")
+    return found.select("doc_id", fold("doc_id", 3).eqNullSafe(1).alias("held_out"), "lang_pred", "score", "accepted")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,10 +58,12 @@ class ToxicityModel:
 def _features(piece: textarrays.Piece) -> tuple[textarrays.Tokens, np.ndarray, np.ndarray, np.ndarray]:
     """Words of a piece, the character run at every byte, and each word's range of runs."""
     words = textarrays.tokens(piece, textarrays.LETTERS)
-    data = np.concatenate([[32], _LETTERS_ONLY[piece.raw], [32]]).astype(np.uint8)
+    data = np.insert(_LETTERS_ONLY[piece.raw], piece.bounds, np.uint8(32))  # a space before and after every text
     grams = textarrays.gram_hashes(data, GRAM) >> np.uint32(32 - GRAM_BITS)
-    # In ``data`` a word begins one place later, so its start is that of the byte before it.
-    return words, grams, words.starts, np.maximum(words.ends + 2 - GRAM + 1, words.starts)
+    # In text t of ``data`` a word begins t + 1 places later, so the byte before it is t places after its start.
+    text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+    low = words.starts + text
+    return words, grams, low, np.maximum(words.ends + text + 2 - GRAM + 1, low)
 
 
 def gather_evidence(texts: pa.Array, toxic: np.ndarray) -> Evidence:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reviewkit.llm import html_text, language_id, quality, queries, toxicity, vector_graph
+from reviewkit.llm import html_text, labelled, language_id, quality, queries, textarrays, toxicity, vector_graph
 from reviewkit.llm.labelled import Sample
 
 ODD = [(1, None), (2, ""), (3, "12 %% 34"), (None, "the the the"), (3, "x" * 300_000)]
@@ -22,9 +22,43 @@ def folder(data_root):
 
 @pytest.mark.parametrize(("query", "label", "least"), [
     (queries.document_quality, "quality", 0.95), (queries.document_toxicity, "toxic", 0.9)])
-def test_held_out_accuracy(spark, folder, query, label, least):
-    rows = query(spark, folder).join(queries.table(spark, folder, "labels"), "doc_id").where("held_out")
+def test_held_out_accuracy(spark, data_root, query, label, least):
+    folder = os.path.join(data_root, "sf0.1")  # smaller tables hold a handful of toxic documents
+    rows = query(spark, folder).join(queries.table(spark, folder, "labels"), "doc_id").where("held_out").cache()
     assert rows.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least
+    found, named, right = rows.agg(F.sum("predicted"), F.sum(label), F.sum(F.col("predicted") * F.col(label))).first()
+    assert right / found >= 0.8 and right / named >= 0.8  # precision and recall of label 1
+
+
+WORDS = ["bad", "words", "here", "the", "the the", "other", "ünd", "123", "!!", "a"]
+
+
+def test_a_text_scores_the_same_alone_and_among_others():
+    pick = np.random.default_rng(6)
+    texts = [" ".join(pick.choice(WORDS, pick.integers(0, 5))) for _ in range(200)]
+    labels = [int("bad" in t) for t in texts]
+    sample = Sample(pa.array(texts, pa.string()), labels, np.ones(len(texts)))
+    language = language_id.fit(Sample(sample.texts, [str(x) for x in labels], sample.weights))
+    good, toxic = quality.fit(sample), toxicity.fit(sample)
+
+    def features(rows: list[str]) -> list[np.ndarray]:
+        array = pa.array(rows, pa.string())
+        found = [np.concatenate([v for _, v in language_id.mean_embeddings(array, language.embeddings)]),
+                 np.concatenate([v for _, v, _ in quality.document_vectors(array, good.words, good.vectors)])]
+        words = [toxicity.word_inputs(piece, toxic.evidence) for piece in textarrays.pieces(array)]
+        return found + [np.array([inputs[a:b].sum(axis=0) for inputs, bounds in words for a, b in zip(bounds[:-1], bounds[1:])])]
+
+    together, after_copy = features(texts), features([t for t in texts for _ in range(2)])
+    for i, text in enumerate(texts):
+        for alone, all_rows, copies in zip(features([text]), together, after_copy):
+            assert np.allclose(alone[0], all_rows[i]) and np.allclose(alone[0], copies[2 * i + 1])
+
+
+def test_samples_are_bounded_where_ids_repeat(spark):
+    docs = spark.range(3000).selectExpr("id % 30 as id", "concat('text ', id) as text")
+    labels = spark.range(3000).selectExpr("id % 40 as id", "id % 2 as label")
+    sample = labelled.labelled_sample(docs, labels, rows=10)
+    assert len(sample.texts) <= 10 and set(sample.labels) == {0, 1}
 
 
 def test_held_out_languages(spark, folder):
