@@ -1,12 +1,13 @@
 """Removal of lines and sentences that recur across documents.
 
 Lines are cut at sentence ends, so that a passage inside a longer line is found
-as well.  The parts are parsed by a tree of fixed depth, as logs are: the number
-of words, then the leading words, then the rest.  Words with digits are variable
-fields.  In a longer part the rest is cut into ``SPANS`` spans, any one of which
-may vary as well.  A part whose template occurs in enough different texts, or
-that occurs word for word in two, is kept in the first of them, in the order of
-a hash, and dropped from the others.
+as well.  Prose recurs by chance, so a sentence counts as recurring only if it is
+long enough and the same word for word.  Other lines, such as menus and notices,
+are parsed by a tree of fixed depth, as logs are: the number of words, then the
+leading words, then the rest.  Words with digits are variable fields.  In a longer
+line the rest is cut into ``SPANS`` spans, any one of which may vary as well.  What
+recurs is kept in the first text that has it, in the order of a hash, and dropped
+from the others.
 
 All of it is DataFrame operations.  Only hashes of templates are shuffled to
 be counted, and equal texts count once.
@@ -24,36 +25,39 @@ LEADING = 2
 SPANS = 4
 SPAN_WORDS = 2       # a line with fewer words than this in a span has no variable span
 LEAST_WORDS = 3
+COPIED_WORDS = 6     # the fewest of a sentence that is compared word for word
 LEAST_TEXTS = 3      # with a template
 LEAST_COPIES = 2     # with the same words
 # After the white space that follows a full stop and closing quotes, or after a full-width stop.
 SENTENCE_END = r"(?<=\s)(?<=[.!?…][\"'”’)\]]{0,2}\s)|(?<=[。！？])"
 
 
-def template_keys(line: Column) -> Column:
-    """Hashes of a line's words, odd, and of the templates that it fits, even; none for one of under ``LEAST_WORDS`` words."""
-    fields = line.rlike("[0-9]")
-    masked = F.when(fields, F.regexp_replace(line, r"[^\s0-9]*[0-9]\S*", "<*>")).otherwise(line)
+PROSE = r"[.!?…。！？][\"'”’)\]]{0,2}\s*$"
 
-    def keys(words: Column) -> Column:
+
+def template_keys(part: Column, whole: Column) -> Column:
+    """Hashes of a part's words, odd, and of the templates that it fits, even; ``whole`` parts are all of their line."""
+    none = F.array().cast("array<bigint>")
+    copied = F.when(part.rlike(rf"\S(\s+\S+){{{COPIED_WORDS - 1}}}"), F.array(F.xxhash64(F.trim(part)).bitwiseOR(F.lit(1)))).otherwise(none)
+    masked = F.when(part.rlike("[0-9]"), F.regexp_replace(part, r"[^\s0-9]*[0-9]\S*", "<*>")).otherwise(part)
+
+    def leaves(words: Column) -> Column:
         size = F.size(words)
         width = F.ceil((size - LEADING) / F.lit(SPANS)).cast("int")
         spans = F.transform(F.sequence(F.lit(0), F.lit(SPANS - 1)),
                             lambda i: F.xxhash64(F.slice(words, i * width + LEADING + 1, width)))
         path = F.xxhash64(size, *[F.get(words, F.lit(i)) for i in range(LEADING)])
 
-        def leaves(s: Column) -> Column:
+        def but_one(s: Column) -> Column:
             return F.array(*[F.xxhash64(path, F.lit(free), *[F.get(s, F.lit(i)) for i in range(SPANS) if i != free])
                              for free in range(SPANS)])
 
-        none = F.array().cast("array<bigint>")
-        templates = (F.when(size >= LEADING + SPANS * SPAN_WORDS, F.flatten(F.transform(F.array(spans), leaves)))
-                     .when(fields, F.array(F.xxhash64(words))).otherwise(none))
-        return F.when(size < LEAST_WORDS, none).otherwise(F.concat(
-            F.array(F.xxhash64(F.trim(line)).bitwiseOR(F.lit(1))), F.transform(templates, lambda t: t.bitwiseAND(F.lit(-2)))))
+        return (F.when(size >= LEADING + SPANS * SPAN_WORDS, F.flatten(F.transform(F.array(spans), but_one)))
+                .when(size >= LEAST_WORDS, F.array(F.xxhash64(words))).otherwise(none))
 
     # A one-element array binds the words once for all their uses.
-    return F.flatten(F.transform(F.array(F.split(F.trim(masked), r"\s+")), keys))
+    templates = F.flatten(F.transform(F.array(F.split(F.trim(masked), r"\s+")), leaves))
+    return F.when(whole & ~part.rlike(PROSE), F.concat(copied, F.transform(templates, lambda t: t.bitwiseAND(F.lit(-2))))).otherwise(copied)
 
 
 def _by_place(entries: Column) -> Column:
@@ -71,20 +75,20 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          least_texts: int = LEAST_TEXTS) -> DataFrame:
     """(id, text, n_lines, n_dropped) for every row of ``docs``.
 
-    ``text`` lacks the sentences, and lines without sentence ends, whose
-    template occurs in ``least_texts`` or more different texts, or whose words
-    occur in ``LEAST_COPIES``, unless this text is the first of them; the others
+    ``text`` lacks the sentences and lines whose words occur in ``LEAST_COPIES`` or
+    more different texts, and the lines without sentence ends whose template
+    occurs in ``least_texts``, unless this text is the first of them; the others
     keep their order.  So what near copies share stays in one of them.
     ``n_dropped`` counts what is dropped, and a line of which nothing stays goes
-    with its line break.  A null text stays null and has no lines.  Blank lines
-    and sentences of one or two words always stay.  Rows with null or repeated
+    with its line break.  A null text stays null and has no lines.  Blank lines,
+    lines of one or two words and short sentences always stay.  Rows with null or repeated
     ids are answered by their own texts; other columns are ignored.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     keyed = source.withColumn("key", text_key(F.col("text")))
     parts = written(keyed.select("key", F.posexplode(F.split("text", "\n")).alias("line", "whole"))
-                    .select("key", "line", F.posexplode(F.split("whole", SENTENCE_END)).alias("place", "part"))
-                    .select("key", "line", "place", template_keys(F.col("part")).alias("templates"))
+                    .select("key", "line", "whole", F.posexplode(F.split("whole", SENTENCE_END)).alias("place", "part"))
+                    .select("key", "line", "place", template_keys(F.col("part"), F.col("part") == F.col("whole")).alias("templates"))
                     .where("size(templates) > 0"), "line-templates")
     single = parts.select(F.xxhash64("key").alias("turn"), F.explode("templates").alias("template"))
     least = F.when(F.col("template").bitwiseAND(F.lit(1)) == 1, LEAST_COPIES).otherwise(least_texts)

@@ -135,6 +135,13 @@ def test_recurring_passages_stay_once(spark):
     assert sum(t == c for t, c in zip(found[2:], copies)) == 1
 
 
+def test_short_and_varying_sentences_stay(spark):
+    texts = [f"{w} went home. Prices rose by {n} percent in May. I do not know.\nI do not know.\nPrices rose by {n} percent in June."
+             for w, n in (("Ann", 3), ("Bo", 9), ("Cy", 7), ("Di", 8))]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == dict(enumerate(texts))
+
+
 def test_mixture_meets_its_targets(spark, docs):
     weights = spark.createDataFrame([("a", 1.0, 3.0), ("b", 1.0, 1.0), (None, 40.0, 2.0)], "source string, begin double, end double")
     plan = curriculum.plan_mixture(docs, weights)
