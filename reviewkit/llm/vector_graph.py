@@ -8,7 +8,9 @@ vectors met so far, and the nearest of all shards are its answer.
 
 Nearness is the inner product.  One more coordinate gives all vectors of a
 shard the same length, which makes the largest inner product the smallest
-distance, so the graph works in an ordinary space.
+distance, so the graph works in an ordinary space.  Queries have 0 there, while
+short vectors have much, so they lie apart.  Each vector therefore also searches
+as a query of its direction would, and is linked to what that finds.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ BUILD_BEAM = 64
 SEARCH_BEAM = 128
 RELAXED = 1.35        # how much nearer a kept neighbour must be to the end of an edge to replace it
 BATCH = 1_024        # searches that take their steps together
+QUERY_BLOCK = 65_536  # queries that a task answers from one shard
 
 
 @dataclass
@@ -48,6 +51,12 @@ def lengthened(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack([scaled, rest]).astype(np.float32)
 
 
+def as_queries(vectors: np.ndarray) -> np.ndarray:
+    """Unit vectors with one more coordinate, which is 0."""
+    flat = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
+    return np.column_stack([flat, np.zeros(len(vectors))]).astype(np.float32)
+
+
 def beam_search(graph: SearchGraph, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """(points, nearness) of the ``beam`` nearest found for each query, nearest first; -1 where there are fewer."""
     n, rows = len(queries), np.arange(len(queries))[:, None]
@@ -108,8 +117,8 @@ def pruned(points: np.ndarray, of: np.ndarray, candidates: np.ndarray) -> np.nda
     return out
 
 
-def build_graph(points: np.ndarray, seed: int = 1) -> SearchGraph:
-    """A search graph over unit-length points."""
+def build_graph(points: np.ndarray, directions: np.ndarray, seed: int = 1) -> SearchGraph:
+    """A search graph over unit-length points; ``directions`` are queries like each of them."""
     n, rng = len(points), np.random.default_rng(seed)
     edges = np.full((n, 2 * DEGREE), -1, np.int32)
     middle = int(np.argmax(points @ points.mean(axis=0)))
@@ -117,9 +126,10 @@ def build_graph(points: np.ndarray, seed: int = 1) -> SearchGraph:
     edges[:, :DEGREE // 2] = rng.integers(0, n, (n, DEGREE // 2))
     graph = SearchGraph(points, edges, entries)
     for rows in np.array_split(rng.permutation(n).astype(np.int32), max(1, -(-n // BATCH))):
-        proposed, _ = beam_search(graph, points[rows], BUILD_BEAM)
+        proposed = [beam_search(graph, sought[rows], BUILD_BEAM)[0] for sought in (points, directions)]
+        candidates = np.concatenate([*proposed, edges[rows]], axis=1)
         edges[rows, DEGREE:] = -1
-        edges[rows, :DEGREE] = pruned(points, rows, np.concatenate([proposed, edges[rows]], axis=1))
+        edges[rows, :DEGREE] = pruned(points, rows, candidates)
         # Every new edge is proposed to its end as well.
         start, end = np.repeat(rows, DEGREE), edges[rows, :DEGREE].ravel()
         order = np.argsort(end, kind="stable")
@@ -149,9 +159,7 @@ def build_graph(points: np.ndarray, seed: int = 1) -> SearchGraph:
 def search_shard(vectors: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """(rows of ``vectors``, inner product in double precision) of each query's ``k`` nearest found; -1: none."""
     longest = float(np.sqrt(np.einsum("ij,ij->i", vectors, vectors).max()))
-    graph = build_graph(lengthened(vectors, longest))
-    flat = queries / np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-300)
-    flat = np.column_stack([flat, np.zeros(len(queries))]).astype(np.float32)
+    graph, flat = build_graph(lengthened(vectors, longest), as_queries(vectors)), as_queries(queries)
     found = np.concatenate([beam_search(graph, part, max(SEARCH_BEAM, 2 * k))[0]
                             for part in np.array_split(flat, max(1, -(-len(flat) // BATCH)))])
     score = np.matmul(vectors[found], queries[:, :, None])[..., 0]
@@ -202,10 +210,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
                      .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")), "graph-points")
     shards = max(1, -(-points.count() // SHARD_ROWS))
     shard = F.pmod(F.xxhash64("vector", F.lit("shard")), F.lit(shards)).cast("int")
-    dealt = points.select(shard.alias("shard"), "vector", "ids").repartition(shards, "shard")
-    asked = asked.distinct().select(F.col("id").alias("query_id"), "vector", F.explode(
-        F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-    found = (dealt.groupBy("shard").cogroup(asked.groupBy("shard"))
+    asked = asked.distinct()
+    # More queries than a task should hold are dealt to several, each of which builds the graph anew.
+    blocks = max(1, -(-asked.count() // QUERY_BLOCK))
+    dealt = points.select(shard.alias("shard"), "vector", "ids", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    asked = asked.select(F.col("id").alias("query_id"), "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"),
+                         F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+    found = (dealt.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
              .applyInArrow(lambda left, right: _search(left, right, k + 1), "query_id long, ids array<long>, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.select("query_id", F.explode("ids").alias("id"), "score").where("id <> query_id")

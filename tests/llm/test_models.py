@@ -99,6 +99,21 @@ def test_nearest_neighbours_recall_and_ties(spark):
     assert vector_graph.nearest_neighbours(rows.limit(0), rows.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("spread", [0, 0.25, 0.5, 1])
+def test_recall_for_vectors_of_any_length(spark, data_root, monkeypatch, spread):
+    table = queries.table(spark, os.path.join(data_root, "sf0.1"), "embeddings").orderBy("vec_id").toPandas()
+    x = np.stack(table["embedding"]) * np.exp(np.random.default_rng(5).normal(0, spread, (len(table), 1)))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(vector_graph, "QUERY_BLOCK", 30)
+    found = vector_graph.nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), k=20).groupBy("query_id").agg(
+        F.collect_set("vec_id").alias("ids")).collect()
+    score = x[::20] @ x.T
+    score[np.arange(len(score)), np.arange(0, len(x), 20)] = -np.inf
+    exact = np.argsort(-score, axis=1)[:, :20]
+    assert len(found) == len(exact)
+    assert np.mean([len({*exact[r["query_id"] // 20]} & {*r["ids"]}) / 20 for r in found]) >= 0.95
+
+
 def test_pages(spark):
     page = """<html><head><title>T</title></head><body><header>Site</header><div id="cookie-notice">We use cookies, ok?</div>
       <main><h1>Big  title</h1><p>One &lt;b&gt;, two.<br>three, and <b>more</b> text.<p>Second, with text &amp; more.
