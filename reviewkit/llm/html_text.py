@@ -6,8 +6,9 @@ number of punctuation marks of its blocks are its two ratios.  Both are
 smoothed over the blocks in page order and fused; paths that stay far below
 the strongest one are dropped.  Menus, footers and other parts that their tags
 or roles declare not to be the article never enter the ratios, unless an article
-is declared inside.  Forms, and parts whose names have a word such as "sidebar",
-weigh less than what is around them; a wrapper of the whole text loses nothing.
+is declared inside.  Forms, and parts with a name such as "sidebar", weigh less than
+what is around them; a wrapper of the whole text loses nothing.  Within an article
+that the page declares, the ratios decide on such parts alone; all else is kept.
 """
 
 from __future__ import annotations
@@ -51,6 +52,10 @@ ASIDE_NAMES = frozenset(
     "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted "
     "promotion recommended related replies reply respond share sharing sidebar social sponsor sponsored subscribe subscription "
     "toolbar widget".split())
+# Words that stand beside them in names of such parts, as in "related-posts"; with any other word a name says something else.
+PLAIN_NAMES = frozenset(
+    "area bar block body bottom box button buttons container content form group holder inner item items left link links list "
+    "message outer panel post posts row right section signup site slot top unit wrap wrapper".split())
 ARTICLE_ROLES = frozenset("main article".split())
 
 
@@ -58,6 +63,11 @@ ARTICLE_ROLES = frozenset("main article".split())
 CONTENT, DOUBT, ASIDE, HIDDEN = range(4)
 
 
+def _is_aside(name: str) -> bool:
+    words = {word.lower() for word in NAME_PARTS.findall(name)}
+    return not words.isdisjoint(ASIDE_NAMES) and words <= ASIDE_NAMES | PLAIN_NAMES
+
+
 def _standing(tag: str, attributes: str, in_article: bool) -> int:
     standing = ASIDE if tag in ASIDE_TAGS or tag == "header" and not in_article else DOUBT if tag == "form" else CONTENT
     for name, *values in ATTRIBUTE.findall(attributes):
@@ -67,7 +77,7 @@ def _standing(tag: str, attributes: str, in_article: bool) -> int:
         if name == "role" and value.lower() in ASIDE_ROLES:
             standing = ASIDE
         elif name in ("class", "id") and tag not in ("body", "html", "article", "main") \
-                and any(part.lower() in ASIDE_NAMES for part in NAME_PARTS.findall(value)):
+                and any(map(_is_aside, value.split())):
             standing = max(standing, DOUBT)
     return standing
 
@@ -161,13 +171,14 @@ def main_text(page: str | None) -> str:
     # Doubts count from the level that holds a fair share of the text: those around all of it say nothing.
     most = inside if inside.any() else np.ones(len(blocks), bool)
     held = np.cumsum(np.bincount(doubts[most], sizes[most]))
-    fused = fused * DOUBTFUL ** np.maximum(doubts - np.argmax(held >= LEAST_SHARE * held[-1]), 0)
+    doubts = np.maximum(doubts - np.argmax(held >= LEAST_SHARE * held[-1]), 0)
+    fused = fused * DOUBTFUL ** doubts
     if inside.any():
         fused = np.where(inside, fused, fused * OUTSIDE)
     strength = np.zeros(len(paths))
     np.maximum.at(strength, which, fused)
     kept = strength >= LEAST_SHARE * strength.max()
-    return "\n\n".join(text for (_, text, *_), path in zip(blocks, which) if kept[path])
+    return "\n\n".join(text for (_, text, *_), keep in zip(blocks, kept[which] | inside & (doubts == 0)) if keep)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -135,3 +136,16 @@ def test_names_of_wrappers_do_not_empty_a_page(wrapper):
     found = html_text.main_text(f"<body>{wrapper.format(inner)}<footer>End</footer></body>")
     assert [t for t in found.split("\n\n") if t != "Site"] == text
     assert html_text.main_text(f'<div style="display:none"><article>{inner}</article></div>') == ""
+
+
+@pytest.mark.parametrize("part", [
+    "<h1>Title</h1><p>By Ann</p>", '<section id="social-history"><h2>Social history</h2><p>It began early, in a small town.</p></section>',
+    "<ul><li>One</li><li>Two</li></ul>", "<blockquote>So it goes.</blockquote>"])
+@pytest.mark.parametrize("wrapper", ["article", "main"])
+def test_short_parts_of_an_article_stay(wrapper, part):
+    long = "".join(f"<p>Paragraph {i} of the article, which goes on for a while, as paragraphs do, and then ends.</p>" for i in range(5))
+    aside = ('<div class="related-posts"><p>Read this, too.</p></div><div class="ad">Buy now!</div><div id="comments"><p>Nice, really.</p></div>'
+             "<nav><a>Home</a></nav>")
+    for body in (part + long, long + part):
+        found = html_text.main_text(f"<body><{wrapper}>{body}{aside}</{wrapper}><footer>End</footer></body>").split("\n\n")
+        assert found == [t for t in re.split(r"<[^>]*>", body) if t]
