@@ -223,3 +223,25 @@ def test_empty_tables(spark):
                    line_templates.drop_recurring_lines(none), curriculum.plan_mixture(none, weights),
                    token_files.token_index(spark, path)):
         assert result.count() == 0
+
+
+def test_short_benchmark_items_remove_nothing(spark, tmp_path):
+    passage = " ".join(f"word{i}" for i in range(12))
+    spark.createDataFrame([(1, "Paris"), (2, passage), (3, None)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "Paris is a city"), (2, f"So {passage} it is"), (3, "Paris"), (4, None)], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()) == [1, 3, 4]
+
+
+def test_pipeline_from_documents_to_tokens(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    index = corpus_pipeline.run(spark, folder).orderBy("start").collect()
+    known = {r["doc_id"] for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id").collect()}
+    assert index and {r["doc_id"] for r in index} <= known
+    starts = [r["start"] for r in index]
+    assert starts == [sum(r["n_tokens"] for r in index[:i]) for i in range(len(index))]
+
+
+def test_pipeline_without_documents(spark, data_root, tmp_path):
+    for name in ("documents", "benchmark"):
+        spark.read.parquet(os.path.join(data_root, "sf0.001", f"{name}.parquet")).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
