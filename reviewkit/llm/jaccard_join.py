@@ -332,8 +332,9 @@ def candidate_groups(source: DataFrame, classes: DataFrame, words: int, threshol
     """(place, group) of the sets in ``classes`` that may be similar to another; all that may be share a group."""
     at_key = Window.partitionBy("key")
     met = (source.select("text").mapInArrow(partial(_keys_of, words=words, threshold=threshold), "key long, place long, bytes long")
+           .distinct()  # copies of a text become one before the rows of a key meet
            .select("key", "place", "bytes", F.min("place").over(at_key).alias("low"), F.max("place").over(at_key).alias("high"))
-           .where("low < high").select("key", "place", "bytes", "low").distinct())
+           .where("low < high").select("key", "place", "bytes", "low"))
     met = written(met, "met-at-keys")
     placed = written(key_tiles(met), "key-tiles")
     described = (placed.select(F.col("tile").alias("of"), F.col("place").alias("member")).distinct()

@@ -15,7 +15,7 @@ map-side before the only shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewkit.functions.text import normalize_piece, token_pieces, tokenize_text
@@ -23,34 +23,38 @@ from reviewkit.operators.common import global_rank, top_k
 from reviewkit.sources.tables import DECODED_REVIEWS_SQL, LOAD_LEXICON_SQL, LOAD_STOPWORDS_SQL
 
 
-# Stop words enter token filters as one array value; lists beyond this many
-# words are refused rather than copied into every task.
-MAX_STOPWORDS = 100_000
+# Stop words enter token filters as one value, dealt to this many lists by hash,
+# so that a token is compared with few of them however many there are.
+STOPWORD_LISTS = 1024
 
 
-def stopword_array(stopwords: DataFrame):
-    """The stop-word set as a scalar-subquery array column, with its size checked."""
-    words = F.collect_set("word")
-    checked = F.when(F.size(words) <= MAX_STOPWORDS, words).otherwise(
-        F.raise_error(F.lit(f"stop-word list longer than {MAX_STOPWORDS} words")))
-    return stopwords.agg(checked).scalar()
+def stopword_lists(stopwords: DataFrame) -> Column:
+    """The stop words as a scalar subquery: an array of ``STOPWORD_LISTS`` lists of words."""
+    lists = stopwords.groupBy(_list_number(F.col("word")).alias("id")).agg(F.collect_set("word").alias("words"))
+    every = stopwords.sparkSession.range(STOPWORD_LISTS).join(lists, "id", "left")
+    return every.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "words"))), lambda x: x["words"])).scalar()
+
+
+def _list_number(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(STOPWORD_LISTS)).cast("int")
+
+
+def _kept(tokens: Column) -> Column:
+    """``tokens`` longer than one character that are not in the lists of the column ``_stops``."""
+    return F.filter(tokens, lambda t: (F.char_length(t) > 1)
+                    & ~F.coalesce(F.array_contains(F.get("_stops", _list_number(t)), t), F.lit(False)))
 
 
 def review_tokens(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     """(review_id, ingested_at, tokens) for every review row, repeats kept.
 
     Tokens are the normalised pieces longer than one character that are not
-    stop words, in order, repeats kept.  The stop-word set is a bounded
-    lookup list (at most ``MAX_STOPWORDS`` words); it enters the plan once as
-    a scalar subquery.
+    stop words, in order, repeats kept.
     """
-    stops = stopword_array(stopwords)
-    pieces = F.transform(token_pieces(F.coalesce(F.col("review_text"), F.lit(""))),
-                         normalize_piece)
-    kept = F.filter(pieces, lambda t: (F.char_length(t) > 1) & ~F.array_contains(F.col("_stops"), t))
+    pieces = F.transform(token_pieces(F.coalesce(F.col("review_text"), F.lit(""))), normalize_piece)
     return (reviews.select("review_id", "ingested_at", "review_text")
-            .withColumn("_stops", stops)
-            .select("review_id", "ingested_at", kept.alias("tokens")))
+            .withColumn("_stops", stopword_lists(stopwords))
+            .select("review_id", "ingested_at", _kept(pieces).alias("tokens")))
 
 
 def tokenize(reviews: DataFrame) -> DataFrame:
@@ -60,18 +64,15 @@ def tokenize(reviews: DataFrame) -> DataFrame:
 
 def remove_stopwords(tokens: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Keep tokens longer than one character that are not stop words, in order."""
-    stops = stopword_array(stopwords)
-    kept = F.filter(F.col("tokens"),
-                    lambda t: (F.char_length(t) > 1) & ~F.array_contains(F.col("_stops"), t))
     cols = [c for c in tokens.columns if c != "tokens"]
-    return tokens.withColumn("_stops", stops).select(*cols, kept.alias("tokens"))
+    return tokens.withColumn("_stops", stopword_lists(stopwords)).select(*cols, _kept(F.col("tokens")).alias("tokens"))
 
 
 def exploded_tokens(reviews: DataFrame, stopwords: DataFrame, *carry: str) -> DataFrame:
-    """One row per kept token: the carried columns, pos (0-based) and word.
+    """One row per kept token: the carried columns, raw_pos and word.
 
-    Stop words are removed by a left-anti join against the broadcast
-    stop-word list, a hash probe per token.  ``pos`` counts kept tokens only.
+    Stop words are removed by a left-anti join.  ``raw_pos`` is the 0-based
+    place of the token among all pieces of its text.
     """
     pieces = token_pieces(F.coalesce(F.col("review_text"), F.lit("")))
     exploded = (reviews.select(*carry, F.posexplode(pieces).alias("raw_pos", "piece"))

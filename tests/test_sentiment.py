@@ -118,3 +118,9 @@ def test_attach_scores_equals_business_sentiment(spark, odd_dir):
     joined = S.attach_scores(reviews, once).groupBy("business_id").sum("polarity").collect()
     direct = S.business_sentiment(reviews, t.stopwords(), t.lexicon()).collect()
     assert {r[0]: r[1] for r in joined} == {r.business_id: r.score for r in direct}
+
+
+def test_long_stop_word_lists(spark):
+    stops = spark.range(200_000).selectExpr("concat('word', id) as word").union(E.stopwords(spark))
+    reviews = T.decode_reviews(E.raw_reviews(spark, [("r1", "u", "b", "word5 Good, word200000 not a word199999", "1")]))
+    assert [r["tokens"] for r in S.review_tokens(reviews, stops).collect()] == [["good", "word200000"]]
