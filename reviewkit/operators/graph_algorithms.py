@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reviewkit.operators.common import top_k
+from reviewkit.operators.common import global_rank, top_k
 from reviewkit.operators.graph import out_degrees, undirected_edges
 from reviewkit.session import cut_lineage, written
 
@@ -54,14 +54,16 @@ def triangle_count(edges: DataFrame) -> DataFrame:
     hub users; a wedge is a triangle when u->w is also an edge.
     """
     und = undirected_edges(edges)
-    deg = (und.select(F.col("a").alias("node")).union(und.select(F.col("b").alias("node")))
-           .groupBy("node").agg(F.count("*").alias("d")))
+    und = written(und, "friend-pairs")
+    deg = written(und.select(F.col("a").alias("node")).union(und.select(F.col("b").alias("node")))
+                  .groupBy("node").agg(F.count("*").alias("d")), "degrees")
     da = deg.select(F.col("node").alias("a"), F.col("d").alias("da"))
     db = deg.select(F.col("node").alias("b"), F.col("d").alias("db"))
     j = und.join(da, "a").join(db, "b")
     a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
     o = j.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
                  F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"))
+    o = written(o, "oriented-pairs")
     first = o.select(F.col("u").alias("x"), F.col("v").alias("y"))
     second = o.select(F.col("u").alias("y"), F.col("v").alias("z"))
     wedges = first.join(second, "y")
@@ -72,7 +74,7 @@ def triangle_count(edges: DataFrame) -> DataFrame:
 # Connected components ----------------------------------------------------------
 
 def _large_star(e: DataFrame) -> DataFrame:
-    mins = e.groupBy("src").agg(F.min("dst").alias("mn"))
+    mins = written(e.groupBy("src").agg(F.min("dst").alias("mn")), "least-neighbours")
     m = F.least(F.col("src"), F.col("mn"))
     return (e.join(mins, "src").where(F.col("dst") > F.col("src"))
             .select(F.col("dst").alias("a"), m.alias("b")))
@@ -80,7 +82,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 def _small_star(e: DataFrame) -> DataFrame:
     lower = e.where(F.col("dst") < F.col("src"))
-    mins = lower.groupBy("src").agg(F.min("dst").alias("m"))
+    mins = written(lower.groupBy("src").agg(F.min("dst").alias("m")), "least-neighbours")
     moved = (lower.join(mins, "src").where(F.col("dst") != F.col("m"))
              .select(F.col("dst").alias("a"), F.col("m").alias("b")))
     centre = mins.select(F.col("src").alias("a"), F.col("m").alias("b"))
@@ -227,23 +229,60 @@ def kcore_numbers(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
 
 # Friend recommendations ---------------------------------------------------------
 
-def friend_recommendations(edges: DataFrame, k: int = 5) -> DataFrame:
+# A user whose paths, in-degree times out-degree, number more than this is a hub.
+HUB_PATHS = 1_000_000
+POSITIONS = 10_000  # places of a ranking written out at once for one user
+
+
+def friend_recommendations(edges: DataFrame, k: int = 5, hub_paths: int = HUB_PATHS) -> DataFrame:
     """(user_id, rank, candidate, n_common): friends-of-friends not yet listed.
 
-    Two-hop paths u->v->w are joined on v and counted per (u, w) with
-    partial aggregation; existing edges u->w are removed by an anti-join.
-    Every candidate is counted exactly before the top k per user are kept.
+    Paths u->v->w are counted one by one unless v is a hub.  What a user gets
+    through hubs depends only on which hubs it lists, so candidates are counted
+    and ranked once for each set of hubs, not for each user.  Of such a ranking,
+    a user with n friends needs the first n + 1 + k places: at most n + 1 of them
+    are known to the user, and k others stand before all that follows.  Users
+    therefore take as many candidates from hubs as they have friends, however
+    many the hubs have.
     """
-    e = simple_directed_edges(edges)
-    first = e.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    second = e.select(F.col("src").alias("v"), F.col("dst").alias("w"))
-    paths = first.join(second, "v").where(F.col("u") != F.col("w"))
-    cand = paths.groupBy("u", "w").agg(F.count("*").alias("n_common"))
-    cand = cand.join(e.select(F.col("src").alias("u"), F.col("dst").alias("w")), ["u", "w"], "left_anti")
+    e = written(simple_directed_edges(edges), "friends")
+    friends = written(e.groupBy("src").agg(F.count("*").alias("n_friends")), "friend-counts")
+    listed = e.groupBy("dst").agg(F.count("*").alias("n_listed"))
+    hubs = written(friends.join(listed, F.col("src") == F.col("dst"))
+                   .where(F.col("n_friends") * F.col("n_listed") > hub_paths).select(F.col("src").alias("v")), "hubs")
+    first, second = e.toDF("u", "v"), e.toDF("v", "w")
+
+    def paths(start: DataFrame, name: str) -> DataFrame:
+        return start.join(second, "v").groupBy(name, "w").agg(F.count("*").alias("n"))
+
+    # Users that list the same hubs share the ranking named after the first of them.
+    to_hubs = written(first.join(hubs, "v"), "listed-hubs")
+    sets = written(to_hubs.groupBy("u").agg(F.struct(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("v")).alias("x"), F.bit_xor(F.xxhash64("v", F.lit(1))).alias("y")).alias("hubs")),
+        "hub-sets")
+    named = written(sets.groupBy("hubs").agg(F.min("u").alias("like")), "distinct-hub-sets")
+    likes = written(sets.join(named, "hubs").select("u", "like"), "users-of-hub-sets")
+    through_hubs = global_rank(paths(to_hubs.join(named.select(F.col("like").alias("u")), "u", "left_semi")
+                                     .withColumnRenamed("u", "like"), "like"),
+                               [F.col("like"), F.desc("n"), F.col("w")], "place")
+    through_hubs = written(through_hubs, "ranked-through-hubs")
+    spans = through_hubs.groupBy("like").agg(F.min("place").alias("start"), F.max("place").alias("last"))
+    needed = (likes.join(spans, "like").join(friends.withColumnRenamed("src", "u"), "u")
+              .select("u", "start", F.least("last", F.col("start") + F.col("n_friends") + k).alias("end")))
+    places = (needed.select("u", "end", F.explode(F.sequence("start", "end", F.lit(POSITIONS).cast("long"))).alias("from"))
+              .select("u", F.explode(F.sequence("from", F.least("end", F.col("from") + POSITIONS - 1))).alias("place")))
+
+    candidates = (paths(first.join(hubs, "v", "left_anti"), "u")
+                  .unionByName(places.join(through_hubs, "place").select("u", "w", F.lit(0).cast("long").alias("n")))
+                  .where("u <> w").join(e.toDF("u", "w"), ["u", "w"], "left_anti")
+                  .groupBy("u", "w").agg(F.sum("n").alias("n")))
+    common = F.col("n") + F.coalesce("n_hubs", F.lit(0))
+    counted = (candidates.join(likes, "u", "left")
+               .join(through_hubs.select("like", "w", F.col("n").alias("n_hubs")), ["like", "w"], "left")
+               .select("u", "w", common.alias("n_common")))
     win = Window.partitionBy("u").orderBy(F.desc("n_common"), F.asc("w"))
-    return (cand.withColumn("rank", F.row_number().over(win)).where(F.col("rank") <= k)
-            .select(F.col("u").alias("user_id"), F.col("rank").cast("int"),
-                    F.col("w").alias("candidate"), "n_common"))
+    return (counted.withColumn("rank", F.row_number().over(win)).where(F.col("rank") <= k)
+            .select(F.col("u").alias("user_id"), F.col("rank").cast("int"), F.col("w").alias("candidate"), "n_common"))
 
 
 # Label propagation ------------------------------------------------------------
@@ -285,59 +324,110 @@ def _propagate_min(colour: DataFrame, e: DataFrame, max_rounds: int | None) -> D
     return colour
 
 
+def _on_cycles(e: DataFrame) -> DataFrame:
+    """The edges whose start is entered and whose end is left by some edge."""
+    return (e.join(e.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
+            .join(e.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi").select("src", "dst"))
+
+
+def _chains(e: DataFrame, max_rounds: int | None) -> DataFrame:
+    """(node, start, end) of users with one edge in and one out, by pointer jumping.
+
+    ``start`` and ``end`` are the users between whom the chain of such users runs.
+    On a ring of nothing else, both are the ring's smallest id.
+    """
+    into = e.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("n_in"), F.min("src").alias("before"))
+    out = e.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("n_out"), F.min("dst").alias("after"))
+    links = written(into.join(out, "node").where("n_in = 1 and n_out = 1").select("node", "before", "after"), "chain-links")
+    inner = links.select(F.col("node").alias("after"), F.lit(True).alias("goes_on"))
+    # ``to`` runs ahead to the chain's last link, doubling its distance; ``low`` is the smallest id passed.
+    jumps = written(links.join(inner, "after", "left").select(
+        "node", F.when(F.col("goes_on"), F.col("after")).otherwise(F.col("node")).alias("to"),
+        F.col("node").alias("low"), F.col("goes_on").isNull().alias("ended")), "chain-jumps")
+    left = None
+    for _ in _rounds(max_rounds):
+        ahead = jumps.select(F.col("node").alias("to"), F.col("to").alias("next_to"), F.col("low").alias("next_low"),
+                             F.col("ended").alias("next_ended"))
+        new = written(jumps.join(ahead, "to").select(
+            "node", F.col("next_to").alias("to"), F.least("low", "next_low").alias("low"), F.col("next_ended").alias("ended"),
+            (F.col("next_low") < F.col("low")).alias("lower")), "chain-jumps")
+        open_links, lower = new.agg(F.count_if(~F.col("ended")), F.count_if(~F.col("ended") & F.col("lower"))).first()
+        jumps = new.drop("lower")
+        if open_links == 0 or (open_links == left and lower == 0):  # what is open now runs in rings
+            break
+        left = open_links
+    placed = written(links.join(jumps, "node"), "chain-ends")
+    heads = placed.join(links.select(F.col("node").alias("before")), "before", "left_anti").select("to", F.col("before").alias("start"))
+    tails = placed.where("ended and node = to").select("to", F.col("after").alias("end"))
+    return (placed.where("ended").select("node", "to").join(heads, "to").join(tails, "to").select("node", "start", "end")
+            .unionByName(placed.where("not ended").select("node", F.col("low").alias("start"), F.col("low").alias("end"))))
+
+
+def _reaching_smallest(e: DataFrame, max_rounds: int | None) -> DataFrame:
+    """(node, component) of the users that reach the smallest id of all that reach them."""
+    nodes = all_nodes(e)
+    colour = _propagate_min(nodes.select("node", F.col("node").alias("c")), e, max_rounds)
+    same = cut_lineage(e.join(colour.select(F.col("node").alias("src"), "c"), "src")
+                       .join(colour.select(F.col("node").alias("dst"), "c"), ["dst", "c"]))
+    reached = step = cut_lineage(colour.where(F.col("node") == F.col("c")))
+    for _ in _rounds(max_rounds):
+        step = cut_lineage(same.join(step.withColumnRenamed("node", "dst"), ["dst", "c"])
+                           .select(F.col("src").alias("node"), "c").distinct()
+                           .join(reached, ["node", "c"], "left_anti"))
+        if step.isEmpty():
+            break
+        reached = cut_lineage(reached.union(step))
+    return reached.select("node", F.col("c").alias("component"))
+
+
 def strong_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(node, component): strongly connected components, labelled by smallest id.
 
-    Forward-backward colouring: every node takes the smallest id that can
-    reach it; a node whose colour is its own id is a root, and the nodes of
-    that colour that reach the root backwards form its component.  Found
-    components are removed and the rest is coloured again.  Nodes with no
-    incoming or no outgoing edge left are peeled first as single-node
-    components.
+    Users without an edge in or out are on no cycle and leave the graph.  A chain
+    of users with one edge in and one out becomes a single edge between its two
+    ends: its users share a component with the ends if these share one, and are
+    alone otherwise.  Long chains and trees therefore end in few rounds.
+
+    What is left is coloured: every user takes the smallest id that can reach it,
+    and those that reach this id in turn are its component.  They leave the graph,
+    and the rest goes round again.
     """
-    e_all = cut_lineage(simple_directed_edges(edges))
-    remaining = cut_lineage(all_nodes(edges))
-    e = e_all
-    found = None
+    e = cut_lineage(simple_directed_edges(edges))
+    size = e.count()
+    found = cut_lineage(all_nodes(edges).limit(0).select("node", F.col("node").alias("component")))
+    folded = []
     for _ in _rounds(max_rounds):
-        if remaining.limit(1).count() == 0:
-            break
-        # Peel nodes that cannot be on a cycle.
-        has_out = e.select(F.col("src").alias("node")).distinct()
-        has_in = e.select(F.col("dst").alias("node")).distinct()
-        cyclic = remaining.join(has_out, "node", "left_semi").join(has_in, "node", "left_semi")
-        trivial = cut_lineage(remaining.join(cyclic, "node", "left_anti")
-                              .select("node", F.col("node").alias("component")))
-        found = trivial if found is None else cut_lineage(found.union(trivial))
-        remaining = cut_lineage(cyclic)
-        e = cut_lineage(e.join(remaining.withColumnRenamed("node", "src"), "src", "left_semi")
-                        .join(remaining.withColumnRenamed("node", "dst"), "dst", "left_semi"))
-        if trivial.limit(1).count() > 0:
-            continue
-        if remaining.limit(1).count() == 0:
+        if size == 0:
             break
-        colour = _propagate_min(remaining.select("node", F.col("node").alias("c")), e, max_rounds)
-        # Backward reachability to each root inside its colour.
-        same = (e.join(colour.select(F.col("node").alias("src"), F.col("c").alias("cs")), "src")
-                .join(colour.select(F.col("node").alias("dst"), F.col("c").alias("cd")), "dst")
-                .where(F.col("cs") == F.col("cd")).select("src", "dst", F.col("cs").alias("c")))
-        same = cut_lineage(same)
-        reached = cut_lineage(colour.where(F.col("node") == F.col("c")))
-        for _ in _rounds(max_rounds):
-            step = (same.join(reached.select(F.col("node").alias("dst"), "c"), ["dst", "c"])
-                    .select(F.col("src").alias("node"), "c").distinct()
-                    .join(reached, ["node", "c"], "left_anti"))
-            step = cut_lineage(step)
-            if step.limit(1).count() == 0:
-                break
-            reached = cut_lineage(reached.union(step))
-        comps = reached.select("node", F.col("c").alias("component"))
-        found = comps if found is None else cut_lineage(found.union(comps))
-        remaining = cut_lineage(remaining.join(reached, "node", "left_anti"))
-        e = cut_lineage(same.select("src", "dst")
-                        .join(remaining.withColumnRenamed("node", "src"), "src", "left_semi")
-                        .join(remaining.withColumnRenamed("node", "dst"), "dst", "left_semi"))
-    return remaining.select("node", F.col("node").alias("component")) if found is None else found
+        e = cut_lineage(_on_cycles(e))
+        chains = written(_chains(e, max_rounds), "chains")
+        if not chains.isEmpty():
+            folded.append(chains)
+            inner = chains.select("node")
+            kept = (e.join(inner.withColumnRenamed("node", "src"), "src", "left_anti")
+                    .join(inner.withColumnRenamed("node", "dst"), "dst", "left_anti").select("src", "dst"))
+            joined = chains.where("start <> end").select(F.col("start").alias("src"), F.col("end").alias("dst"))
+            e = cut_lineage(kept.union(joined).distinct())
+        before, size = size, e.count()
+        if 0 < size == before:
+            component = _reaching_smallest(e, max_rounds)
+            found = cut_lineage(found.union(component))
+            for end in ("src", "dst"):
+                e = e.join(component.select(F.col("node").alias(end)), end, "left_anti")
+            e = cut_lineage(e.select("src", "dst"))
+            size = e.count()
+    # Chains that were folded last have their ends settled first.
+    for chains in reversed(folded):
+        ends = [found.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")) for end in ("start", "end")]
+        of_start, of_end = F.coalesce("of_start", "start"), F.coalesce("of_end", "end")
+        settled = chains.join(ends[0], "start", "left").join(ends[1], "end", "left").where(of_start == of_end)
+        found = cut_lineage(found.union(settled.select("node", of_start.alias("component"))))
+    # A component may be named after any of its users so far, and that user itself may be missing.
+    whole = found.union(found.select("component", "component")).distinct()
+    names = written(whole.groupBy("component").agg(F.min("node").alias("name")), "component-names")
+    named = whole.join(names, "component").select("node", F.col("name").alias("component"))
+    return (all_nodes(edges).join(named, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
 
 
 # DuckDB SQL stating the same results over the raw tables.

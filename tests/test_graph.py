@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pandas as pd
@@ -89,7 +90,39 @@ def test_core_numbers(odd_edges):
     assert got == GB.core_numbers(edges)
 
 
-def test_recommendations(odd_edges):
+@pytest.mark.parametrize("hub_paths", [0, 20, GA.HUB_PATHS])
+def test_recommendations(odd_edges, hub_paths):
     edges, df = odd_edges
-    got = {(r.user_id, r.rank): (r.candidate, r.n_common) for r in GA.friend_recommendations(df).collect()}
+    got = {(r.user_id, r.rank): (r.candidate, r.n_common)
+           for r in GA.friend_recommendations(df, hub_paths=hub_paths).collect()}
     assert got == GB.recommendations(edges)
+
+
+def _frame(spark, edges):
+    return spark.createDataFrame(pd.DataFrame(edges, columns=["src", "dst"]))
+
+
+def test_recommendations_through_many_hubs(spark):
+    rnd = random.Random(5)
+    edges = [(f"u{rnd.randrange(60):02}", f"u{int(60 * rnd.random() ** 3):02}") for _ in range(500)]
+    got = {(r.user_id, r.rank): (r.candidate, r.n_common)
+           for r in GA.friend_recommendations(_frame(spark, edges), hub_paths=50).collect()}
+    assert got == GB.recommendations(edges)
+
+
+def test_long_chains_and_rings_end_in_few_rounds(spark):
+    chain = [(f"c{i * 7919 % 10_000:05}", f"c{(i + 1) * 7919 % 10_000:05}") for i in range(9_999)]
+    ring = [(f"r{i:04}", f"r{(i + 1) % 3_000:04}") for i in range(3_000)]
+    # A second ring that a chain of 500 users leaves and enters again, and one it never comes back from.
+    detour = ([("m0", "m1"), ("m1", "m2"), ("m2", "m0"), ("m0", "a000"), ("a499", "m1"), ("m2", "b000")]
+              + [(f"{x}{i:03}", f"{x}{i + 1:03}") for x in "ab" for i in range(499)])
+    edges = chain + ring + detour
+    got = {r.node: r.component for r in GA.strong_components(_frame(spark, edges), max_rounds=20).collect()}
+    assert got == GB.strong_components(edges)
+
+
+def test_strong_components_of_random_graphs(spark):
+    rnd = random.Random(3)
+    edges = [(f"{g}-{rnd.randrange(40):02}", f"{g}-{rnd.randrange(40):02}") for g in range(12) for _ in range(30 + 3 * g)]
+    got = {r.node: r.component for r in GA.strong_components(_frame(spark, edges)).collect()}
+    assert got == GB.strong_components(edges)
