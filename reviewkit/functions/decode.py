@@ -65,3 +65,10 @@ def parse_epoch_seconds(c: str | Column) -> Column:
 def utf8_length(c: str | Column) -> Column:
     """Length of a string in UTF-8 bytes."""
     return F.octet_length(_col(c))
+
+
+def row_digest(*columns: str) -> Column:
+    """SHA-256 of the columns' values, which differs whenever any of them does, null and empty text included."""
+    values = [F.col(c).cast("string") for c in columns]
+    marked = [F.coalesce(F.concat(F.octet_length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in values]
+    return F.unhex(F.sha2(F.concat(*marked).cast("binary"), 256))

@@ -70,6 +70,25 @@ def city_name_variants(businesses: DataFrame) -> DataFrame:
             .where(F.col("n_variants") >= 2))
 
 
+def clean_directory(businesses: DataFrame) -> DataFrame:
+    """One corrected row for each business of the directory.
+
+    Cities that differ only in case or surrounding white space take the spelling
+    that most businesses use, of equally frequent ones the smallest.  Coordinates
+    that are incomplete, off the globe or (0, 0) are emptied, and categories
+    become a list without repeats.
+    """
+    b = unique_businesses(businesses).withColumn("city", F.btrim("city", F.lit(CITY_TRIM)))
+    b = b.withColumn("city", F.when(F.col("city") != "", F.col("city"))).withColumn("key", F.lower("city"))
+    spellings = (b.where("city is not null").groupBy("key", "city").agg((-F.count("*")).alias("rarity"))
+                 .groupBy("key").agg(F.min(F.struct("rarity", "city")).getField("city").alias("spelling")))
+    on_globe = (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180) & ((F.col("latitude") != 0) | (F.col("longitude") != 0))
+    listed = F.array_distinct(F.filter(F.split(F.coalesce("categories", F.lit("")), CATEGORY_SEPARATOR, -1), lambda c: c != ""))
+    changed = {"city": F.col("spelling"), "latitude": F.when(on_globe, F.col("latitude")),
+               "longitude": F.when(on_globe, F.col("longitude")), "categories": listed}
+    return b.join(spellings, "key", "left").select(*[changed.get(c, F.col(c)).alias(c) for c in businesses.columns])
+
+
 def top_businesses_per_city(businesses: DataFrame, reviews: DataFrame, k: int = 3) -> DataFrame:
     """(city, rank, business_id, n_reviews): the k most-reviewed businesses per city.
 
@@ -132,3 +151,16 @@ j AS (SELECT b.city, b.business_id, coalesce(n.n, 0) AS n_reviews,
       FROM b LEFT JOIN n USING (business_id))
 SELECT city, CAST(rank AS INTEGER) AS rank, business_id, n_reviews FROM j WHERE rank <= 3
 """
+
+CLEAN_DIRECTORY_SQL = f"""
+WITH b AS (SELECT DISTINCT * FROM ({_B})),
+t AS (SELECT *, nullif(trim(city, ' ' || chr(9) || chr(13) || chr(10)), '') AS c FROM b),
+n AS (SELECT lower(c) AS key, c, row_number() OVER (PARTITION BY lower(c) ORDER BY count(*) DESC, c) AS place
+      FROM t WHERE c IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT *, latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND NOT (latitude = 0 AND longitude = 0) AS ok FROM t)
+SELECT business_id, name, address, n.c AS city, state, postal_code, CASE WHEN ok THEN latitude END AS latitude,
+       CASE WHEN ok THEN longitude END AS longitude, stars, review_count,
+       list_filter(string_split(coalesce(categories, ''), ', '),
+                   lambda x, i: x <> '' AND list_position(string_split(coalesce(categories, ''), ', '), x) = i) AS categories
+FROM g LEFT JOIN n ON n.key = lower(g.c) AND n.place = 1
+"""

@@ -13,6 +13,7 @@ from reviewkit.session import written
 from reviewkit.sources.tables import DECODED_REVIEWS_SQL
 
 LEAST_SHARED = 2
+MEETING_DAYS = 7
 BLOCK = 1_000  # businesses of one reviewer that are paired with as many others at once
 
 
@@ -93,8 +94,72 @@ def friend_influence(friendships: DataFrame, reviews: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("n_follows"), F.count("*").alias("n_followers")))
 
 
+def coordinated_reviewers(reviews: DataFrame, days: int = MEETING_DAYS, least_met: int = LEAST_SHARED) -> DataFrame:
+    """(user_a, user_b, n_met, n_common) of users who keep reviewing the same businesses at nearly the same time.
+
+    Two users meet at a business if reviews of theirs there lie ``days`` days or
+    less apart.  ``n_met`` counts the businesses where they meet, ``least_met`` at
+    the least, and ``n_common`` those that both reviewed at any time.  Repeated rows
+    change nothing, and reviews without an instant don't count.
+
+    Visits are reduced to the first and last instant of each user, business and
+    period of ``days`` days: users of one period have met, and between neighbouring
+    periods only the last and the first instant matter.
+
+    Businesses are ordered by their reviewers.  Of two businesses where a pair meets,
+    the lesser is not the greatest of either user, so pairs are sought at all
+    businesses but each user's greatest.  Most users of a very popular business
+    therefore never meet there, and pairs that do are looked up afterwards.
+    """
+    if least_met < 2:
+        raise ValueError("least_met must be 2 or more")
+    span = days * 86_400_000_000
+    micros = F.unix_micros("review_date")
+    visits = written(reviews.where("review_date is not null and user_id is not null and business_id is not null")
+                     .groupBy("user_id", "business_id", F.floor(micros / F.lit(span)).alias("period"))
+                     .agg(F.min(micros).alias("first"), F.max(micros).alias("last")), "visits")
+    members = written(visits.select("user_id", "business_id").distinct(), "reviewers")
+    sizes = written(members.groupBy("business_id").agg(F.count("*").alias("n")), "business-sizes")
+    ranked = members.join(sizes, "business_id").select("user_id", F.struct("n", "business_id").alias("at"))
+    users = written(ranked.groupBy("user_id").agg(F.max("at").alias("top"), F.count("*").alias("n")), "top-businesses")
+
+    def meeting(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
+        """Visits of ``a`` and ``b`` that meet; each visit of ``a`` looks at its own period and both beside it."""
+        near = left.withColumn("p", F.explode(F.array(F.col("period_a") - 1, F.col("period_a"), F.col("period_a") + 1)))
+        return near.join(right.withColumn("p", F.col("period_b")), [*on, "p"]).where(
+            (F.col("first_b") - F.col("last_a") <= span) & (F.col("first_a") - F.col("last_b") <= span))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.col("user_id").alias(name), "business_id", *[F.col(c).alias(f"{c}_{name}") for c in ("period", "first", "last")])
+
+    lesser = written(visits.join(users.select("user_id", F.col("top.business_id").alias("top")), "user_id")
+                     .where("business_id <> top").drop("top"), "lesser-visits")
+    pairs = meeting(side(lesser, "a"), side(lesser, "b"), "business_id").where("a < b").select("a", "b").distinct()
+    for name in ("a", "b"):
+        pairs = pairs.join(users.select(F.col("user_id").alias(name), F.col("n").alias(f"n_{name}")), name)
+    # The businesses of the less active user are looked up at the other one.
+    fewer = F.col("n_a") <= F.col("n_b")
+    pairs = written(pairs.select(F.when(fewer, F.col("a")).otherwise(F.col("b")).alias("a"),
+                                 F.when(fewer, F.col("b")).otherwise(F.col("a")).alias("b")), "pairs-that-met")
+    met = (meeting(pairs.join(side(visits, "a"), "a"), side(visits, "b"), "b", "business_id")
+           .select("a", "b", "business_id").distinct().groupBy("a", "b").agg(F.count("*").alias("n_met"))
+           .where(F.col("n_met") >= least_met))
+    met = written(met, "coordinated-pairs")
+    common = (met.join(members.withColumnRenamed("user_id", "a"), "a").join(members.withColumnRenamed("user_id", "b"), ["b", "business_id"])
+              .groupBy("a", "b", "n_met").agg(F.count("*").alias("n_common")))
+    return common.select(F.least("a", "b").alias("user_a"), F.greatest("a", "b").alias("user_b"), "n_met", "n_common")
+
+
 # DuckDB SQL stating the same results over the raw tables.
 
+COORDINATED_REVIEWERS_SQL = f"""
+WITH v AS (SELECT DISTINCT user_id, business_id, epoch_us(review_date) AS t FROM ({DECODED_REVIEWS_SQL}) WHERE review_date IS NOT NULL),
+p AS (SELECT x.user_id AS user_a, y.user_id AS user_b, x.business_id, min(abs(x.t - y.t)) AS gap
+      FROM v x JOIN v y ON x.business_id = y.business_id AND x.user_id < y.user_id GROUP BY 1, 2, 3)
+SELECT user_a, user_b, count(*) FILTER (WHERE gap <= {MEETING_DAYS} * 86400000000) AS n_met, count(*) AS n_common
+FROM p GROUP BY 1, 2 HAVING n_met >= {LEAST_SHARED}
+"""
+
 REVIEWER_OVERLAP_SQL = f"""
 WITH m AS (SELECT DISTINCT user_id, business_id FROM reviews),
 s AS (SELECT business_id, count(*) AS size FROM m GROUP BY 1),

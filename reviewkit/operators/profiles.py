@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewkit.functions.decode import utf8_length
-from reviewkit.operators.businesses import business_categories, unique_businesses
+from reviewkit.operators.businesses import CITY_TRIM, business_categories, unique_businesses
 from reviewkit.operators.common import safe_pearson
 from reviewkit.operators.sentiment import _TOKENS_SQL, business_review_summary, scored_review_rows
+from reviewkit.session import written
 from reviewkit.sources.tables import LOAD_BUSINESSES_SQL
 
 
@@ -139,6 +140,25 @@ def reviewer_social_activity(reviews: DataFrame, edges: DataFrame) -> DataFrame:
                     F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("in_degree")))
 
 
+def locals_and_visitors(businesses: DataFrame, reviews: DataFrame, stopwords: DataFrame,
+                        lexicon: DataFrame) -> DataFrame:
+    """(city, visitor, n_reviews, n_users, mean_polarity): what locals and visitors write about each city's businesses.
+
+    A user is local to the city whose businesses they review most, of several the
+    smallest, and a visitor to all others.  Cities that differ in case or
+    surrounding white space are one.
+    """
+    scored = scored_review_rows(reviews.where("user_id is not null"), stopwords, lexicon, "user_id", "business_id")
+    written_by = written(scored.groupBy("user_id", "business_id").agg(F.sum("one").alias("n"), F.sum("score").alias("total")), "reviews-by-user")
+    city = F.lower(F.btrim("city", F.lit(CITY_TRIM)))
+    cities = unique_businesses(businesses).select("business_id", city.alias("city")).where("city <> ''")
+    visits = written(written_by.join(cities, "business_id").groupBy("user_id", "city")
+                     .agg(F.sum("n").alias("n"), F.sum("total").alias("total")), "visits")
+    homes = visits.groupBy("user_id").agg(F.min(F.struct(-F.col("n"), "city")).getField("city").alias("home"))
+    return (visits.join(homes, "user_id").groupBy("city", (F.col("city") != F.col("home")).alias("visitor"))
+            .agg(F.sum("n").cast("long").alias("n_reviews"), F.count("*").alias("n_users"), (F.sum("total") / F.sum("n")).alias("mean_polarity")))
+
+
 def friends_shared_businesses(edges: DataFrame, reviews: DataFrame) -> DataFrame:
     """(src, dst, n_shared): businesses reviewed by both ends of each distinct edge.
 
@@ -224,3 +244,12 @@ SELECT e.src, e.dst, count(*) AS n_shared
 FROM e JOIN ub a ON a.user_id = e.src JOIN ub b ON b.user_id = e.dst AND b.business_id = a.business_id
 GROUP BY e.src, e.dst
 """
+
+LOCALS_AND_VISITORS_SQL = f"""
+WITH {_TOKENS_SQL},
+c AS (SELECT DISTINCT business_id, lower(trim(city, ' ' || chr(9) || chr(13) || chr(10))) AS city FROM businesses),
+v AS (SELECT pol.user_id, c.city, pol.polarity FROM pol JOIN c USING (business_id) WHERE c.city <> ''),
+h AS (SELECT user_id, city AS home, row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, city) AS place FROM v GROUP BY 1, 2)
+SELECT city, city <> home AS visitor, count(*) AS n_reviews, count(DISTINCT user_id) AS n_users, avg(polarity) AS mean_polarity
+FROM v JOIN h USING (user_id) WHERE place = 1 GROUP BY 1, 2
+"""

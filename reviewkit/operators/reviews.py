@@ -220,6 +220,20 @@ def late_delivery_report(reviews: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("n_deliveries"), F.count_if(delay > MICROS_30_DAYS).alias("n_late")))
 
 
+def reviewer_retention(reviews: DataFrame) -> DataFrame:
+    """(start_year, year, n_active, n_reviews, retention) of the users who started in a year.
+
+    ``retention`` is the share of them that wrote in ``year`` (UTC years of review instants).
+    """
+    # A user has a row for each year, so the window over them stays small however much one wrote.
+    years = (reviews.where("review_date is not null and user_id is not null")
+             .groupBy("user_id", F.year("review_date").alias("year")).agg(F.count("*").alias("n"))
+             .withColumn("start_year", F.min("year").over(Window.partitionBy("user_id"))))
+    cohorts = years.groupBy("start_year", "year").agg(F.count("*").alias("n_active"), F.sum("n").alias("n_reviews"))
+    started = F.max(F.when(F.col("year") == F.col("start_year"), F.col("n_active"))).over(Window.partitionBy("start_year"))
+    return cohorts.withColumn("retention", F.col("n_active") / started)
+
+
 # DuckDB SQL stating the same results over the raw tables.
 
 DISTINCT_REVIEWERS_SQL = "SELECT count(DISTINCT user_id) AS n_users FROM reviews"
@@ -337,3 +351,11 @@ SELECT CAST(year(review_date) AS INTEGER) AS year, count(*) AS n_deliveries,
        count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(review_date) > {MICROS_30_DAYS}) AS n_late
 FROM ({_R}) WHERE review_date IS NOT NULL GROUP BY 1
 """
+
+REVIEWER_RETENTION_SQL = f"""
+WITH y AS (SELECT user_id, CAST(year(review_date) AS INTEGER) AS year FROM ({_R}) WHERE review_date IS NOT NULL),
+s AS (SELECT user_id, min(year) AS start_year FROM y GROUP BY 1),
+n AS (SELECT start_year, count(*) AS n FROM s GROUP BY 1)
+SELECT start_year, year, count(DISTINCT user_id) AS n_active, count(*) AS n_reviews, count(DISTINCT user_id) / any_value(n.n) AS retention
+FROM y JOIN s USING (user_id) JOIN n USING (start_year) GROUP BY 1, 2
+"""

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reviewkit.functions.text import normalize_piece, token_pieces, tokenize_text
 from reviewkit.operators.common import global_rank, top_k
+from reviewkit.session import written
 from reviewkit.sources.tables import DECODED_REVIEWS_SQL, LOAD_LEXICON_SQL, LOAD_STOPWORDS_SQL
 
 
@@ -45,16 +46,16 @@ def _kept(tokens: Column) -> Column:
                     & ~F.coalesce(F.array_contains(F.get("_stops", _list_number(t)), t), F.lit(False)))
 
 
-def review_tokens(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """(review_id, ingested_at, tokens) for every review row, repeats kept.
+def review_tokens(reviews: DataFrame, stopwords: DataFrame, *carry: str) -> DataFrame:
+    """(review_id, ingested_at, the carried columns, tokens) for every review row, repeats kept.
 
     Tokens are the normalised pieces longer than one character that are not
     stop words, in order, repeats kept.
     """
     pieces = F.transform(token_pieces(F.coalesce(F.col("review_text"), F.lit(""))), normalize_piece)
-    return (reviews.select("review_id", "ingested_at", "review_text")
+    return (reviews.select("review_id", "ingested_at", *carry, "review_text")
             .withColumn("_stops", stopword_lists(stopwords))
-            .select("review_id", "ingested_at", _kept(pieces).alias("tokens")))
+            .select("review_id", "ingested_at", *carry, _kept(pieces).alias("tokens")))
 
 
 def tokenize(reviews: DataFrame) -> DataFrame:
@@ -179,6 +180,23 @@ def lexicon_hits(reviews: DataFrame, stopwords: DataFrame, lexicon: DataFrame) -
             .groupBy("word").agg(F.first("score").alias("score"), F.count("*").alias("n")))
 
 
+def lexicon_candidates(reviews: DataFrame, businesses: DataFrame, stopwords: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(word, n_reviews, n_businesses, mean_stars) of kept tokens that the lexicon lacks.
+
+    ``n_reviews`` counts the review rows with the word that name a business with
+    stars, and ``mean_stars`` is the mean of the business's stars over them.
+    Words are counted for each business before they meet its stars, so that no
+    text is shuffled.
+    """
+    words = (review_tokens(reviews.select("review_id", "ingested_at", "review_text", "business_id"), stopwords, "business_id")
+             .select("business_id", F.explode(F.array_distinct("tokens")).alias("word"))
+             .groupBy("business_id", "word").agg(F.count("*").alias("n")))
+    stars = businesses.where("stars is not null").groupBy("business_id").agg(F.max("stars").alias("stars"))
+    return (written(words, "words-of-businesses").join(lexicon, "word", "left_anti").join(stars, "business_id")
+            .groupBy("word").agg(F.sum("n").alias("n_reviews"), F.count("*").alias("n_businesses"),
+                                 (F.sum(F.col("n") * F.col("stars")) / F.sum("n")).alias("mean_stars")))
+
+
 def yearly_sentiment(reviews: DataFrame, stopwords: DataFrame, lexicon: DataFrame) -> DataFrame:
     """(year, n_reviews, mean_polarity) per UTC year of the review instant.
 
@@ -294,6 +312,14 @@ WITH {_TOKENS_SQL}
 SELECT lx.word, lx.score, count(*) AS n FROM k JOIN lx ON lx.word = k.w GROUP BY lx.word, lx.score
 """
 
+LEXICON_CANDIDATES_SQL = f"""
+WITH {_TOKENS_SQL},
+b AS (SELECT DISTINCT business_id, stars FROM businesses WHERE stars IS NOT NULL),
+d AS (SELECT DISTINCT rn, w FROM k WHERE w NOT IN (SELECT word FROM lx))
+SELECT d.w AS word, count(*) AS n_reviews, count(DISTINCT b.business_id) AS n_businesses, avg(b.stars) AS mean_stars
+FROM d JOIN r ON r.rn = d.rn JOIN b ON b.business_id = r.business_id GROUP BY 1
+"""
+
 YEARLY_SENTIMENT_SQL = f"""
 WITH {_TOKENS_SQL}
 SELECT CAST(year(review_date) AS INTEGER) AS year, count(*) AS n_reviews, avg(polarity) AS mean_polarity

@@ -24,7 +24,7 @@ from reviewkit.operators import estimates as X
 from reviewkit.operators import sentiment as S
 from reviewkit.operators import text as TX
 from reviewkit.plans import merges
-from reviewkit.session import scratch_path
+from reviewkit.session import scratch_path, written
 from reviewkit.sources.tables import InputTables, review_quarantine
 
 
@@ -359,6 +359,38 @@ def friend_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.friend_influence(t.friendships(), t.reviews())
 
 
+def coordinated_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of users who keep reviewing the same businesses within days of each other."""
+    return O.coordinated_reviewers(_t(spark, data_dir).reviews())
+
+
+def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that the lexicon lacks, with the star ratings of the businesses they are used for."""
+    t = _t(spark, data_dir)
+    return S.lexicon_candidates(t.reviews(), t.businesses(), t.stopwords(), t.lexicon())
+
+
+def review_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-word phrases that reviews use far more often than chance."""
+    return TX.review_phrases(_t(spark, data_dir).reviews())
+
+
+def reviewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reviewers who started in a year still write in each later one."""
+    return R.reviewer_retention(_t(spark, data_dir).reviews())
+
+
+def city_locals_and_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What locals and visitors write about the businesses of each city."""
+    t = _t(spark, data_dir)
+    return P.locals_and_visitors(t.businesses(), t.reviews(), t.stopwords(), t.lexicon())
+
+
+def clean_business_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrected directory, written as a table and read back."""
+    return written(B.clean_directory(_t(spark, data_dir).businesses()), "business-directory")
+
+
 # Reports --------------------------------------------------------------------
 
 def review_statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -499,7 +531,7 @@ def tfidf_business_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(review_id_a, review_id_b, similarity) for different reviews with nearly"""
+    """(review_id_a, review_id_b, similarity) for different reviews with nearly the same words."""
     t = _t(spark, data_dir)
     return TX.near_duplicate_reviews(t.reviews(), t.stopwords())
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewkit.functions.decode import utf8_length
+from reviewkit.functions.decode import row_digest, utf8_length
 from reviewkit.operators.sentiment import scored_review_rows
 from reviewkit.plans.merges import merge_reviews
 from reviewkit.sources.tables import (
@@ -146,18 +146,20 @@ def run_drop_exact_copies(spark: SparkSession, source: str, out_dir: str, checkp
                           available_now: bool = True) -> StreamingQuery:
     """Append each distinct raw delivery once, decoded, to a Parquet table.
 
-    By default every distinct row seen is remembered in the state store,
-    which is exact whatever order files arrive in (use the RocksDB state
-    store provider for large state).  When deliveries are known to land in
+    By default the SHA-256 digest of every distinct row seen is remembered in
+    the state store, 32 bytes whatever the length of its text, which is right
+    in whatever order files arrive (use the RocksDB state store provider for
+    large state).  When deliveries are known to land in
     ``ingested_at`` order, a ``watermark`` delay on ``ingested_at`` bounds
     the state; exact copies share their ``ingested_at``, but a row older
     than the watermark is then dropped.  The file sink's own commit log
     makes the output exactly-once across restarts.
     """
-    raw = review_stream(spark, source)
+    raw = review_stream(spark, source).withColumn("digest", row_digest(*REVIEW_LANDING_SCHEMA.fieldNames()))
+    keys = ["digest"]
     if watermark:
-        raw = raw.withWatermark("ingested_at", watermark)
-    distinct = raw.dropDuplicates(list(REVIEW_LANDING_SCHEMA.fieldNames()))
+        raw, keys = raw.withWatermark("ingested_at", watermark), ["digest", "ingested_at"]
+    distinct = raw.dropDuplicates(keys).drop("digest")
     writer = (decode_reviews(distinct).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out_dir)
               .queryName("drop_exact_copies"))
@@ -172,9 +174,10 @@ def run_hourly_counts(spark: SparkSession, source: str, out_dir: str, checkpoint
 
     The watermark trails the largest review instant seen by ``watermark``;
     an hour is written when the watermark passes its end, and deliveries
-    for an already closed hour are left out of the counts.
+    for an already closed hour are left out of the counts.  So are reviews dated
+    after their own delivery: one wrong date would otherwise close all hours before it.
     """
-    reviews = decode_reviews(review_stream(spark, source)).where(F.col("review_date").isNotNull())
+    reviews = decode_reviews(review_stream(spark, source)).where("review_date <= ingested_at")
     agg = (reviews.withWatermark("review_date", watermark)
            .groupBy(F.window("review_date", "1 hour").alias("w"))
            .agg(F.count("*").alias("n_reviews"))

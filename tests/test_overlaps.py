@@ -51,3 +51,26 @@ def test_influence_on_friends(spark, reviews):
                 for dst, _ in follows}
     found = O.friend_influence(spark.createDataFrame(edges, "src string, dst string"), spark.createDataFrame(reviews, SCHEMA))
     assert {r[0]: (r[1], r[2]) for r in found.collect()} == expected != {}
+
+
+@pytest.mark.parametrize("least", [2, 3])
+def test_users_who_meet(spark, least):
+    pick = random.Random(8)
+    start = dt.datetime(1969, 12, 20)
+    rows = [(f"u{pick.randrange(40):02}", f"b{int(12 * pick.random() ** 2):02}",
+             pick.choice([None, *(start + dt.timedelta(hours=12 * pick.randrange(160)) for _ in range(9))])) for _ in range(500)]
+    rows += [("x", "b1", start), ("y", "b1", start + dt.timedelta(days=7)), ("x", "b2", start),
+             ("y", "b2", start - dt.timedelta(days=7)), ("x", "b3", start), ("y", "b3", start + dt.timedelta(days=7, microseconds=1))]
+    at = defaultdict(lambda: defaultdict(list))
+    for user, business, day in rows:
+        if day:
+            at[user][business].append(day)
+    expected = {}
+    for a, b in combinations(sorted(at), 2):
+        common = at[a].keys() & at[b].keys()
+        met = sum(any(abs(x - y) <= dt.timedelta(days=7) for x in at[a][c] for y in at[b][c]) for c in common)
+        if met >= least:
+            expected[a, b] = (met, len(common))
+    found = O.coordinated_reviewers(spark.createDataFrame(rows + rows[:50], SCHEMA), least_met=least).collect()
+    assert {(r[0], r[1]): (r[2], r[3]) for r in found} == expected != {}
+    assert len(found) == len(expected)
