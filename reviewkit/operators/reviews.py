@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from reviewkit.functions.decode import utf8_length
 from reviewkit.operators.common import safe_pearson, top_k
+from reviewkit.session import written
 from reviewkit.sources.tables import DECODED_REVIEWS_SQL as _R
 from reviewkit.sources.tables import decode_reviews, review_quarantine
 
@@ -149,11 +150,12 @@ def invalid_review_rows(raw_reviews: DataFrame) -> DataFrame:
 
 def duplicate_reviews(raw_reviews: DataFrame) -> DataFrame:
     """(review_id, n_rows, n_deliveries, n_texts) for ids delivered more than once."""
-    return (raw_reviews.groupBy("review_id")
-            .agg(F.count("*").alias("n_rows"),
-                 F.count_distinct("ingested_at").alias("n_deliveries"),
-                 F.count_distinct("review_text").alias("n_texts"))
-            .where(F.col("n_rows") > 1))
+    counts = raw_reviews.groupBy("review_id").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
+    # Only rows of these ids go on, with digests for their texts.
+    repeated = (raw_reviews.select("review_id", "ingested_at", F.sha2(F.col("review_text").cast("binary"), 256).alias("text"))
+                .join(written(counts.select("review_id"), "repeated-reviews"), "review_id", "left_semi"))
+    return counts.join(repeated.groupBy("review_id").agg(F.count_distinct("ingested_at").alias("n_deliveries"),
+                                                         F.count_distinct("text").alias("n_texts")), "review_id")
 
 
 def unknown_business_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:

@@ -541,7 +541,7 @@ def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def stars_from_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """(business_id, split, stars, predicted): star ratings learned from review words."""
     t = _t(spark, data_dir)
-    return L.stars_from_reviews(t.businesses(), t.reviews(), t.stopwords(), t.lexicon())
+    return L.stars_from_reviews(t.businesses(), t.reviews(), t.stopwords())
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:

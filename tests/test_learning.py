@@ -18,7 +18,7 @@ from tests import graph_brute as GB
 
 def test_star_predictions_beat_the_mean_on_held_out_businesses(spark, data_root):
     t = T.InputTables(spark, os.path.join(data_root, "sf0.1"))
-    df = L.stars_from_reviews(t.businesses(), t.reviews(), t.stopwords(), t.lexicon()).toPandas()
+    df = L.stars_from_reviews(t.businesses(), t.reviews(), t.stopwords()).toPandas()
     test, train = df[df.split == "test"], df[df.split == "train"]
     assert len(test) >= 0.15 * len(df) and len(test) >= 100
     assert df.predicted.between(1, 5).all() and df.business_id.is_unique

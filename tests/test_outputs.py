@@ -143,10 +143,13 @@ def test_hourly_stream_closes_hours_behind_the_watermark(spark):
             ("b", "u", "b", b64("x"), str(base + 20), dt.datetime(2020, 1, 1)),
             ("c", "u", "b", b64("x"), str(base + 3599), dt.datetime(2020, 1, 1)),
             ("d", "u", "b", b64("x"), str(base + 3600), dt.datetime(2020, 1, 1))]
+    early = [("w", "u", "b", b64("x"), str(base + 40 * 365 * 86400), dt.datetime(2020, 1, 1))]  # dated after its delivery
     later = [("e", "u", "b", b64("x"), str(base + 10 * 86400), dt.datetime(2020, 1, 2))]
-    spark.createDataFrame(rows, T.REVIEW_LANDING_SCHEMA).coalesce(1).write.parquet(f"{folder}/in/f1")
+    spark.createDataFrame(early, T.REVIEW_LANDING_SCHEMA).coalesce(1).write.parquet(f"{folder}/in/f0")
     out, ckpt = f"{folder}/out", f"{folder}/ckpt"
     J.run_hourly_counts(spark, f"{folder}/in/f*", out, ckpt).awaitTermination()
+    spark.createDataFrame(rows, T.REVIEW_LANDING_SCHEMA).coalesce(1).write.parquet(f"{folder}/in/f1")
+    J.run_hourly_counts(spark, f"{folder}/in/f*", out, ckpt).awaitTermination()
     spark.createDataFrame(later, T.REVIEW_LANDING_SCHEMA).coalesce(1).write.parquet(f"{folder}/in/f2")
     J.run_hourly_counts(spark, f"{folder}/in/f*", out, ckpt).awaitTermination()
     J.run_hourly_counts(spark, f"{folder}/in/f*", out, ckpt).awaitTermination()

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pandas as pd
 
+from reviewkit.functions.decode import row_digest
 from reviewkit.sources import tables as T
 from tests import brute
 from tests import edge_tables as E
@@ -78,3 +79,9 @@ def test_input_tables_read_declared_schema(spark, odd_dir):
     assert t.raw("businesses").schema == T.BUSINESS_SCHEMA
     assert [f.name for f in t.reviews().schema] == [
         "review_id", "user_id", "business_id", "review_text", "review_date", "ingested_at"]
+
+
+def test_row_digests_tell_rows_apart(spark):
+    rows = [(a, b) for a in (None, "", "-", "1:a", "a") for b in (None, "", "-", "1:a", "a", "ab")]
+    found = spark.createDataFrame(rows * 2, "a string, b string").select(row_digest("a", "b").alias("d")).distinct().collect()
+    assert len(found) == len(rows) and {len(r.d) for r in found} == {32}
