@@ -156,11 +156,18 @@ def _places(ids: pa.Array) -> pa.Array:
 
 
 def _keys_of(batches: Iterator[pa.RecordBatch], words: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    """(key, place, bytes) for every key of every text; ``bytes`` is the size of the set's bitmap."""
+    """(key, place, bytes) for every key of every set; ``bytes`` is the size of the set's bitmap.
+
+    A set that several texts of the task have sends its keys once.
+    """
+    sent: set[bytes | None] = {None}
     for batch in batches:
         for _, sets, bounds in shingle_sets(batch.column(0), words):
-            keys = [banded_keys(sets[a:b], threshold) if b > a else sets[:0] for a, b in zip(bounds[:-1], bounds[1:])]
-            places = _places(set_ids(sets, bounds)).fill_null(0).to_numpy()
+            ids, keys = set_ids(sets, bounds), []
+            for one, a, b in zip(ids.to_pylist(), bounds[:-1], bounds[1:]):
+                keys.append(sets[:0] if one in sent else banded_keys(sets[a:b], threshold))
+                sent.add(one)
+            places = _places(ids).fill_null(0).to_numpy()
             counts, sizes = [len(k) for k in keys], [bitmap_bytes(n) for n in np.diff(bounds)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(places, counts)),
@@ -332,7 +339,8 @@ def candidate_groups(source: DataFrame, classes: DataFrame, words: int, threshol
     """(place, group) of the sets in ``classes`` that may be similar to another; all that may be share a group."""
     at_key = Window.partitionBy("key")
     met = (source.select("text").mapInArrow(partial(_keys_of, words=words, threshold=threshold), "key long, place long, bytes long")
-           .distinct()  # copies of a text become one before the rows of a key meet
+           .repartition("key")  # the rows move once, for both the next step and the window
+           .distinct()
            .select("key", "place", "bytes", F.min("place").over(at_key).alias("low"), F.max("place").over(at_key).alias("high"))
            .where("low < high").select("key", "place", "bytes", "low"))
     met = written(met, "met-at-keys")

@@ -85,6 +85,13 @@ def test_tiles_are_bounded_by_bytes(spark, monkeypatch):
     assert len(pairs) == 60 * 50 + 120 * 119 // 2
 
 
+def test_copies_send_the_keys_of_their_set_once():
+    texts = ["a b c d e f g h i j k l", "A b c d e f g h i j k l", None]
+    batches = [pa.record_batch({"text": texts * 20})] * 3
+    rows = [tuple(r.values()) for b in jaccard_join._keys_of(iter(batches), 3, 0.8) for r in b.to_pylist()]
+    assert rows and len(rows) == len(set(rows))
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     found = {r[0]: r[1] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
