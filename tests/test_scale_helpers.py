@@ -9,7 +9,7 @@ from reviewkit.operators import graph_algorithms as GA
 from reviewkit.operators.common import global_rank
 from reviewkit.operators.learning import assign_split
 from reviewkit.operators.profiles import business_rating_drift
-from reviewkit.session import scratch_path
+from reviewkit.session import cut_lineage, scratch_path
 from reviewkit.sources.tables import BUSINESS_SCHEMA, FRIENDSHIP_SCHEMA, read_table
 
 
@@ -62,3 +62,11 @@ def test_rating_drift(spark):
     lexicon = spark.createDataFrame([("good", 3), ("awful", -3)], "word string, score int")
     found = {tuple(r) for r in business_rating_drift(businesses, reviews, stops, lexicon).collect()}
     assert found == {("b", 2015, 2, -1.5, 4.0, True), ("b", 2016, 1, 6.0, 4.0, False), ("n", 2015, 1, 3.0, None, None)}
+
+
+def test_estimated_sizes_do_not_grow_with_rounds(spark):
+    rows = spark.range(100).selectExpr("id", "id as value")
+    for _ in range(12):
+        other = rows.selectExpr("id", "value as other")
+        rows = cut_lineage(rows.join(other, "id").selectExpr("id", "value + other as value"))
+    assert int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1 << 40
