@@ -157,39 +157,36 @@ def friend_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     Power iteration on distinct non-loop edges; stops when the largest
     relative change of a rank drops below ``tol``.  Ranks sum to 1.
     """
-    nodes = cut_lineage(all_nodes(edges))
-    e = cut_lineage(simple_directed_edges(edges))
-    # Written once: every round reads it, and its joins can be split where a user has many edges.
-    outdeg = written(e.groupBy("src").agg(F.count("*").alias("outdeg")), "out-degrees")
-    e = cut_lineage(e.join(outdeg, "src"))
-    n = max(1, nodes.count())
-    rank = cut_lineage(nodes.select("node", F.lit(1.0 / n).alias("rank")))
-    cached = None
+    names = written(all_nodes(edges).withColumn("id", F.monotonically_increasing_id()), "numbered-users")
+    ends = [names.select(F.col("node").alias(end), F.col("id").alias(f"{end}_id")) for end in ("src", "dst")]
+    e = written(simple_directed_edges(edges).join(ends[0], "src").join(ends[1], "dst").select("src_id", "dst_id"), "numbered-edges")
+    outdeg = e.groupBy(F.col("src_id").alias("id")).agg(F.count("*").alias("outdeg"))
+    n = max(1, names.count())
+    # Edges and ranks stay where their user's number puts them, so a round moves only what flows along the edges.
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    e = e.repartition(parts, "src_id").persist()
+    rank = written(names.select("id").join(outdeg, "id", "left").withColumn("rank", F.lit(1.0 / n)), "ranks")
+    dangling = rank.where("outdeg is null").agg(F.sum("rank")).first()[0] or 0.0
+    rank, kept = rank.repartition(parts, "id"), None
     for round_no in _rounds(max_rounds):
-        flows = (e.join(rank.withColumnRenamed("node", "src"), "src")
-                 .select(F.col("dst").alias("node"), (F.col("rank") / F.col("outdeg")).alias("c"))
-                 .groupBy("node").agg(F.sum("c").alias("inflow")))
-        dangling = (rank.join(outdeg.withColumnRenamed("src", "node"), "node", "left_anti")
-                    .agg(F.coalesce(F.sum("rank"), F.lit(0.0)))).scalar()
-        new = (rank.join(flows, "node", "left")
-               .select("node",
-                       (F.lit((1 - damping) / n)
-                        + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
-                       F.col("rank").alias("old")))
-        # Materialise every fifth round in the checkpoint folder; keep the
-        # rounds in between in executor storage.
-        if round_no % 5 == 0:
-            new = cut_lineage(new)
-        else:
-            new = new.persist()
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
-        if cached is not None:
-            cached.unpersist()
-        cached = new if round_no % 5 else None
-        rank = new.select("node", "rank")
+        flows = (e.join(rank, F.col("src_id") == F.col("id")).groupBy(F.col("dst_id").alias("id"))
+                 .agg(F.sum(F.col("rank") / F.col("outdeg")).alias("inflow")))
+        new = rank.join(flows, "id", "left").select(
+            "id", "outdeg", F.col("rank").alias("old"),
+            (F.lit((1 - damping) / n + damping * dangling / n) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
+        # Every fifth round is saved in the checkpoint folder; those between stay in executor storage.
+        new = cut_lineage(new).repartition(parts, "id").persist() if round_no % 5 == 0 else new.persist()
+        delta, dangling = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
+                                  F.coalesce(F.sum(F.when(F.isnull("outdeg"), F.col("rank"))), F.lit(0.0))).first()
+        if kept is not None:
+            kept.unpersist()
+        kept, rank = new, new.select("id", "outdeg", "rank")
         if delta is None or delta < tol:
             break
-    return rank
+    found = written(rank.join(names, "id").select("node", "rank"), "pagerank")
+    for df in (e, kept):
+        df.unpersist()
+    return found
 
 
 # Core numbers ---------------------------------------------------------------

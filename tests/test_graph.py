@@ -10,6 +10,7 @@ import pytest
 
 from reviewkit.operators import graph as G
 from reviewkit.operators import graph_algorithms as GA
+from reviewkit.session import cut_lineage
 from tests import edge_tables as E
 from tests import graph_brute as GB
 
@@ -84,6 +85,25 @@ def test_pagerank(odd_edges):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
+def test_a_round_of_pagerank_moves_rows_once(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(GA, "cut_lineage", lambda df: rounds.append(df._jdf.queryExecution().toString()) or cut_lineage(df))
+    monkeypatch.setattr(GA, "_rounds", lambda limit: iter([1, 5]))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        GA.friend_pagerank(E.edges(spark))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan, depth, moves = rounds[-1].split("== Physical Plan ==")[1], None, 0
+    for line in plan.splitlines():
+        at = len(line) - len(line.lstrip(" :+-"))
+        if depth is None or at <= depth:   # what is below a stored table is not done again
+            depth = at if "InMemoryRelation" in line else None
+            moves += "Exchange hashpartitioning" in line
+    assert moves == 1
+
+
 def test_core_numbers(odd_edges):
     edges, df = odd_edges
     got = {r.node: r.core for r in GA.kcore_numbers(df).collect()}
