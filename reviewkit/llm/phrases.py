@@ -16,13 +16,14 @@ which lets some rare ones through; the counts of whole phrases that follow are e
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -33,6 +34,7 @@ LEAST_COUNT = 30
 SUBSUMED = 80             # percent of a phrase's occurrences inside a longer one that make it a part of that
 TOP = 2000
 SHARD_WORDS = 1 << 21     # words of all languages that a task holds before it writes a shard
+STEP_ROWS = 1 << 18       # rows of an index, or of a table to send, that a task works on at once
 
 # 1: bytes of words, 2: ends of pieces, which no phrase crosses, 0: white space.
 _CLASSES = np.ones(256, np.uint8)
@@ -116,12 +118,17 @@ class Transform:
 
     def __init__(self, ids: np.ndarray) -> None:
         self.base = np.int64(ids.max()) + 1
-        wide = ids.astype(np.int64)
-        second, third = np.roll(wide, -1), np.roll(wide, -2)
+        second, third = np.roll(ids, -1), np.roll(ids, -2)
         if int(self.base) ** 3 < 1 << 63:
-            order = np.argsort((wide * self.base + second) * self.base + third)
+            code = ids * self.base
+            code += second
+            code *= self.base
+            code += third
+            order = np.argsort(code)
+            del code
         else:
-            order = np.lexsort((third, second, wide))
+            order = np.lexsort((third, second, ids))
+        del second, third
         self.before = np.roll(ids, 1)[order]                    # the symbol before each row
         rows = np.argsort(self.before, kind="stable")
         self.moved = np.empty(len(ids), np.int64)               # the row that starts with that symbol
@@ -129,6 +136,14 @@ class Transform:
 
     def extend(self, first: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
         """Phrases with each symbol before them: (phrase, symbol, count, first row, occurrences with smaller symbols)."""
+        cuts = np.flatnonzero(np.diff(np.cumsum(counts) // STEP_ROWS)) + 1
+        parts = []
+        for a, b in zip([0, *cuts], [*cuts, len(first)]):
+            phrase, *others = self._extended(first[a:b], counts[a:b])
+            parts.append((phrase + a, *others))
+        return tuple(np.concatenate(column) for column in zip(*parts))
+
+    def _extended(self, first: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
         phrase = np.repeat(np.arange(len(first)), counts)
         begin = np.cumsum(counts) - counts
         rows = np.arange(len(phrase)) + (first - begin)[phrase]
@@ -179,8 +194,11 @@ def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarra
             yield row, np.frombuffer(row["ids"].as_buffer(), np.int32), np.frombuffer(row["hashes"].as_buffer(), np.uint64)
 
 
-def _sent(shard: pa.Scalar, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.repeat(shard, len(keys)), pa.array(keys), pa.array(counts)], ["shard", "key", "n"])
+def _sent(shard: pa.Scalar, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for i in range(0, len(keys), STEP_ROWS):
+        some = keys[i:i + STEP_ROWS]
+        yield pa.RecordBatch.from_arrays(
+            [pa.repeat(shard, len(some)), pa.array(some), pa.array(counts[i:i + STEP_ROWS])], ["shard", "key", "n"])
 
 
 def _word_and_pair_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +206,7 @@ def _word_and_pair_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         index = PhraseIndex(ids, both=False)
         words = index.words()
         for phrases in (words, index.extend_left(words)):
-            yield _sent(row["shard"], _keys(phrases, hashes, row["lang"].as_py()), phrases.counts)
+            yield from _sent(row["shard"], _keys(phrases, hashes, row["lang"].as_py()), phrases.counts)
 
 
 class _Frequent:
@@ -218,7 +236,7 @@ def _three_word_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         index, frequent = PhraseIndex(ids, both=False), _Frequent(row, hashes)
         pairs = frequent.of(index.extend_left(frequent.of(index.words())))
         threes = _linked(index.extend_left(pairs), 0, pairs, index.ahead.base)
-        yield _sent(row["shard"], _keys(threes, hashes, frequent.lang), threes.counts)
+        yield from _sent(row["shard"], _keys(threes, hashes, frequent.lang), threes.counts)
 
 
 def _frequent_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,6 +264,20 @@ def _frequent_keys(keys: DataFrame, least: int) -> DataFrame:
                    .groupBy("shard").agg(F.collect_list("key").alias("keys")), "phrase-keys")
 
 
+@contextmanager
+def _one_shard_at_a_time(spark: SparkSession) -> Iterator[None]:
+    """Lets tasks read and pass on a row at a time: by the usual thousands, all shards of a task would be in memory."""
+    names = ["spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize"]
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name in names:
+            spark.conf.set(name, "1")
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
     """Counts of phrases of one to four words of ``docs`` (lang, text), and of all words.
 
@@ -254,14 +286,15 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame,
     """
     shards = written(docs.mapInArrow(_to_shards, SHARD_SCHEMA), "phrase-shards")
     indexed, sent = shards.select("shard", "lang", "hashes", "ids"), "shard string, key bigint, n bigint"
-    short = _frequent_keys(indexed.mapInArrow(_word_and_pair_keys, sent), least)
-    long = _frequent_keys(indexed.join(short, "shard").mapInArrow(_three_word_keys, sent), least)
-    known = short.join(long.withColumnRenamed("keys", "more"), "shard", "left").select(
-        "shard", F.when(F.col("more").isNull(), F.col("keys")).otherwise(F.concat("keys", "more")).alias("keys"))
-    counts = (shards.drop("n").join(known, "shard")
-              .mapInArrow(_frequent_phrases, "lang string, phrase string, size int, n bigint")
-              .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-    return written(counts, "phrases"), shards.groupBy("lang").agg(F.sum("n").alias("n"))
+    with _one_shard_at_a_time(docs.sparkSession):
+        short = _frequent_keys(indexed.mapInArrow(_word_and_pair_keys, sent), least)
+        long = _frequent_keys(indexed.join(short, "shard").mapInArrow(_three_word_keys, sent), least)
+        known = short.join(long.withColumnRenamed("keys", "more"), "shard", "left").select(
+            "shard", F.when(F.col("more").isNull(), F.col("keys")).otherwise(F.concat("keys", "more")).alias("keys"))
+        counts = written(shards.drop("n").join(known, "shard")
+                         .mapInArrow(_frequent_phrases, "lang string, phrase string, size int, n bigint")
+                         .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "phrases")
+    return counts, shards.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def _part(first: int | Column, size: int | Column) -> Column:

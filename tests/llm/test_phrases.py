@@ -7,9 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reviewkit.llm import phrases
+from reviewkit.session import written
 
 SCHEMA = "doc_id long, lang string, text string, rank int"
 
@@ -82,3 +84,15 @@ def test_index_extends_phrases_both_ways():
     for n, extend in ((2, index.extend_right), (3, index.extend_left), (4, index.extend_right)):
         found = extend(found)
         assert dict(zip(map(tuple, found.ids.tolist()), found.counts.tolist())) == counted(n)
+
+
+def test_tasks_hold_one_shard_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"n": [batch.num_rows]})
+
+    table, name = written(spark.range(9).coalesce(1), "rows"), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    with phrases._one_shard_at_a_time(spark):
+        assert [r.n for r in table.mapInArrow(sizes, "n long").collect()] == [1] * 9
+    assert spark.conf.get(name) == before
