@@ -8,6 +8,7 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.ml.feature import Word2Vec
 
 from reviewkit.operators import graph_algorithms as GA
 from reviewkit.operators import learning as L
@@ -82,3 +83,10 @@ def test_label_propagation_stays_inside_components(odd_tables, odd_dir):
     rows = GA.label_propagation_communities(odd_tables.friendships()).collect()
     assert {r.node for r in rows} == set(comp)
     assert all(comp[r.community] == comp[r.node] for r in rows)
+
+
+def test_embeddings_are_trained_by_all_tasks_at_once(spark, odd_tables, monkeypatch):
+    asked = []
+    monkeypatch.setattr(L, "Word2Vec", lambda **settings: asked.append(settings) or Word2Vec(**settings))
+    L.word_embeddings(odd_tables.reviews(), odd_tables.stopwords())
+    assert asked[0]["numPartitions"] == spark.sparkContext.defaultParallelism
