@@ -16,10 +16,13 @@ from __future__ import annotations
 import itertools
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from reviewkit.operators.blocks import among, spread, steps
 from reviewkit.operators.common import global_rank, top_k
 from reviewkit.operators.graph import out_degrees, undirected_edges
 from reviewkit.session import cut_lineage, written
@@ -226,60 +229,79 @@ def kcore_numbers(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
 
 # Friend recommendations ---------------------------------------------------------
 
-# A user whose paths, in-degree times out-degree, number more than this is a hub.
-HUB_PATHS = 1_000_000
-POSITIONS = 10_000  # places of a ranking written out at once for one user
-
-
-def friend_recommendations(edges: DataFrame, k: int = 5, hub_paths: int = HUB_PATHS) -> DataFrame:
+HUB_PATHS = 1_000_000     # paths that a task follows at once; a user with more of them is followed alone
+BLOCK_EDGES = 2_000_000   # edges that a task holds of each of its two blocks
+
+
+def _suggested(cell: pa.Table, k: int, hub_paths: int) -> pa.Table:
+    """(u, w, n): the best ``k`` candidates of each user among those of one block."""
+    a, b = cell["a"].to_numpy(), cell["b"].to_numpy()
+    base, listing = int(max(a.max(), b.max())) + 1, cell["listing"].to_numpy()
+    edges, second = np.sort((a * base + b)[listing]), np.sort((a * base + b)[~listing])
+    (u, v), w = np.divmod(edges, base), second % base
+    first = np.searchsorted(second, v * base)
+    counts = np.searchsorted(second, (v + 1) * base) - first
+
+    users, starts = np.unique(u, return_index=True)
+    if not len(users) or not len(second):
+        return pa.table({"u": users[:0], "w": users[:0], "n": users[:0]})
+    sizes = np.diff(starts, append=len(u))
+    top = np.lexsort((counts, u))[starts + sizes - 1]
+    # The largest friend alone gives one common friend at most, so of its list the first k that are new will do.
+    listed = np.add.reduceat(among(np.repeat(v[top], sizes) * base + v, second).astype(np.int64), starts)
+    needed = np.minimum(counts[top], listed + 1 + k)
+    others = counts.copy()
+    others[top] = 0
+
+    best = []
+    for i, j in steps(np.add.reduceat(others, starts) + needed, hub_paths):
+        rows = slice(starts[i], starts[j - 1] + sizes[j - 1])
+        of, place = spread(first[rows], others[rows])
+        paths = u[rows][of] * base + w[place]
+        of, place = spread(first[top[i:j]], needed[i:j])
+        sure = users[i:j][of] * base + w[place]
+        found, n = np.unique(np.concatenate([paths, sure]), return_counts=True)
+        who, candidate = np.divmod(found, base)
+        n += among(v[top][np.searchsorted(users, who)] * base + candidate, second)
+        n -= among(found, sure)
+        new = (who != candidate) & ~among(found, edges)
+        who, candidate, n = who[new], candidate[new], n[new]
+        order = np.lexsort((-n, who))     # keeps candidates of equal counts in order
+        _, begin, many = np.unique(who, return_index=True, return_counts=True)
+        kept = order[spread(begin, np.minimum(many, k))[1]]
+        best.append((who[kept], candidate[kept], n[kept]))
+    return pa.table(dict(zip(("u", "w", "n"), map(np.concatenate, zip(*best)))))
+
+
+def friend_recommendations(edges: DataFrame, k: int = 5, hub_paths: int = HUB_PATHS, block: int = BLOCK_EDGES) -> DataFrame:
     """(user_id, rank, candidate, n_common): friends-of-friends not yet listed.
 
-    Paths u->v->w are counted one by one unless v is a hub.  What a user gets
-    through hubs depends only on which hubs it lists, so candidates are counted
-    and ranked once for each set of hubs, not for each user.  Of such a ranking,
-    a user with n friends needs the first n + 1 + k places: at most n + 1 of them
-    are known to the user, and k others stand before all that follows.  Users
-    therefore take as many candidates from hubs as they have friends, however
-    many the hubs have.
+    Paths u->v->w are far more than edges, so they are never stored.  Users are
+    numbered in the order of their ids and dealt into blocks of about ``block``
+    edges, once by what they list and once by who lists them.  A task holds one block
+    of each kind, follows the paths from one to the other, and passes on the best
+    ``k`` candidates of each user.
+
+    Most paths lead through the friend who lists the most users.  They are only
+    followed to candidates that other friends list as well, and to the first ones in
+    order, since all others have that one friend in common.
     """
     e = written(simple_directed_edges(edges), "friends")
-    friends = written(e.groupBy("src").agg(F.count("*").alias("n_friends")), "friend-counts")
-    listed = e.groupBy("dst").agg(F.count("*").alias("n_listed"))
-    hubs = written(friends.join(listed, F.col("src") == F.col("dst"))
-                   .where(F.col("n_friends") * F.col("n_listed") > hub_paths).select(F.col("src").alias("v")), "hubs")
-    first, second = e.toDF("u", "v"), e.toDF("v", "w")
-
-    def paths(start: DataFrame, name: str) -> DataFrame:
-        return start.join(second, "v").groupBy(name, "w").agg(F.count("*").alias("n"))
-
-    # Users that list the same hubs share the ranking named after the first of them.
-    to_hubs = written(first.join(hubs, "v"), "listed-hubs")
-    sets = written(to_hubs.groupBy("u").agg(F.struct(
-        F.count("*").alias("n"), F.bit_xor(F.xxhash64("v")).alias("x"), F.bit_xor(F.xxhash64("v", F.lit(1))).alias("y")).alias("hubs")),
-        "hub-sets")
-    named = written(sets.groupBy("hubs").agg(F.min("u").alias("like")), "distinct-hub-sets")
-    likes = written(sets.join(named, "hubs").select("u", "like"), "users-of-hub-sets")
-    through_hubs = global_rank(paths(to_hubs.join(named.select(F.col("like").alias("u")), "u", "left_semi")
-                                     .withColumnRenamed("u", "like"), "like"),
-                               [F.col("like"), F.desc("n"), F.col("w")], "place")
-    through_hubs = written(through_hubs, "ranked-through-hubs")
-    spans = through_hubs.groupBy("like").agg(F.min("place").alias("start"), F.max("place").alias("last"))
-    needed = (likes.join(spans, "like").join(friends.withColumnRenamed("src", "u"), "u")
-              .select("u", "start", F.least("last", F.col("start") + F.col("n_friends") + k).alias("end")))
-    places = (needed.select("u", "end", F.explode(F.sequence("start", "end", F.lit(POSITIONS).cast("long"))).alias("from"))
-              .select("u", F.explode(F.sequence("from", F.least("end", F.col("from") + POSITIONS - 1))).alias("place")))
-
-    candidates = (paths(first.join(hubs, "v", "left_anti"), "u")
-                  .unionByName(places.join(through_hubs, "place").select("u", "w", F.lit(0).cast("long").alias("n")))
-                  .where("u <> w").join(e.toDF("u", "w"), ["u", "w"], "left_anti")
-                  .groupBy("u", "w").agg(F.sum("n").alias("n")))
-    common = F.col("n") + F.coalesce("n_hubs", F.lit(0))
-    counted = (candidates.join(likes, "u", "left")
-               .join(through_hubs.select("like", "w", F.col("n").alias("n_hubs")), ["like", "w"], "left")
-               .select("u", "w", common.alias("n_common")))
-    win = Window.partitionBy("u").orderBy(F.desc("n_common"), F.asc("w"))
-    return (counted.withColumn("rank", F.row_number().over(win)).where(F.col("rank") <= k)
-            .select(F.col("u").alias("user_id"), F.col("rank").cast("int"), F.col("w").alias("candidate"), "n_common"))
+    names = written(global_rank(all_nodes(e), [F.col("node")], "number"), "numbered-users")
+    for end in ("src", "dst"):
+        e = e.join(names.select(F.col("node").alias(end), F.col("number").alias(f"{end}_number")), end).drop(end)
+    e = written(e.toDF("a", "b"), "numbered-friends")
+    blocks = max(1, -(-e.count() // block))
+
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    cells = (e.select((F.col("a") % blocks).cast("int").alias("i"), every.alias("j"), F.lit(True).alias("listing"), "a", "b")
+             .unionByName(e.select(every.alias("i"), (F.col("b") % blocks).cast("int").alias("j"), F.lit(False).alias("listing"), "a", "b")))
+    found = cells.groupBy("i", "j").applyInArrow(lambda cell: _suggested(cell, k, hub_paths), "u long, w long, n long")
+    win = Window.partitionBy("u").orderBy(F.desc("n"), F.asc("w"))
+    best = found.withColumn("rank", F.row_number().over(win)).where(F.col("rank") <= k)
+    return (best.join(names.select(F.col("number").alias("u"), F.col("node").alias("user_id")), "u")
+            .join(names.select(F.col("number").alias("w"), F.col("node").alias("candidate")), "w")
+            .select("user_id", F.col("rank").cast("int"), "candidate", F.col("n").alias("n_common")))
 
 
 # Label propagation ------------------------------------------------------------

@@ -130,6 +130,27 @@ def test_recommendations_through_many_hubs(spark):
     assert got == GB.recommendations(edges)
 
 
+@pytest.mark.parametrize("block", [40, 200])
+def test_recommendations_across_blocks(spark, block):
+    rnd = random.Random(6)
+    edges = [(f"u{rnd.randrange(60):02}", f"u{int(60 * rnd.random() ** 3):02}") for _ in range(500)]
+    got = {(r.user_id, r.rank): (r.candidate, r.n_common)
+           for r in GA.friend_recommendations(_frame(spark, edges), hub_paths=100, block=block).collect()}
+    assert got == GB.recommendations(edges)
+
+
+def test_recommendations_store_no_paths(spark, monkeypatch):
+    stored, written = [], GA.written
+    monkeypatch.setattr(GA, "written", lambda df, name: stored.append(written(df, name)) or stored[-1])
+    rnd = random.Random(7)
+    edges = [(f"h{h}", f"u{u:03}") for h in range(12) for u in rnd.sample(range(300), 200)]
+    edges += [(f"u{u:03}", f"h{h}") for u in range(100) for h in rnd.sample(range(12), 4)]
+    got = {(r.user_id, r.rank): (r.candidate, r.n_common)
+           for r in GA.friend_recommendations(_frame(spark, edges), hub_paths=50).collect()}
+    assert got == GB.recommendations(edges)
+    assert max(df.count() for df in stored) <= len(edges)
+
+
 def test_long_chains_and_rings_end_in_few_rounds(spark):
     chain = [(f"c{i * 7919 % 10_000:05}", f"c{(i + 1) * 7919 % 10_000:05}") for i in range(9_999)]
     ring = [(f"r{i:04}", f"r{(i + 1) % 3_000:04}") for i in range(3_000)]
