@@ -6,15 +6,22 @@ user has reviewed in one task, or at all where the result doesn't ask for it.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewkit.operators.blocks import among, spread, steps
+from reviewkit.operators.common import global_rank
 from reviewkit.session import written
 from reviewkit.sources.tables import DECODED_REVIEWS_SQL
 
 LEAST_SHARED = 2
 MEETING_DAYS = 7
 BLOCK = 1_000  # businesses of one reviewer that are paired with as many others at once
+BLOCK_VISITS = 250_000  # visits that a task holds of each of its two blocks of users
+PAIRS = 1_000_000  # pairs of visits that a task compares at once
 
 
 def reviewer_overlap(reviews: DataFrame, least_shared: int = LEAST_SHARED, block: int = BLOCK) -> DataFrame:
@@ -94,7 +101,63 @@ def friend_influence(friendships: DataFrame, reviews: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("n_follows"), F.count("*").alias("n_followers")))
 
 
-def coordinated_reviewers(reviews: DataFrame, days: int = MEETING_DAYS, least_met: int = LEAST_SHARED) -> DataFrame:
+def _visits(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Users, businesses and instants, in order of users."""
+    columns = [rows[name].to_numpy() for name in ("user", "business", "at")]
+    order = np.argsort(columns[0], kind="stable")
+    return tuple(column[order] for column in columns)
+
+
+def _coordinated(cell: pa.Table, span: int, least_met: int, most: int = PAIRS) -> pa.Table:
+    """(a, b, n_met, n_common) of users of two blocks who meet at ``least_met`` businesses or more."""
+    (a, at_a, when_a), (b, at_b, when_b) = (_visits(cell.filter(side)) for side in (cell["first"], pc.invert(cell["first"])))
+    # Users and businesses are numbered anew, so that numbers of both sides and a business fit into one.
+    places, at = np.unique(np.concatenate([at_a, at_b]), return_inverse=True)
+    (users_a, a), (users_b, b), n = np.unique(a, return_inverse=True), np.unique(b, return_inverse=True), len(places)
+    at_a, at_b = at[:len(a)], at[len(a):]
+    businesses_a, businesses_b = np.unique(a * n + at_a), np.unique(b * n + at_b)
+
+    # Visits of the second block by business and instant: those near a visit of the first one are neighbours.
+    instants, base = np.sort(when_b), len(when_b) + 1
+    code = at_b * base + np.searchsorted(instants, when_b)
+    order = np.argsort(code)
+    code, b, at_b = code[order], b[order], at_b[order]
+    begin = np.searchsorted(code, at_a * base + np.searchsorted(instants, when_a - span))
+    near = np.searchsorted(code, at_a * base + np.searchsorted(instants, when_a + span, "right")) - begin
+
+    starts, found = np.searchsorted(a, np.arange(len(users_a) + 1)), []
+    for i, j in steps(np.add.reduceat(near, starts[:-1]) if len(a) else near, most):
+        rows = slice(starts[i], starts[j])
+        of, place = spread(begin[rows], near[rows])
+        met = np.unique((a[rows][of] * len(users_b) + b[place]) * n + at_b[place])
+        pairs, n_met = np.unique(met // n, return_counts=True)
+        one, other = np.divmod(pairs, max(len(users_b), 1))
+        kept = (n_met >= least_met) & ((users_a[one] < users_b[other]) | (cell["i"][0].as_py() != cell["j"][0].as_py()))
+        one, other, n_met = one[kept], other[kept], n_met[kept]
+        found.append((users_a[one], users_b[other], n_met, _common(one, other, businesses_a, businesses_b, n, most)))
+    return pa.table(dict(zip(("a", "b", "n_met", "n_common"), map(np.concatenate, zip(*found)))))
+
+
+def _common(one: np.ndarray, other: np.ndarray, businesses_a: np.ndarray, businesses_b: np.ndarray, n: int, most: int) -> np.ndarray:
+    """How many businesses each pair has in common; those of the less active user are looked up at the other one."""
+    (begin_a, size_a), (begin_b, size_b) = (
+        (begin := np.searchsorted(known, user * n), np.searchsorted(known, (user + 1) * n) - begin)
+        for user, known in ((one, businesses_a), (other, businesses_b)))
+    common = np.zeros(len(one), np.int64)
+    for chosen, begin, size, own, user, others in (
+            (size_a <= size_b, begin_a, size_a, businesses_a, other, businesses_b),
+            (size_a > size_b, begin_b, size_b, businesses_b, one, businesses_a)):
+        pairs = np.flatnonzero(chosen)
+        for i, j in steps(size[pairs], most):
+            some = pairs[i:j]
+            of, place = spread(begin[some], size[some])
+            shared = among(user[some][of] * n + own[place] % n, others)
+            common[some] = np.bincount(of[shared], minlength=len(some))
+    return common
+
+
+def coordinated_reviewers(reviews: DataFrame, days: int = MEETING_DAYS, least_met: int = LEAST_SHARED,
+                          block: int = BLOCK_VISITS) -> DataFrame:
     """(user_a, user_b, n_met, n_common) of users who keep reviewing the same businesses at nearly the same time.
 
     Two users meet at a business if reviews of theirs there lie ``days`` days or
@@ -102,52 +165,30 @@ def coordinated_reviewers(reviews: DataFrame, days: int = MEETING_DAYS, least_me
     the least, and ``n_common`` those that both reviewed at any time.  Repeated rows
     change nothing, and reviews without an instant don't count.
 
-    Visits are reduced to the first and last instant of each user, business and
-    period of ``days`` days: users of one period have met, and between neighbouring
-    periods only the last and the first instant matter.
-
-    Businesses are ordered by their reviewers.  Of two businesses where a pair meets,
-    the lesser is not the greatest of either user, so pairs are sought at all
-    businesses but each user's greatest.  Most users of a very popular business
-    therefore never meet there, and pairs that do are looked up afterwards.
+    Most pairs of users meet once, at a very popular business, and such pairs are far
+    more than reviews.  So users are dealt into blocks of about ``block`` visits, a
+    task compares the users of two blocks, and only pairs of the result leave it.
     """
     if least_met < 2:
         raise ValueError("least_met must be 2 or more")
-    span = days * 86_400_000_000
-    micros = F.unix_micros("review_date")
     visits = written(reviews.where("review_date is not null and user_id is not null and business_id is not null")
-                     .groupBy("user_id", "business_id", F.floor(micros / F.lit(span)).alias("period"))
-                     .agg(F.min(micros).alias("first"), F.max(micros).alias("last")), "visits")
-    members = written(visits.select("user_id", "business_id").distinct(), "reviewers")
-    sizes = written(members.groupBy("business_id").agg(F.count("*").alias("n")), "business-sizes")
-    ranked = members.join(sizes, "business_id").select("user_id", F.struct("n", "business_id").alias("at"))
-    users = written(ranked.groupBy("user_id").agg(F.max("at").alias("top"), F.count("*").alias("n")), "top-businesses")
-
-    def meeting(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
-        """Visits of ``a`` and ``b`` that meet; each visit of ``a`` looks at its own period and both beside it."""
-        near = left.withColumn("p", F.explode(F.array(F.col("period_a") - 1, F.col("period_a"), F.col("period_a") + 1)))
-        return near.join(right.withColumn("p", F.col("period_b")), [*on, "p"]).where(
-            (F.col("first_b") - F.col("last_a") <= span) & (F.col("first_a") - F.col("last_b") <= span))
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.col("user_id").alias(name), "business_id", *[F.col(c).alias(f"{c}_{name}") for c in ("period", "first", "last")])
-
-    lesser = written(visits.join(users.select("user_id", F.col("top.business_id").alias("top")), "user_id")
-                     .where("business_id <> top").drop("top"), "lesser-visits")
-    pairs = meeting(side(lesser, "a"), side(lesser, "b"), "business_id").where("a < b").select("a", "b").distinct()
-    for name in ("a", "b"):
-        pairs = pairs.join(users.select(F.col("user_id").alias(name), F.col("n").alias(f"n_{name}")), name)
-    # The businesses of the less active user are looked up at the other one.
-    fewer = F.col("n_a") <= F.col("n_b")
-    pairs = written(pairs.select(F.when(fewer, F.col("a")).otherwise(F.col("b")).alias("a"),
-                                 F.when(fewer, F.col("b")).otherwise(F.col("a")).alias("b")), "pairs-that-met")
-    met = (meeting(pairs.join(side(visits, "a"), "a"), side(visits, "b"), "b", "business_id")
-           .select("a", "b", "business_id").distinct().groupBy("a", "b").agg(F.count("*").alias("n_met"))
-           .where(F.col("n_met") >= least_met))
-    met = written(met, "coordinated-pairs")
-    common = (met.join(members.withColumnRenamed("user_id", "a"), "a").join(members.withColumnRenamed("user_id", "b"), ["b", "business_id"])
-              .groupBy("a", "b", "n_met").agg(F.count("*").alias("n_common")))
-    return common.select(F.least("a", "b").alias("user_a"), F.greatest("a", "b").alias("user_b"), "n_met", "n_common")
+                     .select("user_id", "business_id", F.unix_micros("review_date").alias("at")).distinct(), "visits")
+    numbers = {}
+    for name in ("user", "business"):
+        numbers[name] = written(global_rank(visits.select(f"{name}_id").distinct(), [F.col(f"{name}_id")], name), f"numbered-{name}")
+        visits = visits.join(numbers[name], f"{name}_id").drop(f"{name}_id")
+    visits = written(visits, "numbered-visits")
+    blocks = max(1, -(-visits.count() // block))
+
+    own = (F.col("user") % blocks).cast("int")
+    cells = (visits.select(own.alias("i"), F.explode(F.sequence(own, F.lit(blocks - 1))).alias("j"), F.lit(True).alias("first"), "*")
+             .unionByName(visits.select(F.explode(F.sequence(F.lit(0), own)).alias("i"), own.alias("j"), F.lit(False).alias("first"), "*")))
+    span = days * 86_400_000_000
+    found = cells.groupBy("i", "j").applyInArrow(lambda cell: _coordinated(cell, span, least_met),
+                                                 "a long, b long, n_met long, n_common long")
+    for end in ("a", "b"):
+        found = found.join(numbers["user"].select(F.col("user").alias(end), F.col("user_id").alias(f"user_{end}")), end)
+    return found.select(F.least("user_a", "user_b").alias("user_a"), F.greatest("user_a", "user_b").alias("user_b"), "n_met", "n_common")
 
 
 # DuckDB SQL stating the same results over the raw tables.

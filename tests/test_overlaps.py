@@ -74,3 +74,24 @@ def test_users_who_meet(spark, least):
     found = O.coordinated_reviewers(spark.createDataFrame(rows + rows[:50], SCHEMA), least_met=least).collect()
     assert {(r[0], r[1]): (r[2], r[3]) for r in found} == expected != {}
     assert len(found) == len(expected)
+
+
+def test_users_who_meet_once_are_not_stored(spark, monkeypatch):
+    stored, written = [], O.written
+    monkeypatch.setattr(O, "written", lambda df, name: stored.append(written(df, name)) or stored[-1])
+    start = dt.datetime(2015, 1, 1)
+    # All meet at the two most popular places, half of them at either; only neighbours meet again.
+    rows = [(f"u{u:03}", b, start) for u in range(120) for b in (f"p{u % 2}", "q", f"r{u // 2}")]
+    rows += [(f"u{u:03}", f"r{u // 2 + 100}", start) for u in range(120)]
+    found = O.coordinated_reviewers(spark.createDataFrame(rows, SCHEMA), least_met=3).collect()
+    assert {tuple(r) for r in found} == {(f"u{u:03}", f"u{u + 1:03}", 3, 3) for u in range(0, 120, 2)}
+    assert max(df.count() for df in stored) <= len(rows)
+
+
+@pytest.mark.parametrize("block", [60, 200])
+def test_users_of_different_blocks_meet(spark, reviews, block):
+    frame = spark.createDataFrame(reviews, SCHEMA)
+    whole = {tuple(r) for r in O.coordinated_reviewers(frame).collect()}
+    parts = O.coordinated_reviewers(frame, block=block).collect()
+    assert {tuple(r) for r in parts} == whole != set()
+    assert len(parts) == len(whole)
