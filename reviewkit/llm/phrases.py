@@ -9,15 +9,18 @@ The counts of a phrase are added up over the shards.  Most phrases are rare, so
 shards first send only keys: those of words and pairs, then those of three words
 whose pairs are frequent.  The keys that are frequent in all shards together go back
 to the shards that have them, which then extend frequent phrases alone: a longer
-phrase can't be more frequent than its parts.  A key may stand for several phrases,
-which lets some rare ones through; the counts of whole phrases that follow are exact.
+phrase can't be more frequent than its parts.  The sums of the keys are the counts of
+these phrases, so only one shard spells each of them out.  Phrases of four words are
+spelled out by every shard that has them, and counted then.
+
+Like words, phrases are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +44,7 @@ _CLASSES = np.ones(256, np.uint8)
 _CLASSES[[0x20, 0x09]] = 0
 _CLASSES[[*b".,;:!?", 0x0A, 0x0B, 0x0C, 0x0D]] = 2
 
-SHARD_SCHEMA = "shard string, lang string, n bigint, words array<string>, hashes binary, ids binary"
+SHARD_SCHEMA = "shard bigint, lang string, n bigint, words array<string>, hashes binary, ids binary"
 
 
 class _Shard:
@@ -66,10 +69,10 @@ class _Shard:
             self.known.append(distinct[begin:])
             self.words += [data[a:b] for a, b in zip(found.starts[first[begin:]].tolist(), found.ends[first[begin:]].tolist())]
 
-    def row(self, name: str, lang: str) -> dict:
+    def row(self, number: int, lang: str) -> dict:
         hashes, ids = np.unique(np.concatenate(self.hashes), return_inverse=True)
         known, first = np.unique(np.concatenate(self.known), return_index=True)
-        return {"shard": name, "lang": lang, "n": int(np.count_nonzero(ids)),
+        return {"shard": number, "lang": lang, "n": int(np.count_nonzero(ids)),
                 "words": ["", *(self.words[i].decode("utf-8", "replace") for i in first)],
                 "hashes": hashes.tobytes(), "ids": ids.astype(np.int32).tobytes()}
 
@@ -82,7 +85,7 @@ def _to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def write(lang: str) -> pa.RecordBatch:
         nonlocal count
         count += 1
-        return pa.RecordBatch.from_pylist([waiting.pop(lang).row(f"{part}-{count}", lang)], schema=_SHARD_ARROW)
+        return pa.RecordBatch.from_pylist([waiting.pop(lang).row((part << 32) + count, lang)], schema=_SHARD_ARROW)
 
     for batch in batches:
         langs, texts = batch.column("lang"), batch.column("text")
@@ -96,7 +99,7 @@ def _to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield write(lang)
 
 
-_SHARD_ARROW = pa.schema([("shard", pa.string()), ("lang", pa.string()), ("n", pa.int64()), ("words", pa.list_(pa.string())),
+_SHARD_ARROW = pa.schema([("shard", pa.int64()), ("lang", pa.string()), ("n", pa.int64()), ("words", pa.list_(pa.string())),
                           ("hashes", pa.binary()), ("ids", pa.binary())])
 
 
@@ -180,9 +183,10 @@ class PhraseIndex:
 def _keys(phrases: Phrases, hashes: np.ndarray, lang: str) -> np.ndarray:
     """64-bit keys of phrases, alike in all shards."""
     name = np.frombuffer(lang.encode(), np.uint8)
-    key = textarrays.range_hashes(name, np.zeros(1, np.int64), np.full(1, len(name)))
-    for column in phrases.ids.T:
-        key = textarrays.mix((key ^ hashes[column]) * np.uint64(0x9E3779B97F4A7C15))
+    key = np.zeros(1, np.uint64)
+    # The language is mixed in like a word: else "en" before a word of "de" would equal "de" before it in "en".
+    for part in (textarrays.range_hashes(name, np.zeros(1, np.int64), np.full(1, len(name))), *(hashes[x] for x in phrases.ids.T)):
+        key = textarrays.mix((key ^ part) * np.uint64(0x9E3779B97F4A7C15))
     return key.view(np.int64)
 
 
@@ -210,14 +214,29 @@ def _word_and_pair_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 class _Frequent:
-    """The phrases of a shard whose keys are in its ``keys``."""
+    """The phrases of a shard whose keys are in its ``keys``, and those that it spells out, which are in ``named``."""
 
     def __init__(self, row: dict, hashes: np.ndarray) -> None:
         self.known, self.hashes, self.lang = np.sort(np.asarray(row["keys"].values)), hashes, row["lang"].as_py()
+        names = row["named"].values
+        keys, totals = np.asarray(names.field("key")), np.asarray(names.field("all"))
+        order = np.argsort(keys)
+        self.named, self.totals = keys[order], totals[order]
 
     def of(self, phrases: Phrases) -> Phrases:
+        return phrases.where(self._found(phrases, self.known)[0])
+
+    def spelled(self, phrases: Phrases) -> Phrases:
+        """Those of ``phrases`` that this shard spells out, with their counts in all shards."""
+        found, at = self._found(phrases, self.named)
+        return replace(phrases.where(found), counts=self.totals[at[found]])
+
+    def _found(self, phrases: Phrases, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys = _keys(phrases, self.hashes, self.lang)
-        return phrases.where(self.known[np.minimum(np.searchsorted(self.known, keys), len(self.known) - 1)] == keys)
+        if not len(known):
+            return np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        return known[at] == keys, at
 
 
 def _linked(phrases: Phrases, first: int, parts: Phrases, base: int) -> Phrases:
@@ -240,7 +259,7 @@ def _three_word_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _frequent_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Frequent phrases of one to three words, and those of four whose parts are frequent."""
+    """Frequent phrases of one to three words, each from one shard with its whole count, and those of four whose parts are frequent."""
     for row, ids, hashes in _opened(batches):
         index, frequent = PhraseIndex(ids), _Frequent(row, hashes)
         words = frequent.of(index.words())
@@ -248,7 +267,7 @@ def _frequent_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         threes = frequent.of(index.extend_right(pairs))
         fours = _linked(index.extend_left(threes), 0, threes, index.ahead.base)
         texts = row["words"].values
-        for phrases in (words, pairs, threes, fours):
+        for phrases in (frequent.spelled(words), frequent.spelled(pairs), frequent.spelled(threes), fours):
             size = phrases.ids.shape[1]
             text = pc.binary_join_element_wise(*[texts.take(pa.array(column)) for column in phrases.ids.T], " ")
             n = len(phrases.counts)
@@ -258,10 +277,15 @@ def _frequent_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _frequent_keys(keys: DataFrame, least: int) -> DataFrame:
-    """(shard, keys): the keys of each shard that occur ``least`` times in all of them."""
+    """(shard, keys, named): the keys of each shard that occur ``least`` times in all of them.
+
+    ``named`` has a key, with its count in all shards, only in the last shard that has it.
+    """
     # A key stands once for each shard that has it, so these windows stay small.
-    return written(keys.withColumn("all", F.sum("n").over(Window.partitionBy("key"))).where(F.col("all") >= least)
-                   .groupBy("shard").agg(F.collect_list("key").alias("keys")), "phrase-keys")
+    same = Window.partitionBy("key")
+    frequent = keys.select("shard", "key", F.sum("n").over(same).alias("all"), F.max("shard").over(same).alias("last")).where(F.col("all") >= least)
+    name = F.when(F.col("shard") == F.col("last"), F.struct("key", "all"))
+    return written(frequent.groupBy("shard").agg(F.collect_list("key").alias("keys"), F.collect_list(name).alias("named")), "phrase-keys")
 
 
 @contextmanager
@@ -278,6 +302,18 @@ def _one_shard_at_a_time(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def _phrases_of(shards: DataFrame, least: int) -> DataFrame:
+    """(lang, phrase, size, n): frequent phrases of one to three words once each, and parts of the counts of those of four."""
+    indexed, sent = shards.select("shard", "lang", "hashes", "ids"), "shard bigint, key bigint, n bigint"
+    short = _frequent_keys(indexed.mapInArrow(_word_and_pair_keys, sent), least)
+    long = _frequent_keys(indexed.join(short, "shard").mapInArrow(_three_word_keys, sent), least)
+    more = long.select("shard", F.col("keys").alias("more_keys"), F.col("named").alias("more_named"))
+    known = short.join(more, "shard", "left").select("shard", *(
+        F.when(F.col(f"more_{name}").isNull(), F.col(name)).otherwise(F.concat(name, f"more_{name}")).alias(name)
+        for name in ("keys", "named")))
+    return shards.drop("n").join(known, "shard").mapInArrow(_frequent_phrases, "lang string, phrase string, size int, n bigint")
+
+
 def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
     """Counts of phrases of one to four words of ``docs`` (lang, text), and of all words.
 
@@ -285,15 +321,9 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame,
     ``least`` times or more, the second (lang, n).
     """
     shards = written(docs.mapInArrow(_to_shards, SHARD_SCHEMA), "phrase-shards")
-    indexed, sent = shards.select("shard", "lang", "hashes", "ids"), "shard string, key bigint, n bigint"
     with _one_shard_at_a_time(docs.sparkSession):
-        short = _frequent_keys(indexed.mapInArrow(_word_and_pair_keys, sent), least)
-        long = _frequent_keys(indexed.join(short, "shard").mapInArrow(_three_word_keys, sent), least)
-        known = short.join(long.withColumnRenamed("keys", "more"), "shard", "left").select(
-            "shard", F.when(F.col("more").isNull(), F.col("keys")).otherwise(F.concat("keys", "more")).alias("keys"))
-        counts = written(shards.drop("n").join(known, "shard")
-                         .mapInArrow(_frequent_phrases, "lang string, phrase string, size int, n bigint")
-                         .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "phrases")
+        counts = written(_phrases_of(shards, least).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+                         .where(F.col("n") >= least), "phrases")
     return counts, shards.groupBy("lang").agg(F.sum("n").alias("n"))
 
 

@@ -67,6 +67,22 @@ def test_shards_do_not_change_phrases(spark, rows, monkeypatch):
     assert mined(spark, rows, 5, top=7) == whole
 
 
+def test_phrases_in_many_shards_are_spelled_out_once(spark):
+    docs = spark.createDataFrame([("en", "new york city hall . old town . " * 3)] * 40, "lang string, text string").repartition(5)
+    shards = written(docs.mapInArrow(phrases._to_shards, phrases.SHARD_SCHEMA), "shards")
+    assert shards.count() == 5
+    with phrases._one_shard_at_a_time(spark):
+        found = [(r["phrase"], r["n"]) for r in phrases._phrases_of(shards, 30).collect() if r["size"] < 4]
+    whole = ["new", "york", "city", "hall", "old", "town", "new york", "york city", "city hall", "old town", "new york city", "york city hall"]
+    assert sorted(found) == sorted((phrase, 120) for phrase in whole)
+
+
+def test_languages_named_like_words_are_counted_apart(spark):
+    rows = [(i, *pair, i) for i, pair in enumerate([("en", "de la"), ("de", "en la")] * 4)]
+    assert mined(spark, rows, 4) == collocations(rows, 4) != {}
+    assert mined(spark, rows, 5) == {}
+
+
 def test_no_documents_give_no_phrases(spark):
     assert mined(spark, [], 1) == {}
 
