@@ -10,15 +10,18 @@ batches may come in any order, and one that comes again changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.window import Window
 
 from reviewkit.functions.decode import parse_epoch_seconds
 from reviewkit.operators.reviews import delivery_order, latest_deliveries
 from reviewkit.operators.sentiment import _TOKENS_SQL, scored_review_rows
 from reviewkit.session import written
-from reviewkit.sources.snapshots import SnapshotStore
+from reviewkit.sources.snapshots import Snapshot, SnapshotStore
 from reviewkit.sources.tables import REVIEW_LANDING_SCHEMA, decode_reviews
 
 # Buckets of a new table: about one for each GB of reviews that it will hold.
@@ -33,42 +36,45 @@ def _parts(rows: DataFrame) -> list[str]:
     return [r["part"] for r in rows.select(F.col("part").cast("string")).distinct().collect()]
 
 
-def _changes(store: SnapshotStore, deliveries: DataFrame, schema: StructType, buckets: int) -> DataFrame:
+def _bucket(buckets: int) -> Column:
+    """The partition of a review, named by the number of its bucket and that of all buckets."""
+    return F.concat_ws("-", F.pmod(F.xxhash64("review_id"), F.lit(buckets)), F.lit(buckets))
+
+
+def _buckets(parts: Iterable[str]) -> int:
+    """How many buckets a table has, from the name of any."""
+    return int(next(iter(parts)).split("-")[1])
+
+
+def _changes(state: Snapshot, deliveries: DataFrame, schema: StructType, buckets: int) -> DataFrame:
     """Deliveries that replace the stored row of their review or are its first: raw columns, ``part`` and the row ``old``."""
-    known = store.parts(REVIEWS)
-    if known:  # a bucket is named by its number and that of all buckets
-        buckets = int(next(iter(known)).split("-")[1])
-    bucket = F.concat_ws("-", F.pmod(F.xxhash64("review_id"), F.lit(buckets)), F.lit(buckets))
-    latest = latest_deliveries(deliveries.select(REVIEW_LANDING_SCHEMA.names)).withColumn("part", bucket)
+    known = state.parts(REVIEWS)
+    if known:
+        buckets = _buckets(known)
+    latest = latest_deliveries(deliveries.select(REVIEW_LANDING_SCHEMA.names)).withColumn("part", _bucket(buckets))
     if not known:
         return latest.withColumn("old", F.lit(None).cast(schema))
     latest = written(latest, "deliveries")
-    old = store.read(REVIEWS, schema, _parts(latest)).select(F.struct("*").alias("old"))
+    old = state.read(REVIEWS, schema, _parts(latest)).select(F.struct("*").alias("old"))
     return (latest.join(old, F.col("review_id").eqNullSafe(F.col("old.review_id")), "left")
             .where(F.col("old").isNull() | (delivery_order() > delivery_order("old."))))
 
 
-def _replaced(store: SnapshotStore, changed: DataFrame, schema: StructType) -> tuple[DataFrame, list[str]]:
-    """All rows of the buckets with changes, as a commit takes them."""
-    parts = _parts(changed)
-    new = changed.select(*schema.names, "part")
-    kept = store.read(REVIEWS, schema, parts).join(new.select("review_id", "part"), "review_id", "left_anti")
-    number = F.lit(parts[0].split("-")[1]) if parts else F.lit("")
-    bucket = F.concat_ws("-", F.pmod(F.xxhash64("review_id"), number.cast("int")), number)
-    return kept.withColumn("part", bucket).unionByName(new), parts
-
-
 def merge_reviews(deliveries: DataFrame, table_path: str, buckets: int = BUCKETS) -> None:
     """Merge raw review deliveries into the current-reviews table at ``table_path``."""
     store = SnapshotStore(deliveries.sparkSession, table_path)
-    changed = written(_changes(store, deliveries, REVIEW_LANDING_SCHEMA, buckets), "changed-reviews")
-    if not changed.isEmpty():
-        store.commit(**{REVIEWS: _replaced(store, changed, REVIEW_LANDING_SCHEMA)})
+    state = store.now()
+    changed = written(_changes(state, deliveries, REVIEW_LANDING_SCHEMA, buckets).drop("old"), "changed-reviews")
+    parts = _parts(changed)
+    if parts:
+        kept = state.read(REVIEWS, REVIEW_LANDING_SCHEMA, parts).join(changed.select("review_id"), "review_id", "left_anti")
+        rows = kept.withColumn("part", _bucket(_buckets(parts))).unionByName(changed)
+        store.commit(**{REVIEWS: (rows.repartition("part"), parts)})
 
 
 def stored_deliveries(spark: SparkSession, table_path: str) -> DataFrame:
     """The raw rows of a current-reviews table: one for each review."""
-    return SnapshotStore(spark, table_path).read(REVIEWS, REVIEW_LANDING_SCHEMA)
+    return SnapshotStore(spark, table_path).now().read(REVIEWS, REVIEW_LANDING_SCHEMA)
 
 
 def current_reviews(spark: SparkSession, table_path: str) -> DataFrame:
@@ -82,34 +88,46 @@ def refresh_summary(deliveries: DataFrame, stopwords: DataFrame, lexicon: DataFr
 
     A review is scored once, when it is delivered, and its polarity is stored with
     it.  So what an edited review takes back is what it gave, even if the word
-    lists have changed since.
+    lists have changed since.  Deliveries without a review id are left out.
     """
     store = SnapshotStore(deliveries.sparkSession, table_path)
-    changed = written(_changes(store, deliveries, SCORED_SCHEMA, buckets), "changed-reviews")
-    if changed.isEmpty():
+    state = store.now()
+    given = F.when(F.col("old").isNotNull(), F.struct("old.business_id", "old.review_date", "old.polarity"))
+    changed = written(_changes(state, deliveries, SCORED_SCHEMA, buckets).where("review_id is not null")
+                      .withColumn("old", given), "changed-reviews")
+    parts = _parts(changed)
+    if not parts:
         return
-    scores = (scored_review_rows(decode_reviews(changed), stopwords, lexicon, "review_id")
-              .groupBy("review_id").agg(F.sum("score").alias("polarity")))
-    changed = written(changed.join(scores, "review_id"), "changed-reviews")
-
-    def given(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.select(
-            "business_id", F.year(parse_epoch_seconds("review_date")).alias("year"), F.lit(sign).alias("n_reviews"),
-            (F.col("polarity") * sign).alias("total_polarity")).where("year is not null")
+    scores = written(scored_review_rows(decode_reviews(changed), stopwords, lexicon, "review_id", "business_id", "review_date")
+                     .groupBy("review_id", "business_id", "review_date").agg(F.sum("score").alias("polarity")), "scores")
+
+    # Texts move once more: in its bucket, a new row meets its score and the stored row that it replaces.
+    rows = (state.read(REVIEWS, SCORED_SCHEMA, parts).withColumn("new", F.lit(False))
+            .unionByName(changed.drop("part", "old").withColumn("new", F.lit(True)), allowMissingColumns=True)
+            .unionByName(scores.select("review_id", F.col("polarity").alias("score")), allowMissingColumns=True))
+    score = F.max("score").over(Window.partitionBy("part", "review_id"))
+    reviews = (rows.withColumn("part", _bucket(_buckets(parts))).repartition("part").withColumn("score", score)
+               .where(F.col("new") == F.col("score").isNotNull())
+               .select(*REVIEW_LANDING_SCHEMA.names, F.coalesce("score", "polarity").alias("polarity"), "part"))
+
+    def counted(rows: DataFrame, date: Column, sign: int) -> DataFrame:
+        return rows.select("business_id", F.year(date).alias("year"), F.lit(sign).alias("n_reviews"),
+                           (F.col("polarity") * sign).alias("total_polarity")).where("year is not null")
 
     sums = [F.sum(c).alias(c) for c in ("n_reviews", "total_polarity")]
-    old = changed.where("old is not null").select("old.*")
-    difference = given(changed, 1).unionByName(given(old, -1)).groupBy("business_id", "year").agg(*sums)
+    old = changed.where("old.polarity is not null").select("old.*")
+    difference = (counted(scores, F.col("review_date"), 1).unionByName(counted(old, parse_epoch_seconds("review_date"), -1))
+                  .groupBy("business_id", "year").agg(*sums))
     difference = written(difference.where("n_reviews <> 0 or total_polarity <> 0"), "summary-changes")
     years = _parts(difference.withColumn("part", F.col("year")))
-    stored = store.read(SUMMARY, SUMMARY_SCHEMA, years)
-    summary = stored.unionByName(difference).groupBy("business_id", "year").agg(*sums).where("n_reviews > 0")
-    store.commit(**{REVIEWS: _replaced(store, changed, SCORED_SCHEMA), SUMMARY: (summary.withColumn("part", F.col("year")), years)})
+    summary = (state.read(SUMMARY, SUMMARY_SCHEMA, years).unionByName(difference)
+               .groupBy("business_id", "year").agg(*sums).where("n_reviews > 0"))
+    store.commit(**{REVIEWS: (reviews, parts), SUMMARY: (summary.withColumn("part", F.col("year")).repartition("part"), years)})
 
 
 def yearly_summary(spark: SparkSession, table_path: str) -> DataFrame:
     """(business_id, year, n_reviews, total_polarity) of the reviews that hold now."""
-    return SnapshotStore(spark, table_path).read(SUMMARY, SUMMARY_SCHEMA)
+    return SnapshotStore(spark, table_path).now().read(SUMMARY, SUMMARY_SCHEMA)
 
 
 # DuckDB SQL stating the summary over the raw tables.

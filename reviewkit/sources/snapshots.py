@@ -14,15 +14,35 @@ files.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _LOG = "version bigint, table string, part string, folder string"
 
 
+class Snapshot:
+    """What the tables of a store held when its log was read."""
+
+    def __init__(self, spark: SparkSession, path: str, log: list[Row]) -> None:
+        self.spark, self.path, self._log = spark, path, log
+
+    def parts(self, table: str) -> dict[str, str]:
+        """Partitions of ``table``, and their folders."""
+        return {r["part"]: r["folder"] for r in self._log if r["table"] == table and r["folder"] is not None}
+
+    def read(self, table: str, schema: StructType | str, parts: list[str] | None = None) -> DataFrame:
+        """The rows of ``table``, or of those of ``parts`` that it has."""
+        known = self.parts(table)
+        paths = [f"{known[part]}/part={part}" for part in sorted(known) if parts is None or part in parts]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{p}" for p in paths])
+
+
 class SnapshotStore:
     """The tables under ``path``; a partition is named by a text without slashes."""
 
@@ -38,32 +58,30 @@ class SnapshotStore:
                 raise
             return self.spark.createDataFrame([], _LOG)
 
-    def parts(self, table: str) -> dict[str, str]:
-        """Partitions that ``table`` has now, and their folders; a row of the log for each, so few."""
-        latest = (self._log().where(F.col("table") == table).groupBy("part")
-                  .agg(F.max_by("folder", "version").alias("folder")).where("folder is not null"))
-        return {r["part"]: r["folder"] for r in latest.collect()}
+    def now(self) -> Snapshot:
+        """All tables as they are now; one row of the log for each partition, so few."""
+        latest = self._log().groupBy("table", "part").agg(F.max_by("folder", "version").alias("folder"))
+        return Snapshot(self.spark, self.path, latest.collect())
 
-    def read(self, table: str, schema: StructType | str, parts: list[str] | None = None) -> DataFrame:
-        """The rows of ``table`` now, or of those of ``parts`` that it has."""
-        known = self.parts(table)
-        paths = [f"{known[part]}/part={part}" for part in sorted(known) if parts is None or part in parts]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{p}" for p in paths])
+    def parts(self, table: str) -> dict[str, str]:
+        """Partitions that ``table`` has now, and their folders."""
+        return self.now().parts(table)
 
     def commit(self, **tables: tuple[DataFrame, list[str]]) -> None:
         """Replace partitions of one or more tables at once.
 
         Each table comes with the names of the partitions to replace, and their
-        new rows, whose column ``part`` names the partition.  A partition left
-        without rows is gone.
+        new rows, whose column ``part`` names the partition.  Each task writes a file
+        for every partition that it has rows of, so rows come repartitioned by
+        ``part``.  A partition left without rows is gone.
         """
         version = (self._log().agg(F.max("version")).first()[0] or 0) + 1
         entries = []
         for table, (rows, parts) in tables.items():
             folder = f"{table}/{version}-{uuid.uuid4().hex}"
-            rows.repartition("part").write.partitionBy("part").parquet(f"{self.path}/{folder}")
-            written = {r["part"] for r in self.spark.read.schema("part string").parquet(f"{self.path}/{folder}").distinct().collect()}
+            rows.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+            # Each partition with rows has a folder of its own, so no row is read to find them.
+            files = self.spark.read.schema("part string").parquet(f"{self.path}/{folder}").inputFiles()
+            written = {unquote(file).split("/")[-2].removeprefix("part=") for file in files}
             entries += [(version, table, part, folder if part in written else None) for part in parts]
         self.spark.createDataFrame(entries, _LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")

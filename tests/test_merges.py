@@ -36,12 +36,13 @@ DELIVERIES = [
     _delivery("r5", "b9", "good", 2018, 2),
 ]
 SUMMARY = [("b1", 2015, 1, 2), ("b2", 2016, 2, -3), ("b9", 2018, 1, 2)]
+SUMMARY_WITH_MISSING = [*SUMMARY, (None, 2015, 1, 2)]
 
 
 def _refresh(spark, path: str, rows: list[tuple], lexicon: list[tuple] = E.LEXICON) -> list[tuple]:
     merges.refresh_summary(spark.createDataFrame(rows, SCHEMA), E.stopwords(spark), T.load_lexicon(E.lexicon(spark, lexicon)),
                            path, buckets=3)
-    return sorted(tuple(r) for r in merges.yearly_summary(spark, path).collect())
+    return sorted((tuple(r) for r in merges.yearly_summary(spark, path).collect()), key=str)
 
 
 def _files(path: str) -> set[str]:
@@ -78,6 +79,36 @@ def test_edit_takes_back_what_it_gave_under_older_word_lists(spark):
     assert _refresh(spark, path, [_delivery("r1", "b1", "bad", 2015, 2)], changed) == [("b1", 2015, 2, 1)]
 
 
+def test_each_merge_reads_the_log_twice_and_stores_texts_twice(spark, monkeypatch):
+    path, logs, stored = _path(), [], []
+    _refresh(spark, path, DELIVERIES[:4])
+    log, written = merges.SnapshotStore._log, merges.written
+    monkeypatch.setattr(merges.SnapshotStore, "_log", lambda self: logs.append(self.path) or log(self))
+    monkeypatch.setattr(merges, "written", lambda df, name: stored.append(written(df, name)) or stored[-1])
+    merges.refresh_summary(spark.createDataFrame(DELIVERIES[4:], SCHEMA), E.stopwords(spark), T.load_lexicon(E.lexicon(spark)), path)
+    assert len(logs) == 2
+    assert sum("review_text" in df.columns for df in stored) == 2
+    assert sorted(tuple(r) for r in merges.yearly_summary(spark, path).collect()) == SUMMARY
+
+
+def test_missing_ids_and_repeated_deliveries(spark):
+    path = _path()
+    odd = [(None, "u", "b1", b64("good"), None, dt.datetime(2020, 1, 1)), (None, *DELIVERIES[0][1:]),
+           ("r6", None, None, b64("good"), DELIVERIES[0][4], dt.datetime(2020, 1, 1))]
+    for _ in range(2):
+        assert _refresh(spark, path, [*odd, *DELIVERIES, *DELIVERIES]) == SUMMARY_WITH_MISSING
+    stored = merges.stored_deliveries(spark, path)
+    assert sorted(r.review_id for r in stored.collect()) == ["r1", "r2", "r3", "r4", "r5", "r6"]
+
+
+def test_commit_drops_partitions_without_rows(spark):
+    store = merges.SnapshotStore(spark, _path())
+    store.commit(t=(spark.createDataFrame([(1, "a"), (2, "b 2")], "x int, part string"), ["a", "b 2"]))
+    store.commit(t=(spark.createDataFrame([(3, "b 2")], "x int, part string"), ["a", "b 2"]))
+    assert set(store.parts("t")) == {"b 2"}
+    assert [r.x for r in store.now().read("t", "x int").collect()] == [3]
+
+
 def test_current_reviews_store_one_row_each(spark, odd_dir):
     deliveries = T.InputTables(spark, odd_dir).raw("reviews")
     first, second = deliveries.randomSplit([0.5, 0.5], seed=3)
