triangle_count: pair users at their lowest common friend, by number

Symptom: triangle_count shuffled 263 MB for 10 MB of friendships, most of it pairs of user ids on the way to the check whether they are friends.
Evidence: on 502,990 friendships the join made 6,775,959 pairs, as every edge into a popular user met every edge out of it, and each pair carried two text ids (146 MB); the run read 3,395,992 rows and took 2,172 task seconds a GB.
Fix: pairs are now formed among the friends that a user has of higher degree, which are few for everyone, hubs included. Users are numbered where their degrees are counted, so pairs are two numbers. Both sides of the join use one shuffle.
Effect: at 1 GB of input CPU 420 -> 292 s, shuffle 3.92 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.58 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 206 -> 120 MB; at 6 GB of input CPU 1435 -> 896 s, shuffle 24.22 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 3.58 GB, longest task 66 -> 11 s, peak JVM execution memory of a task 306 -> 403 MB; with hot keys, at 1 GB of input CPU 439 -> 272 s, shuffle 3.23 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.54 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 206 -> 120 MB.

@@ -52,26 +52,22 @@ def triangle_count(edges: DataFrame) -> DataFrame:
     """(n_triangles) of the simple undirected graph.
 
     Each edge is oriented from the endpoint of lower (degree, id) to the
-    higher one.  Every node then has at most sqrt(2m) out-neighbours, so the
-    wedges u->v->w (one join on v) number at most m*sqrt(2m) even around
-    hub users; a wedge is a triangle when u->w is also an edge.
+    higher one.  Every node then has at most sqrt(2m) out-neighbours, hubs
+    included.  A triangle is counted at its lowest node u: each pair v, w of
+    u's out-neighbours that is also an edge.  So no hub is the key of a join
+    that forms pairs, and these number at most m*sqrt(m/2).  Users are numbered
+    before, as pairs of numbers are shuffled at less cost than pairs of ids.
     """
-    und = undirected_edges(edges)
-    und = written(und, "friend-pairs")
-    deg = written(und.select(F.col("a").alias("node")).union(und.select(F.col("b").alias("node")))
-                  .groupBy("node").agg(F.count("*").alias("d")), "degrees")
-    da = deg.select(F.col("node").alias("a"), F.col("d").alias("da"))
-    db = deg.select(F.col("node").alias("b"), F.col("d").alias("db"))
-    j = und.join(da, "a").join(db, "b")
-    a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
-    o = j.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
-                 F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"))
-    o = written(o, "oriented-pairs")
-    first = o.select(F.col("u").alias("x"), F.col("v").alias("y"))
-    second = o.select(F.col("u").alias("y"), F.col("v").alias("z"))
-    wedges = first.join(second, "y")
-    closing = o.select(F.col("u").alias("x"), F.col("v").alias("z"))
-    return wedges.join(closing, ["x", "z"], "left_semi").agg(F.count("*").alias("n_triangles"))
+    und = written(undirected_edges(edges), "friend-pairs")
+    users = written(und.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("d"))
+                    .select("node", F.struct("d", F.monotonically_increasing_id().alias("id")).alias("by")), "degrees")
+    for end in ("a", "b"):
+        und = und.join(users.select(F.col("node").alias(end), F.col("by").alias(f"by_{end}")), end).drop(end)
+    o = written(und.select(F.least("by_a", "by_b").getField("id").alias("u"), F.greatest("by_a", "by_b").getField("id").alias("v")),
+                "oriented-pairs")
+    pairs = o.alias("x").join(o.alias("y"), "u").where("x.v < y.v").select("x.v", F.col("y.v").alias("w"))
+    closing = o.select(F.least("u", "v").alias("v"), F.greatest("u", "v").alias("w"))
+    return pairs.join(closing, ["v", "w"], "left_semi").agg(F.count("*").alias("n_triangles"))
 
 
 # Connected components ----------------------------------------------------------

@@ -13,6 +13,7 @@ from reviewkit.operators import graph_algorithms as GA
 from reviewkit.session import cut_lineage
 from tests import edge_tables as E
 from tests import graph_brute as GB
+from tests.test_plans import _plan
 
 
 def _median_rows(spark, degrees):
@@ -56,6 +57,22 @@ def test_mutual_and_triangles(odd_edges):
     assert GA.triangle_count(df).first().n_triangles == GB.triangles(edges)
 
 
+def test_triangles_around_hubs_and_odd_edges(spark):
+    pick = random.Random(5)
+    edges = [(f"u{pick.randrange(40)}", f"u{pick.randrange(40)}") for _ in range(250)]
+    edges += [(hub, f"u{i}") for hub in ("hub", "other") for i in range(40)] + [("hub", "other"), ("other", "hub"), ("hub", "hub")]
+    odd = [*edges, *edges[:30], (None, "u1"), ("u2", None), (None, None)]
+    df = spark.createDataFrame(odd, "src string, dst string")
+    assert GA.triangle_count(df).first().n_triangles == GB.triangles(edges) > 100
+    assert GA.triangle_count(df.limit(0)).first().n_triangles == 0
+
+
+def test_triangles_pair_numbers_not_ids(spark, odd_edges):
+    plan = _plan(GA.triangle_count(odd_edges[1]))
+    scans = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert scans and all("bigint" in line and "string" not in line for line in scans)
+
+
 def test_components(odd_edges):
     edges, df = odd_edges
     got = {r.node: r.component for r in GA.friend_components(df).collect()}
