@@ -21,7 +21,7 @@ LEAST_SHARED = 2
 MEETING_DAYS = 7
 BLOCK = 1_000  # businesses of one reviewer that are paired with as many others at once
 BLOCK_VISITS = 250_000  # visits that a task holds of each of its two blocks of users
-PAIRS = 1_000_000  # pairs of visits that a task compares at once
+PAIRS = 1_000_000  # pairs that a task makes, or compares at once
 
 
 def reviewer_overlap(reviews: DataFrame, least_shared: int = LEAST_SHARED, block: int = BLOCK) -> DataFrame:
@@ -34,41 +34,46 @@ def reviewer_overlap(reviews: DataFrame, least_shared: int = LEAST_SHARED, block
     reviewers, the lesser one is not the most prolific of either business, so it
     is enough to pair businesses by all reviewers but their most prolific one,
     which is looked up afterwards.  Businesses of one reviewer are paired in
-    blocks, each a group of its own.
+    blocks, each a group of its own.  There are far more pairs than reviews, so
+    they are spread by their number, and hold numbers instead of ids until the end.
     """
     if least_shared < 2:
         raise ValueError("least_shared must be 2 or more")
     members = written(reviews.where("user_id is not null and business_id is not null")
                       .select("user_id", "business_id").distinct(), "reviewers")
-    activity = written(members.groupBy("user_id").agg(F.count("*").alias("n")), "activity")
-    ranked = members.join(activity, "user_id").select("business_id", F.struct("n", "user_id").alias("by"))
-    tops = written(ranked.groupBy("business_id").agg(F.max("by").alias("top"), F.count("*").alias("size")), "top-reviewers")
+    users = written(members.groupBy("user_id").agg(F.count("*").alias("n"))
+                    .select("user_id", F.struct("n", F.monotonically_increasing_id().alias("user")).alias("by")), "activity")
+    ranked = members.join(users, "user_id").select("business_id", "by")
+    businesses = written(ranked.groupBy("business_id").agg(F.max("by").alias("top"), F.count("*").alias("size"))
+                         .withColumn("business", F.monotonically_increasing_id()), "top-reviewers")
+    visits = written(ranked.join(businesses, "business_id").select("by.*", "business", "top", "size"), "numbered-reviewers")
 
     # As many blocks as the reviewer's businesses need; block i meets each block j from i on.
-    blocks = F.ceil(F.col("by.n") / block)
-    placed = (ranked.join(tops, "business_id").where("by.user_id <> top.user_id")
-              .select(F.col("by.user_id").alias("user_id"), "business_id", blocks.alias("blocks"),
-                      F.pmod(F.xxhash64("business_id"), blocks).alias("block")))
-    placed = written(placed, "paired-reviewers")
-    left = placed.select("user_id", F.col("business_id").alias("a"), F.col("block").alias("i"),
+    blocks = F.ceil(F.col("n") / block)
+    placed = (visits.where("user <> top.user")
+              .select("user", "n", F.struct("top", "business").alias("at"), "size", blocks.alias("blocks"),
+                      F.pmod(F.xxhash64("business"), blocks).alias("block")))
+    tasks = 1 + (placed.agg(F.sum("n")).first()[0] or 0) // PAIRS
+    left = placed.select("user", F.col("at").alias("a"), F.col("size").alias("size_a"), F.col("block").alias("i"),
                          F.explode(F.sequence("block", F.col("blocks") - 1)).alias("j"))
-    right = placed.select("user_id", F.col("business_id").alias("b"), F.col("block").alias("j"),
+    right = placed.select("user", F.col("at").alias("b"), F.col("size").alias("size_b"), F.col("block").alias("j"),
                           F.explode(F.sequence(F.lit(0).cast("long"), "block")).alias("i"))
-    pairs = (left.join(right, ["user_id", "i", "j"]).where((F.col("i") < F.col("j")) | (F.col("a") < F.col("b")))
-             .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("n")))
-
-    tops_a, tops_b = (tops.select(F.col("business_id").alias(s), F.col("top").alias(f"top_{s}"), F.col("size").alias(f"size_{s}"))
-                      for s in ("a", "b"))
-    pairs = pairs.join(tops_a, "a").join(tops_b, "b")
     # The greater of two top reviewers can't have reviewed the other business; the lesser may have.
-    lesser = F.least("top_a", "top_b").getField("user_id")
-    other = F.when(F.col("top_a") < F.col("top_b"), F.col("b")).otherwise(F.col("a"))
-    seen = members.select(F.col("user_id").alias("lesser"), F.col("business_id").alias("other"), F.lit(1).alias("seen"))
+    own, other = F.least("a", "b"), F.greatest("a", "b")
+    left, right = (side.repartition(tasks, "user", "i", "j") for side in (left, right))
+    pairs = (left.join(right, ["user", "i", "j"]).where((F.col("i") < F.col("j")) | (F.col("a") < F.col("b")))
+             .groupBy(own.getField("top").getField("user").alias("lesser"), own.getField("business").alias("own"),
+                      other.getField("business").alias("other"), (F.col("size_a") + F.col("size_b")).alias("sizes"))
+             .agg(F.count("*").alias("n")))
+    seen = visits.select(F.col("user").alias("lesser"), F.col("business").alias("other"), F.lit(1).alias("seen"))
     shared = F.col("n") + F.coalesce("seen", F.lit(0))
-    return (pairs.withColumn("lesser", lesser).withColumn("other", other).join(seen, ["lesser", "other"], "left")
-            .where(shared >= least_shared)
-            .select(F.col("a").alias("business_id_a"), F.col("b").alias("business_id_b"), shared.cast("long").alias("n_shared"),
-                    (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("similarity")))
+    found = (pairs.join(seen, ["lesser", "other"], "left").where(shared >= least_shared)
+             .select("own", "other", shared.alias("n_shared"), (shared / (F.col("sizes") - shared)).alias("similarity")))
+    for end in ("own", "other"):
+        names = businesses.select(F.col("business").alias(end), F.col("business_id").alias(f"{end}_id"))
+        found = found.join(names, end).drop(end)
+    return found.select(F.least("own_id", "other_id").alias("business_id_a"), F.greatest("own_id", "other_id").alias("business_id_b"),
+                        "n_shared", "similarity")
 
 
 def friend_influence(friendships: DataFrame, reviews: DataFrame) -> DataFrame:

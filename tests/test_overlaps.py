@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 
 from reviewkit.operators import overlaps as O
+from tests.test_plans import _plan
 
 SCHEMA = "user_id string, business_id string, review_date timestamp"
 
@@ -37,6 +39,22 @@ def test_overlap_of_reviewers(spark, reviews, least, block):
     assert len(found) == len(expected)
 
 
+def test_overlap_is_the_same_over_many_tasks(spark, reviews, monkeypatch):
+    frame = spark.createDataFrame([*reviews, (None, "b01", None), ("u1", None, None), (None, None, None)], SCHEMA)
+    whole = {tuple(r) for r in O.reviewer_overlap(frame).collect()}
+    monkeypatch.setattr(O, "PAIRS", 500)
+    found = O.reviewer_overlap(frame)
+    tasks = {int(n) for n in re.findall(r"hashpartitioning\(user#\d+L, i#\d+L, j#\d+L, (\d+)\), REPARTITION_BY_NUM", _plan(found))}
+    assert len(tasks) == 1 and min(tasks) > 1
+    assert {tuple(r) for r in found.collect()} == whole != set()
+    assert O.reviewer_overlap(frame.limit(0)).collect() == []
+
+
+def test_pairs_of_businesses_are_numbers_until_named(spark, reviews):
+    plan = _plan(O.reviewer_overlap(spark.createDataFrame(reviews, SCHEMA)))
+    assert sum("business_id" in line for line in plan.splitlines() if "ReadSchema" in line) == 2
+
+
 def test_influence_on_friends(spark, reviews):
     pick = random.Random(4)
     users = sorted({r[0] for r in reviews}) + ["silent"]
