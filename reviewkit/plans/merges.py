@@ -15,7 +15,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
-from pyspark.sql.window import Window
 
 from reviewkit.functions.decode import parse_epoch_seconds
 from reviewkit.operators.reviews import delivery_order, latest_deliveries
@@ -101,14 +100,13 @@ def refresh_summary(deliveries: DataFrame, stopwords: DataFrame, lexicon: DataFr
     scores = written(scored_review_rows(decode_reviews(changed), stopwords, lexicon, "review_id", "business_id", "review_date")
                      .groupBy("review_id", "business_id", "review_date").agg(F.sum("score").alias("polarity")), "scores")
 
-    # Texts move once more: in its bucket, a new row meets its score and the stored row that it replaces.
+    # One join adds the scores of new rows and finds the stored rows that they replace.
     rows = (state.read(REVIEWS, SCORED_SCHEMA, parts).withColumn("new", F.lit(False))
-            .unionByName(changed.drop("part", "old").withColumn("new", F.lit(True)), allowMissingColumns=True)
-            .unionByName(scores.select("review_id", F.col("polarity").alias("score")), allowMissingColumns=True))
-    score = F.max("score").over(Window.partitionBy("part", "review_id"))
-    reviews = (rows.withColumn("part", _bucket(_buckets(parts))).repartition("part").withColumn("score", score)
+            .unionByName(changed.drop("part", "old").withColumn("new", F.lit(True)), allowMissingColumns=True))
+    reviews = (rows.join(scores.select("review_id", F.col("polarity").alias("score")), "review_id", "left")
                .where(F.col("new") == F.col("score").isNotNull())
-               .select(*REVIEW_LANDING_SCHEMA.names, F.coalesce("score", "polarity").alias("polarity"), "part"))
+               .select(*REVIEW_LANDING_SCHEMA.names, F.coalesce("score", "polarity").alias("polarity"),
+                       _bucket(_buckets(parts)).alias("part")).repartition("part"))
 
     def counted(rows: DataFrame, date: Column, sign: int) -> DataFrame:
         return rows.select("business_id", F.year(date).alias("year"), F.lit(sign).alias("n_reviews"),
